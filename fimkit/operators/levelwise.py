@@ -1,0 +1,90 @@
+"""Level-wise (Apriori) mining and condensed representations.
+
+Level ``k + 1`` is grown from the transactions' occurrences of frequent
+``k``-itemsets: each occurrence ``(tid, P)`` is extended by the frequent
+items of the same transaction that sort after ``P``'s last item, the
+extensions are counted, and the frequent ones become level ``k + 1``. The
+search stops at the fixed point, the first level with no frequent itemset.
+
+Items are pruned to frequent ones before the first join. Their number is
+bounded by ``sum(|t|) / min_count``, i.e. by mean transaction length
+divided by the support, independent of the table size, so the frequent
+item list is broadcast. Each level is checkpointed to the session's
+checkpoint folder so lineage does not grow with the number of levels and a
+lost executor only recomputes the current level.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fimkit.functions.itemsets import clean_item_set
+
+
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` to reliable storage and cut its lineage."""
+    from fimkit.sources.storage import shared_dir
+
+    shared_dir(df.sparkSession)  # make sure a checkpoint folder is set
+    return df.checkpoint(eager=True)
+
+
+def apriori(tx: DataFrame, min_count: int | Column, tid: str = "tid", items_col: str = "items", max_k: int | None = None) -> DataFrame:
+    """All frequent itemsets ``(items, k, freq)`` by level-wise growth.
+
+    ``tx`` holds one row per transaction with a unique ``tid`` column.
+    ``min_count`` may be an int or a scalar-subquery column.
+    """
+    mc = min_count if isinstance(min_count, Column) else F.lit(int(min_count))
+    base = tx.select(F.col(tid).alias("tid"), F.explode(clean_item_set(items_col)).alias("item"))
+    l1 = base.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= mc)
+    l1 = _cut(l1)
+    # Occurrences of frequent items; the frequent-item list is small by the bound above.
+    occ_items = _cut(base.join(F.broadcast(l1.select("item")), "item", "left_semi"))
+    levels = [l1.select(F.array("item").alias("items"), F.lit(1).alias("k"), F.col("freq").cast("bigint"))]
+    occ = occ_items.select("tid", F.array("item").alias("items"))
+    k = 1
+    while max_k is None or k < max_k:
+        ext = occ.join(occ_items, "tid").where(F.col("item") > F.element_at("items", -1))
+        cand = ext.select("tid", F.concat("items", F.array("item")).alias("items"))
+        counts = cand.groupBy("items").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= mc)
+        counts = _cut(counts)
+        if counts.isEmpty():
+            break
+        k += 1
+        levels.append(counts.select("items", F.lit(k).alias("k"), F.col("freq").cast("bigint")))
+        occ = _cut(cand.join(counts.select("items"), "items", "left_semi"))
+    out = levels[0]
+    for lv in levels[1:]:
+        out = out.unionByName(lv)
+    return out
+
+
+def immediate_subsets(itemsets: DataFrame) -> DataFrame:
+    """For every itemset of size >= 2, its subsets with one item removed: ``(sub, sup_freq)``."""
+    big = itemsets.where(F.col("k") >= 2)
+    subs = F.transform(
+        F.sequence(F.lit(0), F.col("k") - 1),
+        lambda i: F.filter("items", lambda x, j: j != i),
+    )
+    return big.select(F.explode(subs).alias("sub"), F.col("freq").alias("sup_freq"))
+
+
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Frequent itemsets with no frequent proper superset of the same count.
+
+    Checking immediate supersets suffices: if some superset has equal count,
+    every set between them does too, including a one-item extension.
+    """
+    subs = immediate_subsets(itemsets)
+    equal = subs.join(itemsets.select(F.col("items").alias("sub"), "freq"), "sub").where(
+        F.col("freq") == F.col("sup_freq")
+    )
+    return itemsets.join(equal.select(F.col("sub").alias("items")).distinct(), "items", "left_anti")
+
+
+def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
+    """Frequent itemsets contained in no larger frequent itemset (immediate supersets suffice)."""
+    subs = immediate_subsets(itemsets).select(F.col("sub").alias("items")).distinct()
+    return itemsets.join(subs, "items", "left_anti")

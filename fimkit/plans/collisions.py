@@ -133,7 +133,7 @@ def encode_collision_transactions_exact(spark: SparkSession, data_dir: str, out_
     """Encode every event with exact, de-duplicated cuts; write the transactions as Parquet."""
     df = load(spark, data_dir)
     tx = transactions(df, fit_cuts(df, exact=True))
-    path = out_dir or storage.shared_dir(spark, "collision_transactions_exact")
+    path = out_dir or storage.shared_dir(spark, "collision_transactions_exact", key=data_dir)
     return _write_and_read(spark, tx, path)
 
 
@@ -141,7 +141,7 @@ def encode_collision_transactions(spark: SparkSession, data_dir: str, out_dir: s
     """Encode every event with approximate (0.001) cuts, repeats dropped; write as Parquet."""
     df = load(spark, data_dir)
     tx = transactions(df, fit_cuts(df, exact=False))
-    path = out_dir or storage.shared_dir(spark, "collision_transactions")
+    path = out_dir or storage.shared_dir(spark, "collision_transactions", key=data_dir)
     return _write_and_read(spark, tx, path)
 
 
@@ -183,7 +183,7 @@ def encode_with_frozen_cuts(spark: SparkSession, data_dir: str, out_dir: str | N
     split = F.to_timestamp(F.lit(FROZEN_SPLIT))
     early = df.where(F.col("recorded_at") < split)
     late = df.where(F.col("recorded_at") >= split)
-    base = out_dir or storage.shared_dir(spark, "frozen_cuts")
+    base = out_dir or storage.shared_dir(spark, "frozen_cuts", key=data_dir)
     cuts_path = os.path.join(base, "cuts")
     save_frozen_cuts(early, cuts_path)
     cuts = load_frozen_cuts(spark, cuts_path)
@@ -229,7 +229,7 @@ def collision_support_sweep(spark: SparkSession, data_dir: str, out_dir: str | N
     """Frequent itemsets (k <= 2) at five supports from one counting pass; writes the summary CSV."""
     df = load(spark, data_dir)
     sweep = _sweep(df, fit_cuts(df))
-    path = out_dir or storage.shared_dir(spark, "collision_support_sweep")
+    path = out_dir or storage.shared_dir(spark, "collision_support_sweep", key=data_dir)
     summaries.write_summary_csv(sweep, path)
     return summaries.read_summary_csv(spark, path, schemas.SWEEP_SUMMARY)
 
@@ -243,7 +243,7 @@ def approx_encoded_collision_sweep(spark: SparkSession, data_dir: str) -> DataFr
 def summary_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the support-sweep summary as one CSV with a header and read it back with declared types."""
     df = load(spark, data_dir)
-    path = out_dir or storage.shared_dir(spark, "summary_round_trip")
+    path = out_dir or storage.shared_dir(spark, "summary_round_trip", key=data_dir)
     summaries.write_summary_csv(_sweep(df, fit_cuts(df)), path)
     return summaries.read_summary_csv(spark, path, schemas.SWEEP_SUMMARY)
 
@@ -255,15 +255,15 @@ def fp_growth_support_sweep(spark: SparkSession, data_dir: str, out_dir: str | N
     m = df.count()
     mined = fpgrowth.fp_growth(tx, min_support=min(SUPPORTS), m=m)
     sweep = analysis.support_sweep(counting.filter_size(mined, 2), F.lit(m), SUPPORTS)
-    path = out_dir or storage.shared_dir(spark, "fp_growth_support_sweep")
+    path = out_dir or storage.shared_dir(spark, "fp_growth_support_sweep", key=data_dir)
     summaries.write_summary_csv(sweep, path)
     return summaries.read_summary_csv(spark, path, schemas.SWEEP_SUMMARY)
 
 
 def compare_miner_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass and FP-Growth sweeps joined on support and threshold, with their itemset ratio."""
-    left = collision_support_sweep(spark, data_dir, storage.shared_dir(spark, "compare", "single_scan"))
-    right = fp_growth_support_sweep(spark, data_dir, storage.shared_dir(spark, "compare", "fp_growth"))
+    left = collision_support_sweep(spark, data_dir, storage.shared_dir(spark, "compare", "single_scan", key=data_dir))
+    right = fp_growth_support_sweep(spark, data_dir, storage.shared_dir(spark, "compare", "fp_growth", key=data_dir))
     return analysis.compare_sweeps(left, right)
 
 
@@ -329,3 +329,64 @@ def contrast_itemsets_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("freq_background") != 0, F.col("support_signal") / F.col("support_background")),
     )
     return decode(out)
+
+
+# ---------------------------------------------------------------- classification
+
+RULE_SUPPORT = 0.005
+RULE_CONFIDENCE = 0.5
+HOLDOUT_BUCKETS = 5
+
+
+def associative_label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signal/background prediction for every event from class-association rules.
+
+    Rules ``X -> label`` (X an item or pair of deciles) are mined on labelled
+    training events with one counting pass grouped by label; a rule is kept
+    when ``freq(X, label) >= ceil(0.005 * m_train)`` and its confidence
+    ``freq(X, label) / freq(X)`` is at least 0.5. Each event takes the label
+    of its most confident matching rule (then higher support, then smaller
+    itemset), or the majority training label when none matches. One event in
+    five, chosen by a hash of ``event_id``, is held out of training so
+    ``held_out`` rows measure accuracy on unseen events.
+    """
+    df = load(spark, data_dir)
+    codes = coded(df, fit_cuts(df), keep=("event_id", "label"))
+    held = (F.abs(F.xxhash64("event_id")) % HOLDOUT_BUCKETS) == 0
+    codes = codes.withColumn("held_out", held)
+    train = codes.where(F.col("label").isNotNull() & ~F.col("held_out"))
+    per_class = counts_of(train.select("label", "codes"), by=("label",))
+    total = per_class.groupBy("items").agg(F.sum("freq").alias("cover"))
+    threshold = counting.support_threshold(train, RULE_SUPPORT)
+    rules = (
+        per_class.join(total, "items")
+        .select("items", "label", "freq", (F.col("freq") / F.col("cover")).alias("confidence"))
+        .where((F.col("freq") >= threshold) & (F.col("confidence") >= RULE_CONFIDENCE))
+    )
+    majority = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").limit(1)
+    default = majority.select(F.first("label")).scalar()
+    # Copies of an event are identical rows, so each event is scored once.
+    events = codes.dropDuplicates(["event_id"])
+    base = counting.spread(events.select("event_id", "codes"), counting.default_spread(events))
+    # Candidate antecedents of each event: its items and item pairs, matched by equi-join.
+    keys = counting._pairs_from_sorted(base, "codes", ["event_id"], with_self=True).select(
+        "event_id", F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b")).alias("items")
+    )
+    r = rules.select("items", F.col("label").alias("rule_label"), "confidence", F.col("freq").alias("support_count"))
+    best = keys.join(r, "items").groupBy("event_id").agg(
+        F.max_by(
+            F.struct("rule_label", "confidence", "items"),
+            F.struct("confidence", "support_count", -F.size("items")),
+        ).alias("_b")
+    )
+    scored = events.select("event_id", "label", "held_out").join(best, "event_id", "left")
+    return decode(
+        scored.select(
+            "event_id",
+            "label",
+            F.coalesce(F.col("_b.rule_label"), default).alias("prediction"),
+            F.col("_b.confidence").alias("confidence"),
+            F.coalesce(F.col("_b.items"), F.array().cast("array<int>")).alias("items"),
+            "held_out",
+        )
+    ).withColumnRenamed("items", "rule_items")

@@ -8,6 +8,7 @@ the session names none (a local session, as in tests).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -16,8 +17,12 @@ from pyspark.sql import SparkSession
 _CONF = "spark.checkpoint.dir"
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """Path under the session's shared checkpoint folder, joined with ``parts``."""
+def shared_dir(spark: SparkSession, *parts: str, key: str | None = None) -> str:
+    """Path under the session's shared checkpoint folder, joined with ``parts``.
+
+    ``key`` (typically the input folder) adds a short stable hash, so jobs
+    over different inputs never share outputs or stream checkpoints.
+    """
     base = spark.conf.get(_CONF, None)
     if not base:
         current = spark.sparkContext.getCheckpointDir()
@@ -31,4 +36,6 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
         spark.sparkContext.setCheckpointDir(base)
     if base.startswith("file:"):
         base = base[len("file:"):]
+    if key is not None:
+        parts = (*parts, hashlib.sha1(key.encode()).hexdigest()[:12])
     return os.path.join(base, "fimkit", *parts)
