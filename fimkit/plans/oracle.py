@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-_HERE = os.path.join(os.path.dirname(__file__), "sql")
+_HERE = os.path.dirname(__file__)
 
 
 def oracle_queries() -> dict[str, str]:
