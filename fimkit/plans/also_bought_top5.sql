@@ -1,8 +1,7 @@
 -- For each item, the five items most often in the same basket.
 WITH latest AS (
-  SELECT basket_id, arg_max(items, version) AS raw, arg_max(customer_id, version) AS customer_id,
-         arg_max(store_id, version) AS store_id, arg_max(event_time, version) AS event_time
-  FROM baskets GROUP BY basket_id
+  SELECT DISTINCT ON (basket_id) basket_id, items AS raw, customer_id, store_id, event_time
+  FROM baskets ORDER BY basket_id, version DESC
 ), tx AS (
   SELECT basket_id, customer_id, store_id, event_time,
          list_sort(list_distinct(list_filter(coalesce(raw, []::VARCHAR[]), lambda x: x IS NOT NULL))) AS items

@@ -1,6 +1,7 @@
 -- One-consequent rules from basket itemsets of two or three items at support 0.005.
 WITH latest AS (
-  SELECT basket_id, arg_max(items, version) AS raw FROM baskets GROUP BY basket_id
+  SELECT DISTINCT ON (basket_id) basket_id, items AS raw, customer_id, store_id, event_time
+  FROM baskets ORDER BY basket_id, version DESC
 ), tx AS (
   SELECT basket_id, list_sort(list_distinct(list_filter(coalesce(raw, []::VARCHAR[]), lambda x: x IS NOT NULL))) AS items
   FROM latest
