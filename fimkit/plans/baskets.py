@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fimkit.functions.thresholds import min_count_col
-from fimkit.operators import analysis, baskets as B, counting, fpgrowth, levelwise, profile, rules, sketches
+from fimkit.operators import analysis, baskets as B, counting, levelwise, profile, rules, sketches
 from fimkit.sources import storage, tables
 from fimkit.sources.transactions import read_transactions, write_transactions
 
@@ -171,17 +171,29 @@ def top_itemsets_per_size(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- other miners
 
 
+def _bounded_itemsets(tx: DataFrame, max_k: int) -> DataFrame:
+    """Frequent itemsets (support 0.005) of at most ``max_k`` items, grown level-wise.
+
+    MLlib's FP-Growth has no length limit: it mines every size before a size
+    filter can apply, and on baskets where a few large baskets share dozens
+    of popular items that search never ends (2**shared subsets are
+    frequent). The level-wise miner stops at ``max_k``, so its work is
+    bounded by the candidate occurrences of at most ``max_k`` items.
+    """
+    t = tx.withColumnRenamed("basket_id", "tid")
+    return levelwise.apriori(t, counting.support_threshold(t, SUPPORT), max_k=max_k)
+
+
 def fp_growth_itemsets_k3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent itemsets of up to three items at support 0.005 (FP-Growth)."""
-    tx = transactions(spark, data_dir)
-    return fpgrowth.fp_growth(tx, min_support=SUPPORT, m=tx.count(), max_k=3)
+    """Frequent itemsets of up to three items at support 0.005, the route to sets larger than pairs."""
+    return _bounded_itemsets(transactions(spark, data_dir), 3)
 
 
 def reconcile_miners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass counter against FP-Growth (cut to k <= 2), itemset by itemset."""
+    """One-pass pair counter against an independent level-wise miner (k <= 2), itemset by itemset."""
     tx = transactions(spark, data_dir)
     left = counting.filter_support(_counts(tx), counting.support_threshold(tx, SUPPORT))
-    right = fpgrowth.fp_growth(tx, min_support=SUPPORT, m=tx.count(), max_k=2)
+    right = _bounded_itemsets(tx, 2)
     return analysis.reconcile(left, right)
 
 
@@ -210,22 +222,16 @@ def maximal_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- rules
 
 
-def _k3_itemsets(tx: DataFrame, m: int) -> DataFrame:
-    return fpgrowth.fp_growth(tx, min_support=SUPPORT, m=m, max_k=3)
-
-
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-consequent rules from frequent itemsets of up to three items, with confidence, lift, support."""
     tx = transactions(spark, data_dir)
-    m = tx.count()
-    return rules.association_rules(_k3_itemsets(tx, m), F.lit(m))
+    return rules.association_rules(_bounded_itemsets(tx, 3), counting.transaction_count(tx))
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Items recommended for every basket by rules of confidence >= 0.3; the rules are saved first."""
     tx = transactions(spark, data_dir)
-    m = tx.count()
-    fitted = rules.association_rules(_k3_itemsets(tx, m), F.lit(m), min_confidence=RULE_CONFIDENCE)
+    fitted = rules.association_rules(_bounded_itemsets(tx, 3), counting.transaction_count(tx), min_confidence=RULE_CONFIDENCE)
     path = out_dir or storage.shared_dir(spark, "association_rules", key=data_dir)
     fitted.write.mode("overwrite").parquet(path)
     return rules.recommend(tx, spark.read.parquet(path))

@@ -249,12 +249,18 @@ def summary_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def fp_growth_support_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The five-support summary from FP-Growth: mine all sizes once at the lowest support, keep k <= 2."""
+    """The five-support summary from FP-Growth: mine all sizes once at the lowest support, keep k <= 2.
+
+    Supports whose threshold does not exceed the largest number of identical
+    events (redelivered copies) would make every subset of those events
+    frequent; their k <= 2 counts come from the exact one-pass counter (see
+    :func:`fimkit.operators.fpgrowth.fp_growth_sweep_itemsets`).
+    """
     df = load(spark, data_dir)
     tx = transactions(df, fit_cuts(df), keep=())
     m = df.count()
-    mined = fpgrowth.fp_growth(tx, min_support=min(SUPPORTS), m=m)
-    sweep = analysis.support_sweep(counting.filter_size(mined, 2), F.lit(m), SUPPORTS)
+    mined, _ = fpgrowth.fp_growth_sweep_itemsets(tx, SUPPORTS, m)
+    sweep = analysis.support_sweep(mined, F.lit(m), SUPPORTS)
     path = out_dir or storage.shared_dir(spark, "fp_growth_support_sweep", key=data_dir)
     summaries.write_summary_csv(sweep, path)
     return summaries.read_summary_csv(spark, path, schemas.SWEEP_SUMMARY)
