@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for jobs whose result SQL can state exactly.
+"""DuckDB SQL stating the expected result of jobs that SQL can state exactly.
 
 Each ``<name>.sql`` file beside this module computes the same result as the
 job of that name, over tables registered as views under their own names.
@@ -13,7 +13,7 @@ _HERE = os.path.dirname(__file__)
 
 
 def oracle_queries() -> dict[str, str]:
-    """``{job name: SQL text}`` for every reference query shipped with the package."""
+    """``{job name: SQL text}`` for every expected-result query shipped with the package."""
     out = {}
     if os.path.isdir(_HERE):
         for f in sorted(os.listdir(_HERE)):

@@ -102,7 +102,12 @@ def product_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_support_sweep_top10(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Top ten itemsets (k <= 2) at each of five supports, from one counting pass; writes the summary CSV."""
     df = load(spark, data_dir)
-    counts = decode(counts_of(coded(df, fit_cuts(df))))
+    base = out_dir or storage.shared_dir(spark, "product_support_sweep", key=data_dir)
+    # The count table is bounded by (features x bins)^2 whatever the row count; it is
+    # written once and read back so the summary and the ranking share one counting pass.
+    counts_path = os.path.join(base, "counts")
+    decode(counts_of(coded(df, fit_cuts(df)))).write.mode("overwrite").parquet(counts_path)
+    counts = spark.read.parquet(counts_path)
     m = counting.transaction_count(df)
     # The ten best itemsets overall, ranked once; each support keeps those above its threshold.
     top = analysis.top_itemsets(counts, 10)
@@ -114,8 +119,7 @@ def product_support_sweep_top10(spark: SparkSession, data_dir: str, out_dir: str
     summary = sweep.select(
         F.lit("product_features").alias("tag"), F.col("m_rows").alias("m"), "min_sup", "min_count", "frequent_itemsets"
     )
-    path = out_dir or storage.shared_dir(spark, "product_support_sweep", key=data_dir)
-    summaries.write_summary_csv(summary, path)
+    summaries.write_summary_csv(summary, os.path.join(base, "summary"))
     return per_support
 
 
