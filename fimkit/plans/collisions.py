@@ -396,3 +396,25 @@ def associative_label_classifier(spark: SparkSession, data_dir: str) -> DataFram
             "held_out",
         )
     ).withColumnRenamed("items", "rule_items")
+
+
+# ---------------------------------------------------------------- raw CSV input
+
+
+def collision_csv_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Encode detector events that arrive as a raw CSV file with a header.
+
+    The events are first written out as CSV (the form raw feature files
+    arrive in), then read back with the header and inferred types; the
+    numeric features are discovered from the inferred schema, cast to double
+    and encoded exactly as the Parquet path encodes them. The result equals
+    ``encode_collision_transactions_exact``.
+    """
+    base = out_dir or storage.shared_dir(spark, "collision_csv", key=data_dir)
+    csv_path = os.path.join(base, "events_csv")
+    load(spark, data_dir).write.mode("overwrite").option("header", True).csv(csv_path)
+    raw = tables.read_csv_table(spark, csv_path)
+    selected, feats = discretize.select_features(raw, exclude=NOT_FEATURES, keep=("event_id",))
+    cuts = discretize.collect_cuts(discretize.exact_cutpoints(selected, feats, BINS), feats)
+    cuts = {f: discretize.dedupe_cuts(c) for f, c in cuts.items()}
+    return discretize.encode_items(selected, cuts, feats, keep=("event_id",))
