@@ -2,23 +2,25 @@
 
 * Distinct items: HyperLogLog (``approx_count_distinct``), JVM-side.
 * Heavy hitters and frequent pairs: a Misra-Gries summary per partition
-  with ``k`` counters, merged by summing counters per key. Each partition's
-  counters under-count by at most ``m_p / (k + 1)``, so the merged estimate
-  satisfies ``true - m / (k + 1) <= est <= true``. A task never holds more
-  than ``k`` counters plus one Arrow batch, and the shuffle carries at most
-  ``k`` rows per task.
+  with ``k`` counters, merged by summing counters per key. A partition that
+  summarises ``N_p`` elements (item occurrences or pairs) under-counts by at
+  most ``N_p / (k + 1)``, so the merged estimate satisfies
+  ``true - N / (k + 1) <= est <= true``; :func:`counters_for` sizes ``k``
+  from ``N / m`` so that this stays within ``error * m``. A task never holds
+  more than ``k`` counters plus one Arrow batch, and the shuffle carries at
+  most ``k`` rows per task.
 * Sampling: Bernoulli sample of transactions, counts scaled back up.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fimkit.functions.thresholds import min_count_col
 
 
 def approx_distinct(values: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
@@ -55,28 +57,34 @@ def misra_gries_counts(df: DataFrame, key_cols: list[str], k: int) -> DataFrame:
     return parts.groupBy(*key_cols).agg(F.sum("count").cast("bigint").alias("est_freq"))
 
 
-def heavy_hitters(
-    values: DataFrame, col: str, m: Column, support: float, error: float
-) -> DataFrame:
-    """Values in at least ``support * m`` rows, estimated within ``error * m``.
+def counters_for(n_elements: int, m: int, error: float) -> int:
+    """Counters per partition so the merged under-count stays within ``error * m``.
 
-    Uses ``k = ceil(1 / error)`` counters, so estimates under-count by less
-    than ``error * m``; every value at ``support`` is reported and none below
-    ``support - error``.
+    A Misra-Gries summary with ``k`` counters under-counts by at most
+    ``N / (k + 1)`` where ``N`` is the number of summarised elements (item
+    occurrences or pairs, not transactions), so ``k + 1 >= N / (error * m)``.
+    ``N / m`` is a mean per transaction, so ``k`` does not grow with the table.
     """
-    import math
+    if m <= 0 or n_elements <= 0:
+        return 1
+    return max(1, math.ceil(n_elements / (error * m)))
+
 
-    k = int(math.ceil(1 / error))
+def heavy_hitters(values: DataFrame, col: str, m: int, n_elements: int, support: float, error: float) -> DataFrame:
+    """Values in at least ``support * m`` rows, estimated within ``error * m``.
+
+    ``values`` holds one row per occurrence (``n_elements`` rows in total);
+    every value at ``support`` is reported and none below ``support - error``.
+    """
+    k = counters_for(n_elements, m, error)
     est = misra_gries_counts(values.where(F.col(col).isNotNull()), [col], k)
-    floor = F.lit(support - error) * m
-    return est.where(F.col("est_freq") >= floor)
+    return est.where(F.col("est_freq") >= F.lit((support - error) * m))
 
 
-def approx_pair_counts(pairs: DataFrame, m: Column, min_support: float, error: float) -> DataFrame:
-    """Pairs ``(a, b)`` with estimated count at least ``ceil(min_support * m) - error * m``."""
-    import math
+def approx_pair_counts(pairs: DataFrame, m: int, n_pairs: int, min_support: float, error: float) -> DataFrame:
+    """Pairs ``(a, b)`` estimated within ``error * m``, kept from ``ceil(min_support * m) - error * m`` up."""
+    from fimkit.functions.thresholds import min_count
 
-    k = int(math.ceil(1 / error))
+    k = counters_for(n_pairs, m, error)
     est = misra_gries_counts(pairs, ["a", "b"], k)
-    floor = min_count_col(min_support, m) - F.lit(error) * m
-    return est.where(F.col("est_freq") >= floor)
+    return est.where(F.col("est_freq") >= F.lit(min_count(min_support, m) - error * m))

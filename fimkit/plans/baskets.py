@@ -339,20 +339,28 @@ def approx_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return est.select(F.col("distinct").alias("distinct_items"))
 
 
+def _sizes(tx: DataFrame) -> tuple[int, int, int]:
+    """Transactions, item occurrences and pairs, in one aggregation."""
+    L = F.size("items").cast("bigint")
+    r = tx.agg(F.count(F.lit(1)), F.coalesce(F.sum(L), F.lit(0)), F.coalesce(F.sum(L * (L - 1) / 2), F.lit(0))).first()
+    return int(r[0]), int(r[1]), int(r[2])
+
+
 def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items in at least 1% of baskets with counts within 0.1% of m, in bounded memory."""
     tx = transactions(spark, data_dir)
+    m, n_items, _ = _sizes(tx)
     items = tx.select(F.explode("items").alias("item"))
-    hh = sketches.heavy_hitters(items, "item", counting.transaction_count(tx), 0.01, 0.001)
-    return hh.select("item", "est_freq")
+    return sketches.heavy_hitters(items, "item", m, n_items, 0.01, 0.001).select("item", "est_freq")
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs at support 0.005 with counts within 0.1% of m, from bounded per-task summaries."""
     tx = transactions(spark, data_dir)
+    m, _, n_pairs = _sizes(tx)
     base = counting.spread(tx.select("items"), counting.default_spread(tx))
     pairs = counting._pairs_from_sorted(base, "items", [], with_self=False)
-    est = sketches.approx_pair_counts(pairs, counting.transaction_count(tx), SUPPORT, 0.001)
+    est = sketches.approx_pair_counts(pairs, m, n_pairs, SUPPORT, 0.001)
     return est.select(F.array("a", "b").alias("items"), "est_freq")
 
 

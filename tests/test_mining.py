@@ -107,8 +107,10 @@ def test_heavy_hitters_error_bounds_with_pruning(spark):
     tx = counting.normalize(df, keep=["tid"])
     items = tx.select(F.explode("items").alias("item"))
     m = len(data)
-    # A coarse error (k = 50 counters) forces the summary to prune.
-    hh = {r["item"]: r["est_freq"] for r in sketches.heavy_hitters(items, "item", F.lit(m), 0.05, 0.02).collect()}
+    n_items = items.count()
+    # A coarse error keeps the counters few, so the summaries prune.
+    assert sketches.counters_for(n_items, m, 0.02) < 400
+    hh = {r["item"]: r["est_freq"] for r in sketches.heavy_hitters(items, "item", m, n_items, 0.05, 0.02).collect()}
     exact = _exact_item_freq(data)
     for x, f in exact.items():
         if f >= 0.05 * m:
@@ -125,7 +127,8 @@ def test_approx_pairs_error_bounds(spark):
     df = spark.createDataFrame(data, SCHEMA).repartition(3)
     pairs = counting._pairs_from_sorted(df.select("items"), "items", [], with_self=False)
     m = len(data)
-    est = {(r["a"], r["b"]): r["est_freq"] for r in sketches.approx_pair_counts(pairs, F.lit(m), 0.02, 0.005).collect()}
+    n_pairs = pairs.count()
+    est = {(r["a"], r["b"]): r["est_freq"] for r in sketches.approx_pair_counts(pairs, m, n_pairs, 0.02, 0.005).collect()}
     exact = {}
     for _, items in data:
         for a, b in itertools.combinations(items, 2):
