@@ -286,9 +286,10 @@ def monthly_pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = transactions(spark, data_dir, keep=("event_time",)).select(
         "basket_id", F.trunc("event_time", "month").alias("month"), "items"
     )
-    overall = counting.pair_counts(tx, clean=False, num_partitions=counting.default_spread(tx))
-    frequent = counting.filter_support(overall, counting.support_threshold(tx, SUPPORT)).select("items")
+    # One pair-generation pass: monthly counts, summed over months for the overall threshold.
     monthly = counting.pair_counts(tx, by=["month"], clean=False, num_partitions=counting.default_spread(tx))
+    overall = monthly.groupBy("items").agg(F.sum("freq").alias("freq"))
+    frequent = counting.filter_support(overall, counting.support_threshold(tx, SUPPORT)).select("items")
     month_sizes = tx.groupBy("month").agg(F.count(F.lit(1)).alias("month_baskets"))
     # Months are calendar months of the data: a handful, so every frequent pair is
     # paired with each of them through a scalar array rather than a join.

@@ -289,8 +289,10 @@ def exact_pairs_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     df = load(spark, data_dir)
     sample = transactions(df, fit_cuts(df)).orderBy("event_id").limit(FIRST_N)
     threshold = counting.support_threshold(sample, SUPPORT)
-    items = counting.item_counts(sample, clean=False)
-    pairs = counting.pair_counts(sample, clean=True)
+    # The limit leaves one partition; spread it before the quadratic pair generation.
+    spread = counting.spread(sample, counting.default_spread(df))
+    items = counting.item_counts(spread, clean=False)
+    pairs = counting.pair_counts(spread, clean=True)
     return counting.filter_support(items.unionByName(pairs), threshold)
 
 
