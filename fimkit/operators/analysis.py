@@ -79,6 +79,18 @@ def top_itemsets_per_size(itemsets: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("k", "rank", "items", "freq")
 
 
+def first_n(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """A deterministic sample: the first ``n`` rows by an explicit key.
+
+    Planned as ``TakeOrderedAndProject`` (a per-task heap of ``n`` rows), so
+    only ``n`` rows per task cross the network. A key is required: scan
+    order depends on file layout and is not a stable "first".
+    """
+    if not order_by:
+        raise ValueError("first_n needs an ordering key")
+    return df.orderBy(*order_by).limit(n)
+
+
 def compare_sweeps(left: DataFrame, right: DataFrame, metric: str = "frequent_itemsets") -> DataFrame:
     """Inner-join two sweeps on ``(min_sup, min_count)`` with ``ratio = right / left``.
 

@@ -312,6 +312,10 @@ def collect_cuts(cuts: DataFrame, features: Sequence[str] | None = None, dedupe:
 
 def dedupe_cuts(cuts: Sequence[float]) -> list[float]:
     """Strictly increasing cuts: repeats removed (bins become densely numbered)."""
+    return _distinct_sorted(cuts)
+
+
+def _distinct_sorted(cuts: Sequence[float]) -> list[float]:
     return sorted(set(float(c) for c in cuts))
 
 
@@ -349,3 +353,29 @@ def encode_codes(
             raise ValueError(f"stride {stride} too small for {len(cuts[f])} cuts of {f}")
     codes = [item_code(j, bin_index(F.col(f).cast("double"), cuts.get(f, [])), stride) for j, f in enumerate(features)]
     return df.select(*keep, F.array(*codes).alias(codes_col))
+
+
+def to_transactions(
+    df: DataFrame,
+    exclude: Iterable[str] = (),
+    bins: int = 10,
+    relative_error: float = 0.001,
+    dedupe_cuts: bool = True,
+    keep: Sequence[str] = (),
+    items_col: str = "items",
+) -> tuple[DataFrame, dict[str, list[float]]]:
+    """Encode a numeric table in one call: one ``items`` array per row.
+
+    Numeric columns (minus ``exclude`` and ``keep``) are the features, cast to
+    double; cuts are exact when ``relative_error`` is 0 and come from one
+    sketch pass otherwise; ``dedupe_cuts`` numbers bins densely. Returns the
+    transactions and the fitted cuts (so later data can be encoded with them).
+    """
+    selected, feats = select_features(df, exclude=exclude, keep=keep)
+    if relative_error == 0:
+        cuts = collect_cuts(exact_cutpoints(selected, feats, bins), feats)
+    else:
+        cuts = approx_cutpoints(selected, feats, bins, relative_error)
+    if dedupe_cuts:
+        cuts = {f: _distinct_sorted(c) for f, c in cuts.items()}
+    return encode_items(selected, cuts, feats, keep=keep, items_col=items_col), cuts

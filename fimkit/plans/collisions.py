@@ -158,7 +158,7 @@ def first_n_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20,000 transactions by event number (cuts fitted on the whole table)."""
     df = load(spark, data_dir)
     tx = transactions(df, fit_cuts(df))
-    return tx.orderBy("event_id").limit(FIRST_N)
+    return analysis.first_n(tx, FIRST_N, ["event_id"])
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +287,7 @@ def exact_pairs_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     fused one-pass counter) so the result can serve as ground truth.
     """
     df = load(spark, data_dir)
-    sample = transactions(df, fit_cuts(df)).orderBy("event_id").limit(FIRST_N)
+    sample = analysis.first_n(transactions(df, fit_cuts(df)), FIRST_N, ["event_id"])
     threshold = counting.support_threshold(sample, SUPPORT)
     # The limit leaves one partition; spread it before the quadratic pair generation.
     spread = counting.spread(sample, counting.default_spread(df))

@@ -186,3 +186,24 @@ def test_min_count_column_matches_python(spark):
         got = [r[0] for r in df.select(min_count_col(s, F.col("m"))).collect()]
         assert got == [min_count(s, m) for m in [0, 1, 99, 100, 101, 4417, 20000, 999_999]]
     assert Decimal("0.07") * 100 == 7
+
+
+def test_first_n_by_key_ignores_row_order(spark):
+    shuffled = spark.createDataFrame(list(reversed(TX)), SCHEMA).repartition(3)
+    got = [r["tid"] for r in analysis.first_n(shuffled, 3, ["tid"]).collect()]
+    assert got == [1, 2, 3]
+    with pytest.raises(ValueError):
+        analysis.first_n(shuffled, 3, [])
+
+
+def test_to_transactions_exact_and_sketched(spark):
+    df = spark.createDataFrame(
+        [(i, float(i % 10), float(i % 3), "x") for i in range(200)], "id bigint, a double, b double, s string"
+    )
+    tx, cuts = discretize.to_transactions(df, exclude=["id"], relative_error=0, keep=["id"])
+    assert tx.columns == ["id", "items"] and set(cuts) == {"a", "b"}
+    assert cuts["b"] == [0.0, 1.0, 2.0][: len(cuts["b"])] and cuts["b"] == sorted(set(cuts["b"]))
+    row = {r["id"]: r["items"] for r in tx.collect()}[5]
+    assert row == [f"a_q{sum(1 for c in cuts['a'] if 5.0 > c)}", f"b_q{sum(1 for c in cuts['b'] if 2.0 > c)}"]
+    tx2, cuts2 = discretize.to_transactions(df, exclude=["id"], relative_error=0.001, dedupe_cuts=False)
+    assert len(cuts2["a"]) == 9 and tx2.count() == 200
