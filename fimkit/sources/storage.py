@@ -39,3 +39,22 @@ def shared_dir(spark: SparkSession, *parts: str, key: str | None = None) -> str:
     if key is not None:
         parts = (*parts, hashlib.sha1(key.encode()).hexdigest()[:12])
     return os.path.join(base, "fimkit", *parts)
+
+
+def _status(spark: SparkSession, path: str):
+    """Hadoop file status of ``path`` (any file system the session can reach), or None."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    return _status(spark, path) is not None
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder on its file system."""
+    st = _status(spark, path)
+    return bool(st is not None and st.isDirectory())

@@ -50,10 +50,11 @@ def basket_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream Parquet files from a folder, or a single file through a file-name filter on its folder."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isdir(path):
+    if storage.is_dir(spark, path):
         return reader.parquet(path)
     folder, name = os.path.split(path)
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -79,7 +80,7 @@ def _overwrite_partition(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if not os.path.isdir(path):
+    if not storage.path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path)
 
@@ -269,7 +270,7 @@ def merge_batches(spark: SparkSession, store_dir: str, rows: DataFrame, batch_co
     applied_dir = os.path.join(store_dir, "applied")
     rev_dir = os.path.join(store_dir, "revisions")
     done = set()
-    if os.path.isdir(applied_dir):
+    if storage.path_exists(spark, applied_dir):
         done = {r["batch"] for r in spark.read.parquet(applied_dir).collect()}
     keyed = rows.select(F.col(batch_col).cast("string").alias("batch"), "basket_id", "version", "items")
     pending_keys = [r["batch"] for r in keyed.select("batch").distinct().collect() if r["batch"] not in done]
