@@ -52,7 +52,7 @@ def normalize(tx: DataFrame, items_col: str = "items", keep: Sequence[str] = ())
     return tx.select(*keep, clean_item_set(items_col).alias(items_col))
 
 
-def _pairs_from_sorted(df: DataFrame, items_col: str, by: Sequence[str], with_self: bool) -> DataFrame:
+def candidate_pairs(df: DataFrame, items_col: str, by: Sequence[str], with_self: bool) -> DataFrame:
     """Rows ``(by..., a, b)`` for ``a <= b`` (``with_self``) or ``a < b`` drawn from one sorted set."""
     offset = 1 if with_self else 2
     exploded = df.select(*by, items_col, F.posexplode(items_col).alias("_pos", "a"))
@@ -77,7 +77,7 @@ def itemset_counts(
     """
     items = clean_item_set(items_col) if clean else F.col(items_col)
     base = spread(tx.select(*by, items.alias("_items")), num_partitions)
-    pairs = _pairs_from_sorted(base, "_items", by, with_self=True)
+    pairs = candidate_pairs(base, "_items", by, with_self=True)
     counts = pairs.groupBy(*by, "a", "b").agg(F.count(F.lit(1)).alias("freq"))
     single = F.col("a") == F.col("b")
     return counts.select(
@@ -111,7 +111,7 @@ def pair_counts(
     """
     items = clean_item_set(items_col) if clean else F.col(items_col)
     base = spread(tx.select(*by, items.alias("_items")), num_partitions)
-    pairs = _pairs_from_sorted(base, "_items", by, with_self=False)
+    pairs = candidate_pairs(base, "_items", by, with_self=False)
     return pairs.groupBy(*by, "a", "b").agg(F.count(F.lit(1)).alias("freq")).select(
         *by, F.array("a", "b").alias("items"), F.lit(2).alias("k"), "freq"
     )

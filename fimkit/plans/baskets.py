@@ -360,7 +360,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     tx = transactions(spark, data_dir)
     m, _, n_pairs = _sizes(tx)
     base = counting.spread(tx.select("items"), counting.default_spread(tx))
-    pairs = counting._pairs_from_sorted(base, "items", [], with_self=False)
+    pairs = counting.candidate_pairs(base, "items", [], with_self=False)
     est = sketches.approx_pair_counts(pairs, m, n_pairs, SUPPORT, 0.001)
     return est.select(F.array("a", "b").alias("items"), "est_freq")
 

@@ -316,7 +316,7 @@ def contrast_itemsets_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = coded(df, fit_cuts(load(spark, data_dir)), keep=("label",))
     base = codes.select((F.col("label") == 1.0).alias("_sig"), (F.col("label") == 0.0).alias("_bg"), "codes")
     base = counting.spread(base, counting.default_spread(base))
-    pairs = counting._pairs_from_sorted(base, "codes", ["_sig", "_bg"], with_self=True)
+    pairs = counting.candidate_pairs(base, "codes", ["_sig", "_bg"], with_self=True)
     agg = pairs.groupBy("a", "b").agg(
         F.count_if("_sig").alias("freq_signal"), F.count_if("_bg").alias("freq_background")
     )
@@ -377,7 +377,7 @@ def associative_label_classifier(spark: SparkSession, data_dir: str) -> DataFram
     events = codes.dropDuplicates(["event_id"])
     base = counting.spread(events.select("event_id", "codes"), counting.default_spread(events))
     # Candidate antecedents of each event: its items and item pairs, matched by equi-join.
-    keys = counting._pairs_from_sorted(base, "codes", ["event_id"], with_self=True).select(
+    keys = counting.candidate_pairs(base, "codes", ["event_id"], with_self=True).select(
         "event_id", F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b")).alias("items")
     )
     r = rules.select("items", F.col("label").alias("rule_label"), "confidence", F.col("freq").alias("support_count"))

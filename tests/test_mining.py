@@ -125,7 +125,7 @@ def test_approx_pairs_error_bounds(spark):
     rnd = random.Random(4)
     data = [(i, sorted({f"p{int(rnd.paretovariate(1.0))}" for _ in range(rnd.randint(0, 7))})) for i in range(5000)]
     df = spark.createDataFrame(data, SCHEMA).repartition(3)
-    pairs = counting._pairs_from_sorted(df.select("items"), "items", [], with_self=False)
+    pairs = counting.candidate_pairs(df.select("items"), "items", [], with_self=False)
     m = len(data)
     n_pairs = pairs.count()
     est = {(r["a"], r["b"]): r["est_freq"] for r in sketches.approx_pair_counts(pairs, m, n_pairs, 0.02, 0.005).collect()}
