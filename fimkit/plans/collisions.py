@@ -289,8 +289,9 @@ def exact_pairs_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     df = load(spark, data_dir)
     sample = analysis.first_n(transactions(df, fit_cuts(df)), FIRST_N, ["event_id"])
     threshold = counting.support_threshold(sample, SUPPORT)
-    # The limit leaves one partition; spread it before the quadratic pair generation.
-    spread = counting.spread(sample, counting.default_spread(df))
+    # The limit leaves one partition; spread it before the quadratic pair generation,
+    # about a thousand transactions per task (the sample size, not the cluster, sets it).
+    spread = counting.spread(sample, min(counting.default_spread(df), max(1, FIRST_N // 1000)))
     items = counting.item_counts(spread, clean=False)
     pairs = counting.pair_counts(spread, clean=True)
     return counting.filter_support(items.unionByName(pairs), threshold)
