@@ -196,7 +196,9 @@ def _refine(long: DataFrame, segments: dict[str, list[dict]], limit: int, sketch
     if not big:
         return False
     accuracy = max(1, int(round(4 / sketch_error)))
-    grid_n = max(2, int(math.ceil(1 / sketch_error)))
+    # A 1,001-point grid narrows a bracket about 500-fold per round and keeps the
+    # collected sketches small (at most 1,001 doubles per bracket).
+    grid_n = max(2, min(1000, int(math.ceil(1 / sketch_error))))
     grid = [j / grid_n for j in range(grid_n + 1)]
     qs = _inside(long, _segment_table(spark, big)).groupBy("seg").agg(
         F.percentile_approx("x", grid, accuracy).alias("q")

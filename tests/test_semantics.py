@@ -120,7 +120,9 @@ def _brute_cuts(values, bins=10):
     return [vals[(i * n + bins - 1) // bins - 1] for i in range(1, bins)] if n else []
 
 
-@pytest.mark.parametrize("sort_limit,segment_limit,err", [(10**9, 10**9, 1e-4), (0, 10**9, 1e-4), (0, 7, 0.02)])
+@pytest.mark.parametrize(
+    "sort_limit,segment_limit,err", [(10**9, 10**9, 1e-4), (0, 10**9, 1e-4), (0, 7, 0.02), (0, 40, 0.0005)]
+)
 def test_exact_cutpoints_all_paths_match_brute_force(spark, sort_limit, segment_limit, err):
     rnd = random.Random(5)
     data = []
