@@ -15,6 +15,7 @@ SCHEMA = "tid bigint, items array<string>"
 
 
 def _baskets(seed=3, n=300):
+    """Random baskets made up for the tests, with a frequent pair planted in some."""
     rnd = random.Random(seed)
     out = []
     for i in range(n):
@@ -84,6 +85,7 @@ def test_association_rules_match_brute_force(spark, data):
 
 
 def test_recommendations_follow_rules(spark):
+    # Baskets and rules made up for the test.
     tx = spark.createDataFrame([(1, ["a", "b"]), (2, ["a"]), (3, ["c"]), (4, [])], "basket_id bigint, items array<string>")
     fitted = spark.createDataFrame(
         [(["a"], "b"), (["a"], "d"), (["a", "b"], "e"), (["c", "x"], "y")], "antecedent array<string>, consequent string"
@@ -143,6 +145,7 @@ def test_approx_pairs_error_bounds(spark):
 
 
 def test_approx_distinct_within_five_percent(spark):
+    # Item codes made up for the test: 12,345 distinct values.
     df = spark.range(0, 40_000).select(F.concat(F.lit("SKU-"), (F.col("id") % 12_345).cast("string")).alias("item"))
     est = sketches.approx_distinct(df, "item").first()[0]
     assert abs(est - 12_345) <= 0.05 * 12_345

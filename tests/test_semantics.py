@@ -13,6 +13,7 @@ from fimkit.functions.bins import bin_index
 from fimkit.functions.thresholds import min_count
 from fimkit.operators import analysis, counting, discretize, fpgrowth, levelwise
 
+# Hand-sized transactions made up for the tests (empty, null and repeated items included).
 TX = [
     (1, ["a", "b", "c"]),
     (2, ["b", "a"]),
