@@ -105,13 +105,59 @@ def ingest(stream: DataFrame, table_dir: str, quarantine_dir: str, catalog: Data
     _run(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
-def read_ingested(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Fold the transactions log: highest version per basket, items as a sorted set."""
+def _latest_snapshot(spark: SparkSession, snapshot_dir: str | None) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last batch it covers (-1 when there is none)."""
+    if not snapshot_dir or not storage.path_exists(spark, snapshot_dir):
+        return None, -1
+    snaps = spark.read.parquet(snapshot_dir)
+    through = snaps.agg(F.max("through_batch")).first()[0]
+    if through is None:
+        return None, -1
+    return snaps.where(F.col("through_batch") == through).select("basket_id", "version", "items"), int(through)
+
+
+def read_ingested(spark: SparkSession, table_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """Fold the transactions log: highest version per basket, items as a sorted set.
+
+    With ``snapshot_dir``, the newest snapshot written by
+    :func:`compact_ingested` is read together with only the log partitions
+    after the batch it covers (pruned by ``batch_id``).
+    """
     log = _read_log(spark, table_dir, "basket_id bigint, version int, items array<string>, batch_id int")
-    latest = B.latest_revisions(log.select("basket_id", "version", "items"))
+    snap, through = _latest_snapshot(spark, snapshot_dir)
+    rows = log.where(F.col("batch_id") > through).select("basket_id", "version", "items")
+    if snap is not None:
+        rows = snap.unionByName(rows)
+    latest = B.latest_revisions(rows)
     return latest.select("basket_id", clean_item_set("items").alias("items"))
 
 
+def compact_ingested(spark: SparkSession, table_dir: str, snapshot_dir: str) -> int:
+    """Fold the log (and the previous snapshot) into a new snapshot; returns the batch it covers.
+
+    Each snapshot is a new ``through_batch=<id>`` partition, so readers of an
+    older snapshot are never disturbed and nothing is deleted. Compacting
+    twice with no new batches writes the same snapshot again.
+    """
+    log = _read_log(spark, table_dir, "basket_id bigint, version int, items array<string>, batch_id int")
+    through = log.agg(F.max("batch_id")).first()[0]
+    if through is None:
+        return -1
+    snap, prev = _latest_snapshot(spark, snapshot_dir)
+    rows = log.where((F.col("batch_id") > prev) & (F.col("batch_id") <= through)).select("basket_id", "version", "items")
+    if snap is not None:
+        rows = snap.unionByName(rows)
+    folded = B.latest_revisions(rows).select("basket_id", "version", "items")
+    (
+        folded.withColumn("through_batch", F.lit(int(through)))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("through_batch")
+        .parquet(snapshot_dir)
+    )
+    return int(through)
+
+
 def streaming_basket_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest baskets as a stream into a clean transactions table keyed by basket (restartable)."""
     base = out_dir or storage.shared_dir(spark, "stream_ingest", key=data_dir)
@@ -329,6 +375,7 @@ __all__ = [
     "basket_source",
     "ingest",
     "read_ingested",
+    "compact_ingested",
     "revision_deltas",
     "running_itemset_counts",
     "read_itemset_counts",

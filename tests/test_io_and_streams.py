@@ -65,12 +65,23 @@ def test_stream_ingest_survives_restart_and_late_lower_versions(spark, data_root
     for f in files[:2]:
         os.link(f, os.path.join(src, os.path.basename(f)))
     basket_stream.ingest(basket_stream.file_stream(spark, src, schemas.BASKETS, 1), table, quarantine, catalog, ckpt)
+    # A snapshot taken midway; later reads combine it with the newer log partitions.
+    midway = os.path.join(scratch_dir, "midway")
+    assert basket_stream.compact_ingested(spark, table, midway) >= 0
     for f in files[2:]:
         os.link(f, os.path.join(src, os.path.basename(f)))
     for _ in range(2):
         basket_stream.ingest(basket_stream.file_stream(spark, src, schemas.BASKETS, 1), table, quarantine, catalog, ckpt)
     got = sorted((r["basket_id"], tuple(r["items"])) for r in basket_stream.read_ingested(spark, table).collect())
     assert got == _latest_batch(spark, data_root)
+    # Compacting folds the log into a snapshot; reading through it gives the same table.
+    snaps = os.path.join(scratch_dir, "snapshots")
+    through = basket_stream.compact_ingested(spark, table, snaps)
+    assert through >= 0 and basket_stream.compact_ingested(spark, table, snaps) == through
+    again = sorted((r["basket_id"], tuple(r["items"])) for r in basket_stream.read_ingested(spark, table, snaps).collect())
+    assert again == got
+    mixed = sorted((r["basket_id"], tuple(r["items"])) for r in basket_stream.read_ingested(spark, table, midway).collect())
+    assert mixed == got
 
 
 def test_running_counts_survive_restart(spark, data_root, scratch_dir):
