@@ -217,10 +217,57 @@ def running_itemset_counts(stream: DataFrame, log_dir: str, checkpoint: str) ->
     _run(revision_deltas(stream).writeStream.foreachBatch(sink), checkpoint)
 
 
-def read_itemset_counts(spark: SparkSession, log_dir: str) -> DataFrame:
+def fold_deltas(
+    spark: SparkSession, log_dir: str, keys: list[str], schema: str, snapshot_dir: str | None = None, batch_col: str = "batch_id"
+) -> DataFrame:
+    """Sum a count-delta log per key: ``(*keys, delta)``.
+
+    With ``snapshot_dir``, the newest snapshot from :func:`compact_deltas`
+    replaces the log partitions it covers (pruned by ``batch_col``).
+    """
+    log = _read_log(spark, log_dir, schema)
+    rows = log.select(*keys, "delta", batch_col)
+    if snapshot_dir and storage.path_exists(spark, snapshot_dir):
+        snaps = spark.read.parquet(snapshot_dir)
+        through = snaps.agg(F.max("through_batch")).first()[0]
+        if through is not None:
+            rows = rows.where(F.col(batch_col) > F.lit(through))
+            rows = snaps.where(F.col("through_batch") == through).select(*keys, "delta").unionByName(rows.drop(batch_col))
+            return rows.groupBy(*keys).agg(F.sum("delta").alias("delta"))
+    return rows.groupBy(*keys).agg(F.sum("delta").alias("delta"))
+
+
+def compact_deltas(
+    spark: SparkSession, log_dir: str, keys: list[str], schema: str, snapshot_dir: str, batch_col: str = "batch_id"
+):
+    """Fold a count-delta log up to its newest batch into a new snapshot partition; returns that batch.
+
+    Keys whose total is 0 are dropped from the snapshot. Nothing is deleted:
+    each snapshot is a new ``through_batch`` partition.
+    """
+    log = _read_log(spark, log_dir, schema)
+    through = log.agg(F.max(batch_col)).first()[0]
+    if through is None:
+        return None
+    folded = fold_deltas(spark, log_dir, keys, schema, snapshot_dir, batch_col)
+    (
+        folded.where(F.col("delta") != 0)
+        .withColumn("through_batch", F.lit(through))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("through_batch")
+        .parquet(snapshot_dir)
+    )
+    return through
+
+
+ITEMSET_DELTA_SCHEMA = "a string, b string, delta bigint, batch_id int"
+
+
+def read_itemset_counts(spark: SparkSession, log_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Fold the delta log into ``(items, k, freq)``; itemsets whose count fell to 0 have no row."""
-    log = _read_log(spark, log_dir, "a string, b string, delta bigint, batch_id int")
-    total = log.groupBy("a", "b").agg(F.sum("delta").alias("freq")).where(F.col("freq") > 0)
+    total = fold_deltas(spark, log_dir, ["a", "b"], ITEMSET_DELTA_SCHEMA, snapshot_dir).withColumnRenamed("delta", "freq")
+    total = total.where(F.col("freq") > 0)
     single = F.col("a") == F.col("b")
     return total.select(
         F.when(single, F.array("a")).otherwise(F.array("a", "b")).alias("items"),
@@ -379,6 +426,8 @@ __all__ = [
     "revision_deltas",
     "running_itemset_counts",
     "read_itemset_counts",
+    "fold_deltas",
+    "compact_deltas",
     "daily_item_counts",
     "windowed_item_counts",
     "merge_batches",

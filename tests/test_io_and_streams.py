@@ -89,10 +89,16 @@ def test_running_counts_survive_restart(spark, data_root, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     os.makedirs(src)
     log, ckpt = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "ckpt")
+    snaps = os.path.join(scratch_dir, "snapshots")
     for i, f in enumerate(files):
         os.link(f, os.path.join(src, os.path.basename(f)))
         basket_stream.running_itemset_counts(basket_stream.file_stream(spark, src, schemas.BASKETS, 1), log, ckpt)
+        if i == 0:
+            # Compact after the first run; later reads add the newer deltas to the snapshot.
+            basket_stream.compact_deltas(spark, log, ["a", "b"], basket_stream.ITEMSET_DELTA_SCHEMA, snaps)
     got = sorted((tuple(r["items"]), r["k"], r["freq"]) for r in basket_stream.read_itemset_counts(spark, log).collect())
+    via = sorted((tuple(r["items"]), r["k"], r["freq"]) for r in basket_stream.read_itemset_counts(spark, log, snaps).collect())
+    assert via == got
     tx = B.basket_transactions(spark.read.parquet(os.path.join(data_root, "odd", "baskets.parquet")))
     want = sorted((tuple(r["items"]), r["k"], r["freq"]) for r in counting.itemset_counts(tx, clean=False).collect())
     assert got == want
