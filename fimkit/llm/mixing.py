@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = r"[^ \t\n\x0B\f\r]+"
+_FEW_LEAVES = 10_000
 
 
 def _share_out(nodes: DataFrame, parent: list[str], columns: list[str]) -> DataFrame:
@@ -76,7 +77,8 @@ def mix_sources(
     Only counts are shuffled, never texts. The end of the run is located in
     two steps, among hash ranges and then inside one range, whose sizes are
     about the square root of the number of documents, so a source with a third
-    of all documents takes no large task.
+    of all documents takes no large task. Tables of up to 10,000 leaves are sent
+    to every task; larger ones are joined by leaf.
 
     Returns the input columns and ``epoch`` (from 0; it replaces a column of
     that name), a row for each time that a document is used. Rows that repeat
@@ -89,7 +91,8 @@ def mix_sources(
     counted = docs.select(*(x.alias(n) for n, x in value.items()), F.col(id_column).alias("_id"), tokens.alias("_tokens")).checkpoint()
     leaves = counted.groupBy(*names).agg(F.sum("_tokens").cast("double").alias("held"), F.count("*").alias("rows"))
     leaves = leaves.withColumn("capacity", F.col("held") * max_epochs).checkpoint()
-    total, rows = leaves.agg(F.coalesce(F.sum("held"), F.lit(0.0)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    total, rows, size = leaves.agg(F.coalesce(F.sum("held"), F.lit(0.0)), F.coalesce(F.sum("rows"), F.lit(0)), F.count("*")).first()
+    of_leaves = F.broadcast if size <= _FEW_LEAVES else lambda table: table
     budgets = leaf_budgets(leaves, names, weights, share * total)
     full = F.when(F.col("held") > 0, F.floor(F.col("budget") / F.col("held") + 1e-9)).otherwise(max_epochs).cast("int")
     plan = (
@@ -101,12 +104,12 @@ def mix_sources(
 
     ranges = max(1, math.isqrt(rows))
     place = F.xxhash64(F.lit(seed), F.col("full"), F.col("_id"))
-    placed = counted.join(plan, names).where("left >= 1").select(*names, "left", "_tokens", place.alias("place"))
+    placed = counted.join(of_leaves(plan), names).where("left >= 1").select(*names, "left", "_tokens", place.alias("place"))
     placed = placed.withColumn("range", F.floor((F.col("place") / 2.0**64 + 0.5) * ranges))
     sums = placed.groupBy(*names, "left", "range").agg(F.sum("_tokens").alias("held"))
     up_to = F.sum("held").over(Window.partitionBy(*names).orderBy("range"))
     last = sums.withColumn("up_to", up_to).where("up_to > left").groupBy(*names).agg(F.min_by(F.struct("range", (F.col("up_to") - F.col("held")).alias("before")), "range").alias("last"))
-    inside = placed.join(last, names).where("range = last.range")
+    inside = placed.join(of_leaves(last), names).where("range = last.range")
     run = F.col("last.before") + F.sum("_tokens").over(Window.partitionBy(*names, "range").orderBy("place"))
     ends = inside.withColumn("run", run).where("run > left").groupBy(*names).agg(F.min("place").alias("end"))
 
@@ -115,7 +118,7 @@ def mix_sources(
     chosen = F.when(F.col("left") >= 1, F.coalesce(F.xxhash64(F.lit(seed), F.col("full"), F.col(id_column)) < F.col("end"), F.lit(True)))
     epochs = F.col("full") + F.coalesce(chosen, F.lit(False)).cast("int")
     return (
-        marked.join(cuts, names)
+        marked.join(of_leaves(cuts), names)
         .withColumn("epoch", F.explode(F.filter(F.sequence(F.lit(0), F.lit(max_epochs)), lambda e: e < epochs)))
         .drop(*names, "full", "left", "end")
     )
