@@ -183,18 +183,21 @@ def remove_repeated_lines(
         replies(equal, answers),
         survivors,
         "block int, variant long, missing int, line_hash long, id long, copy long, line int, words string",
-    ).checkpoint()
-    place = F.struct(*_PLACE)
-    found = F.min(F.struct(*_PLACE, F.col("missing").alias("at"), F.col("words").alias("text"))).alias("partner")
-    whole, partial = shared.where("missing < 0"), shared.where("missing >= 0")
-    replaced = partial.join(partial.groupBy("variant", "missing").agg(found), ["variant", "missing"])
-    longer = partial.join(whole.groupBy("variant").agg(found), "variant")
-    shorter = whole.join(partial.groupBy("variant").agg(found), "variant")
+    ).repartition("variant")
+    every = F.min(F.struct(*_PLACE, F.col("missing").alias("at"), F.col("words").alias("text"), "block", "line_hash"))
+    first = shared.groupBy("variant", "missing").agg(every.alias("replaced"))
+    either = first.groupBy("variant").agg(
+        F.min(F.when(F.col("missing") < 0, F.col("replaced"))).alias("shorter"),
+        F.min(F.when(F.col("missing") >= 0, F.col("replaced"))).alias("longer"),
+    )
+    partners = F.when(F.col("missing") < 0, F.array("longer")).otherwise(F.array("replaced", "shorter"))
+    closer = lambda p: (F.struct(*(p[c].alias(c) for c in _PLACE)) < F.struct(*_PLACE)) & _one_edit(
+        F.col("words"), F.col("missing"), p["text"], p["at"]
+    )
     near = (
-        replaced.unionByName(longer)
-        .unionByName(shorter)
-        .where(F.struct("partner.id", "partner.copy", "partner.line") < place)
-        .where(_one_edit(F.col("words"), F.col("missing"), F.col("partner.text"), F.col("partner.at")))
+        shared.join(first, ["variant", "missing"])
+        .join(either, "variant")
+        .where(F.exists(partners, lambda p: p.isNotNull() & closer(p)))
         .select("block", "line_hash")
     )
 
