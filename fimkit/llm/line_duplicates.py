@@ -182,7 +182,7 @@ def remove_repeated_lines(
         blocks,
         replies(equal, answers),
         survivors,
-        "block int, variant long, missing int, line_hash long, id long, copy long, line int, words string",
+        "block int, variant long not null, missing int not null, line_hash long, id long, copy long, line int, words string",
     ).repartition("variant")
     every = F.min(F.struct(*_PLACE, F.col("missing").alias("at"), F.col("words").alias("text"), "block", "line_hash"))
     first = shared.groupBy("variant", "missing").agg(every.alias("replaced"))
