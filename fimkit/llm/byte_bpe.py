@@ -82,8 +82,8 @@ class Codec:
         self.simple = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#()]*)").fullmatch
         self.split = regex.compile(PATTERN).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-        self.pieces = Remembered(self._merged, 450_000)
-        self.words = Remembered(lambda words: self.pieces([self._pieces(w) for w in words]), 700_000)
+        self.pieces = Remembered(self._merged, 300_000)
+        self.words = Remembered(lambda words: self.pieces([self._pieces(w) for w in words]), 450_000)
 
     def _pieces(self, word: str) -> list[str]:
         """Pieces of a word that follows a space."""
@@ -127,6 +127,8 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
         codec = _codec(tokens)
         for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch["id"], codec.encode(batch["text"].to_pylist())], ["id", "ids"])
+        codec.words.forget()
+        codec.pieces.forget()
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     return texts.mapInArrow(run, "id long, ids array<int>")

@@ -31,6 +31,10 @@ class Remembered:
         ends = accumulate(map(len, lists))
         return [b"".join(found[end - len(one) : end]) for one, end in zip(lists, ends, strict=True)]
 
+    def forget(self) -> None:
+        """Free the memory, which a worker process would keep for whatever it runs next."""
+        self.known = {}
+
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, which bounds what a task holds at a time."""

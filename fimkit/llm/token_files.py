@@ -44,8 +44,8 @@ class WordEncoder:
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.is_plain = re.compile(rf"[{_PLAIN}.,;:!?*$%&#()-]+").fullmatch
         self.parts = re.compile(rf"[{_PLAIN}]+|[^{_PLAIN}]+").findall
-        self.pieces = Remembered(self._merged, 450_000)
-        self.words = Remembered(self._words, 700_000)
+        self.pieces = Remembered(self._merged, 300_000)
+        self.words = Remembered(self._words, 450_000)
 
     def _merged(self, pieces: list[str]) -> list[bytes]:
         out = []
@@ -144,6 +144,8 @@ def write_token_files(
                 at += int(n.sum())
             if left:
                 out.write_batch(_sequences(left, encoder.kind, length))
+        encoder.words.forget()
+        encoder.pieces.forget()
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
