@@ -82,8 +82,8 @@ class Codec:
         self.simple = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#()]*)").fullmatch
         self.split = regex.compile(PATTERN).findall
         self.model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(tokens))
-        self.pieces = Remembered(self._merged, 300_000)
-        self.words = Remembered(lambda words: self.pieces([self._pieces(w) for w in words]), 450_000)
+        self.pieces = Remembered(self._merged, 200_000)
+        self.words = Remembered(lambda words: self.pieces([self._pieces(w) for w in words]), 250_000)
 
     def _pieces(self, word: str) -> list[str]:
         """Pieces of a word that follows a space."""

@@ -34,6 +34,7 @@ class Remembered:
     def forget(self) -> None:
         """Free the memory, which a worker process would keep for whatever it runs next."""
         self.known = {}
+        pa.default_memory_pool().release_unused()
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -44,8 +44,8 @@ class WordEncoder:
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.is_plain = re.compile(rf"[{_PLAIN}.,;:!?*$%&#()-]+").fullmatch
         self.parts = re.compile(rf"[{_PLAIN}]+|[^{_PLAIN}]+").findall
-        self.pieces = Remembered(self._merged, 300_000)
-        self.words = Remembered(self._words, 450_000)
+        self.pieces = Remembered(self._merged, 200_000)
+        self.words = Remembered(self._words, 250_000)
 
     def _merged(self, pieces: list[str]) -> list[bytes]:
         out = []
