@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def shared_turns(chosen: Column, rejected: Column) -> Column:
     """Number of turns that both conversations begin with."""
     most = F.least(F.size(chosen), F.size(rejected))
