@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fimkit.functions.itemsets import clean_item_set
 
 BASKET_COLUMNS = ("basket_id", "version", "customer_id", "store_id", "event_time", "ingested_at", "items")
-CANONICAL_CODE = r"^SKU-[0-9]{6}$"
+CANONICAL_CODE = r"^SKU-[0-9]{6}\z"
 REASONS = ("null_items", "empty_items", "null_element", "noncanonical_code", "unknown_code")
 
 

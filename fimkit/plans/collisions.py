@@ -330,8 +330,8 @@ def contrast_itemsets_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(single, F.lit(1)).otherwise(F.lit(2)).alias("k"),
         F.col("freq_signal").cast("bigint"),
         F.col("freq_background").cast("bigint"),
-        (F.col("freq_signal") / m1).alias("support_signal"),
-        (F.col("freq_background") / m0).alias("support_background"),
+        F.try_divide("freq_signal", m1).alias("support_signal"),
+        F.try_divide("freq_background", m0).alias("support_background"),
     )
     out = out.withColumn(
         "ratio",

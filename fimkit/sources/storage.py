@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,8 @@ def shared_dir(spark: SparkSession, *parts: str, key: str | None = None) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             base = os.path.dirname(current.rstrip("/"))
+        elif not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"{_CONF} must name a folder that all executors share")
         else:
             base = tempfile.mkdtemp(prefix="fimkit-")
             spark.conf.set(_CONF, base)

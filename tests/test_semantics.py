@@ -210,3 +210,22 @@ def test_to_transactions_exact_and_sketched(spark):
     assert row == [f"a_q{sum(1 for c in cuts['a'] if 5.0 > c)}", f"b_q{sum(1 for c in cuts['b'] if 2.0 > c)}"]
     tx2, cuts2 = discretize.to_transactions(df, exclude=["id"], relative_error=0.001, dedupe_cuts=False)
     assert len(cuts2["a"]) == 9 and tx2.count() == 200
+
+
+def test_item_code_with_a_final_newline_is_not_canonical(spark):
+    from pyspark.sql import functions as F
+
+    from fimkit.operators.baskets import CANONICAL_CODE
+
+    codes = spark.createDataFrame([("SKU-000001",), ("SKU-000001\n",)], "sku string")
+    assert [r[0] for r in codes.where(F.col("sku").rlike(CANONICAL_CODE)).collect()] == ["SKU-000001"]
+
+
+def test_contrast_with_one_label_only(spark, data_root, scratch_dir):
+    from fimkit.plans.collisions import contrast_itemsets_by_label
+
+    events = spark.read.parquet(f"{data_root}/sf0.001/collisions.parquet")
+    events.where("label = 1.0").write.parquet(f"{scratch_dir}/collisions.parquet")
+    rows = contrast_itemsets_by_label(spark, scratch_dir)
+    assert rows.where("support_background is not null or ratio is not null").count() == 0
+    assert rows.where("freq_signal > 0").count() > 0
