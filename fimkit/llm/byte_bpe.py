@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fimkit.llm.remembered import Remembered, slices
+from fimkit.llm.worker_memory import tidy_batches
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _FIRST = 0x100
@@ -131,7 +132,7 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
         codec.pieces.forget()
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    return texts.mapInArrow(run, "id long, ids array<int>")
+    return texts.mapInArrow(tidy_batches(run), "id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -144,4 +145,4 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
             data = pa.array([codec.decode(ids or ()) for ids in batch["ids"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], data], ["id", "ids", "data"])
 
-    return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, data binary")
+    return encoded.select("id", "ids").mapInArrow(tidy_batches(run), "id long, ids array<int>, data binary")

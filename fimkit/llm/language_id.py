@@ -14,6 +14,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from fimkit.llm.remembered import slices
 from fimkit.llm.words import utf8
+from fimkit.llm.worker_memory import tidy_batches
 
 _STEPS = 64
 _BLOCK = 1024
@@ -207,4 +208,4 @@ def identify(docs: DataFrame, tagger: ByteTagger, text_column: str = "text") ->
             yield pa.RecordBatch.from_arrays([*part.columns, *found], [*part.schema.names, "lang_pred", "score"])
 
     result = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(predict, result)
+    return rows.mapInArrow(tidy_batches(predict), result)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fimkit.llm.components import connected_components, roots
 from fimkit.llm.words import mix, powers, word_hashes
+from fimkit.llm.worker_memory import released, tidy_batches
 
 SIGNATURE = "id long, n_shingles long, set_a long, set_b long, sketch binary, bands array<long>"
 SKETCH_BITS = 256
@@ -142,7 +143,7 @@ def _alike_in_buckets(cut: float):
         links = np.unique(np.stack([np.concatenate(left), np.concatenate(right)], axis=1), axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    return link
+    return lambda table: released(link(table))
 
 
 def _near(bits: np.ndarray, cut: float) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +172,7 @@ def _alike_by_sets(percent: int):
             right.append(ids[rows[root[joined]]])
         return pa.table({"a": np.concatenate(left), "b": np.concatenate(right)})
 
-    return link
+    return lambda table: released(link(table))
 
 
 def _common(sets: list[np.ndarray], columns: int = 2048) -> np.ndarray:
@@ -226,7 +227,7 @@ def near_duplicates(
     columns are ignored.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    signed = texts.mapInArrow(_signatures(bands, rows, shingle), SIGNATURE).checkpoint()
+    signed = texts.mapInArrow(tidy_batches(_signatures(bands, rows, shingle)), SIGNATURE).checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
     reps = (
         signed.where("n_shingles > 0 and id is not null")
@@ -234,7 +235,7 @@ def near_duplicates(
         .agg(F.min("id").alias("rep"), F.any_value("sketch").alias("sketch"), F.any_value("bands").alias("bands"))
         .checkpoint()
     )
-    tasks = max(2 * docs.sparkSession.sparkContext.defaultParallelism, reps.count() // 5000)
+    tasks = max(8 * docs.sparkSession.sparkContext.defaultParallelism, reps.count() // 1000)
 
     samples = bands * rows
     cut = sketch_distance(percent / 100, samples) + 5 * np.sqrt(SKETCH_BITS) / 2
@@ -255,7 +256,7 @@ def near_duplicates(
     links = (
         texts.join(members, "id")
         .select("id", "component", "tile", "work", "text")
-        .mapInArrow(with_sets, "id long, component long, tile long, work int, items binary")
+        .mapInArrow(tidy_batches(with_sets), "id long, component long, tile long, work int, items binary")
         .groupBy("work")
         .applyInArrow(_alike_by_sets(percent), "a long, b long")
     )

@@ -32,9 +32,8 @@ class Remembered:
         return [b"".join(found[end - len(one) : end]) for one, end in zip(lists, ends, strict=True)]
 
     def forget(self) -> None:
-        """Free the memory, which a worker process would keep for whatever it runs next."""
+        """Drop everything that is remembered."""
         self.known = {}
-        pa.default_memory_pool().release_unused()
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fimkit.llm.worker_memory import released
+
 PACKED = "level int, bucket int, block int, keys binary"
 ANSWER = "level int, bucket int, block int, shared binary"
 
@@ -85,7 +87,7 @@ def answers(packed: DataFrame, wide: bool) -> DataFrame:
         bits = pa.array([np.packbits(x).tobytes() for x in parts], pa.binary())
         return table.select(["level", "bucket", "block"]).append_column("shared", bits)
 
-    return packed.groupBy("bucket").applyInArrow(answer, ANSWER)
+    return packed.groupBy("bucket").applyInArrow(lambda table: released(answer(table)), ANSWER)
 
 
 def repeated(level: int, keys: np.ndarray, replies: pa.Table, buckets: int, wide: bool) -> np.ndarray:
@@ -109,9 +111,9 @@ def in_blocks(texts: DataFrame, blocks: int, *by: str) -> DataFrame:
 def per_block(blocks: DataFrame, replies: DataFrame | None, work: Callable, schema: str) -> DataFrame:
     """Run ``work(block, rows, replies)`` for every block of text."""
     if replies is None:
-        return blocks.groupBy("block").applyInArrow(lambda key, rows: work(key[0].as_py(), rows, None), schema)
+        return blocks.groupBy("block").applyInArrow(lambda key, rows: released(work(key[0].as_py(), rows, None)), schema)
     return (
         blocks.groupBy("block")
         .cogroup(replies.groupBy("block"))
-        .applyInArrow(lambda key, rows, said: work(key[0].as_py(), rows, said), schema)
+        .applyInArrow(lambda key, rows, said: released(work(key[0].as_py(), rows, said)), schema)
     )

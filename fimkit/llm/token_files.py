@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from fimkit.llm.remembered import Remembered, slices
+from fimkit.llm.worker_memory import tidy_batches
 
 _PLAIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 INDEX = "part int, file string, id long, offset long, n_tokens long"
@@ -151,7 +152,7 @@ def write_token_files(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(2 * docs.sparkSession.sparkContext.defaultParallelism, -(-size // (text_mb << 20)))
     ordered = texts.repartitionByRange(parts, "id").sortWithinPartitions("id")
-    ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    ordered.mapInArrow(tidy_batches(write), INDEX).write.parquet(f"{folder}/index")
 
 
 class TokenFile:
