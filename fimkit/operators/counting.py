@@ -117,6 +117,18 @@ def pair_counts(
     )
 
 
+def pairs_of_items(tx: DataFrame, chosen: DataFrame, items_col: str = "items") -> DataFrame:
+    """Counts of the pairs whose two items are both in ``chosen`` (column ``item``): ``(items, k=2, freq)``.
+
+    ``items_col`` must hold sorted sets. Other items are dropped as soon as a
+    transaction is taken apart, so pairs with them never reach the shuffle.
+    """
+    first = tx.select(items_col, F.posexplode(items_col).alias("_pos", "a")).join(chosen.select(F.col("item").alias("a")), "a", "left_semi")
+    both = first.select("a", F.explode(F.slice(items_col, F.col("_pos") + 2, F.size(items_col))).alias("b"))
+    kept = both.join(chosen.select(F.col("item").alias("b")), "b", "left_semi")
+    return kept.groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")).select(F.array("a", "b").alias("items"), F.lit(2).alias("k"), "freq")
+
+
 def transaction_count(tx: DataFrame) -> Column:
     """``m`` as a scalar-subquery column (evaluated lazily inside the consuming plan)."""
     return tx.select(F.count(F.lit(1))).scalar()

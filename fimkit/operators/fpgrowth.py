@@ -65,36 +65,3 @@ def fp_growth(
     if max_k is not None:
         out = out.where(F.col("k") <= max_k)
     return out
-
-
-def max_multiplicity(tx: DataFrame, items_col: str = "items") -> int:
-    """Largest number of transactions sharing one identical item set (0 for no rows)."""
-    g = tx.select(clean_item_set(items_col).alias("_s")).groupBy("_s").agg(F.count(F.lit(1)).alias("c"))
-    return int(g.agg(F.coalesce(F.max("c"), F.lit(0))).first()[0])
-
-
-def fp_growth_sweep_itemsets(tx: DataFrame, supports, m: int, items_col: str = "items"):
-    """FP-Growth itemsets (k <= 2) for a support sweep, mined once at the lowest feasible support.
-
-    Mining every size is only finite in practice when the threshold exceeds
-    the multiplicity of any identical transaction: ``c`` identical rows of
-    ``L`` items make all ``2**L`` of their subsets frequent at thresholds up
-    to ``c`` (28-item rows give 2**28 itemsets). Supports at or below that
-    multiplicity take their (identical) k <= 2 itemsets from the exact
-    one-pass counter instead. Returns ``(itemsets, fp_supports)``: the
-    unfiltered k <= 2 table for the sweep and the supports FP-Growth served.
-    """
-    from fimkit.operators.counting import itemset_counts
-
-    mult = max_multiplicity(tx, items_col)
-    feasible = [s for s in supports if exact_min_count(s, m) > mult]
-    if not feasible:
-        return itemset_counts(tx, items_col), []
-    mined = fp_growth(tx, min_support=min(feasible), m=m, items_col=items_col, max_k=2)
-    low = [s for s in supports if s not in feasible]
-    if not low:
-        return mined, feasible
-    # Below the FP-Growth threshold, the exact one-pass counts supply the rows.
-    floor = exact_min_count(min(feasible), m)
-    counts = itemset_counts(tx, items_col).where(F.col("freq") < floor)
-    return mined.unionByName(counts), feasible

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fimkit.functions.itemsets import clean_item_set
+from fimkit.operators import counting
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -61,6 +62,19 @@ def apriori(tx: DataFrame, min_count: int | Column, tid: str = "tid", items_col:
     return out
 
 
+def apriori_pairs(tx: DataFrame, min_count: int | Column, items_col: str = "items") -> DataFrame:
+    """Frequent items and pairs ``(items, k, freq)``: items first, then pairs of frequent items only.
+
+    Pairs are formed inside each transaction, so no transaction id is needed
+    and repeated transactions count each time. An item that misses
+    ``min_count`` is left out before any pair with it is formed.
+    """
+    sets = counting.normalize(tx, items_col)
+    frequent = _cut(counting.filter_support(counting.item_counts(sets, items_col, clean=False), min_count))
+    pairs = counting.pairs_of_items(sets, frequent.select(F.col("items")[0].alias("item")), items_col)
+    return frequent.unionByName(counting.filter_support(pairs, min_count))
+
+
 def immediate_subsets(itemsets: DataFrame) -> DataFrame:
     """For every itemset of size >= 2, its subsets with one item removed: ``(sub, sup_freq)``."""
     big = itemsets.where(F.col("k") >= 2)

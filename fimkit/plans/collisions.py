@@ -16,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fimkit.functions.thresholds import min_count_col
-from fimkit.operators import analysis, counting, discretize, fpgrowth, profile
+from fimkit.functions.thresholds import min_count, min_count_col
+from fimkit.operators import analysis, counting, discretize, fpgrowth, levelwise, profile
 from fimkit.sources import schemas, storage, summaries, tables
 from fimkit.sources.transactions import read_transactions, write_transactions
 
@@ -249,17 +249,16 @@ def summary_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def fp_growth_support_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The five-support summary from FP-Growth: mine all sizes once at the lowest support, keep k <= 2.
+    """The five-support summary (k <= 2) from a second miner, which grows frequent items into pairs.
 
-    Supports whose threshold does not exceed the largest number of identical
-    events (redelivered copies) would make every subset of those events
-    frequent; their k <= 2 counts come from the exact one-pass counter (see
-    :func:`fimkit.operators.fpgrowth.fp_growth_sweep_itemsets`).
+    It mines once, at the lowest support. A search for all sizes, as FP-Growth
+    does it, would not end where events repeat: at a threshold of two, every
+    subset of a repeated event is frequent.
     """
     df = load(spark, data_dir)
     tx = transactions(df, fit_cuts(df), keep=())
     m = df.count()
-    mined, _ = fpgrowth.fp_growth_sweep_itemsets(tx, SUPPORTS, m)
+    mined = levelwise.apriori_pairs(tx, min_count(min(SUPPORTS), m))
     sweep = analysis.support_sweep(mined, F.lit(m), SUPPORTS)
     path = out_dir or storage.shared_dir(spark, "fp_growth_support_sweep", key=data_dir)
     summaries.write_summary_csv(sweep, path)
@@ -267,7 +266,7 @@ def fp_growth_support_sweep(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def compare_miner_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass and FP-Growth sweeps joined on support and threshold, with their itemset ratio."""
+    """One-pass and level-wise sweeps joined on support and threshold, with their itemset ratio."""
     left = collision_support_sweep(spark, data_dir, storage.shared_dir(spark, "compare", "single_scan", key=data_dir))
     right = fp_growth_support_sweep(spark, data_dir, storage.shared_dir(spark, "compare", "fp_growth", key=data_dir))
     return analysis.compare_sweeps(left, right)

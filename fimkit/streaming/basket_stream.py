@@ -24,7 +24,7 @@ import os
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -313,24 +313,23 @@ WATERMARK = "3 days"
 
 
 def windowed_item_counts(stream: DataFrame, sink_dir: str, checkpoint: str, watermark: str = WATERMARK) -> None:
-    """Daily item counts by purchase time; rows later than the watermark are dropped.
+    """Baskets per item and purchase day; rows later than the watermark are dropped.
 
-    Revisions are de-duplicated within the watermark, items are cleaned, and
-    a tumbling one-day window is finalised (appended) once the watermark
-    passes its end, so state stays bounded.
+    Each basket counts once a day, with the items of its latest revision. A day
+    is written once the watermark has passed its end, so state stays bounded;
+    days that are still open are not returned.
     """
-    rows = (
-        stream.withWatermark("event_time", watermark)
-        .dropDuplicatesWithinWatermark(["basket_id", "version"])
-        .select("event_time", F.explode(clean_item_set("items")).alias("item"))
-    )
-    counts = rows.groupBy(F.window("event_time", "1 day"), "item").agg(F.count(F.lit(1)).alias("baskets"))
+    day = F.window("event_time", "1 day")
+    newest = F.max_by(F.struct("items"), F.col("version")).alias("newest")
+    latest = stream.withWatermark("event_time", watermark).groupBy(day, "basket_id").agg(newest)
+    rows = latest.select(F.window_time("window").alias("at"), F.explode(clean_item_set("newest.items")).alias("item"))
+    counts = rows.groupBy(F.window("at", "1 day"), "item").agg(F.count(F.lit(1)).alias("baskets"))
     out = counts.select(F.to_date(F.col("window.start")).alias("event_date"), "item", F.col("baskets").cast("bigint"))
     _run(out.writeStream.format("parquet").outputMode("append").option("path", sink_dir), checkpoint)
 
 
 def streaming_windowed_item_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily item counts over the basket stream with a 3-day watermark on purchase time."""
+    """Baskets per item and closed purchase day over the basket stream, with a 3-day watermark on purchase time."""
     base = out_dir or storage.shared_dir(spark, "stream_windowed_counts", key=data_dir)
     sink = os.path.join(base, "counts")
     windowed_item_counts(basket_source(spark, data_dir), sink, os.path.join(base, "_checkpoint"))
@@ -340,67 +339,60 @@ def streaming_windowed_item_counts(spark: SparkSession, data_dir: str, out_dir:
 # ---------------------------------------------------------------- batch merges by ingest day
 
 
+APPLIED_SCHEMA = "batch string, rows bigint, digest bigint, merge int"
+
+
 def merge_batches(spark: SparkSession, store_dir: str, rows: DataFrame, batch_col: str) -> list[str]:
-    """Merge every not-yet-applied batch of basket rows into the stored counts, in batch order.
-
-    ``rows`` are raw basket rows with a ``batch_col`` key (for example the
-    ingest date); batches apply in ascending key order. The store (under
-    ``store_dir``) holds three tables:
-
-    * ``revisions`` - the revision counted per basket after each batch (log);
-    * ``deltas`` - signed item and pair count changes, one partition per batch;
-    * ``applied`` - keys of merged batches; a rerun skips them, so merging
-      the same batches again changes nothing.
-
-    All pending batches are merged in one pass with the same result as
-    applying them one at a time: per basket, revisions are ordered by batch,
-    and a revision counts when its version exceeds every version counted
-    before it (in earlier batches or already in the store); it then retracts
-    the previously counted revision. Copies collapse map-side first, so a
-    basket with many re-sent rows is one row per batch.
+    """Merge every batch of basket rows that is new or has new rows into the stored counts.
+
+    ``rows`` are all raw basket rows received so far, with a ``batch_col`` key
+    (for example the ingest date). The store (under ``store_dir``) holds three
+    tables, each with a ``merge`` number:
+
+    * ``revisions`` - the revision counted per basket, and the items it replaced (log);
+    * ``deltas`` - signed item and pair count changes;
+    * ``applied`` - merged batches with their row count and a digest of their rows.
+
+    A batch whose rows are as recorded is skipped, so merging the same rows
+    again changes nothing. A batch that has grown since is read again; only
+    baskets with a higher version than the counted one change the counts.
+    ``applied`` is written last and readers ignore merges that it does not
+    name, so a merge that was cut short is simply done again under its number.
     Returns the keys merged by this call.
     """
-    applied_dir = os.path.join(store_dir, "applied")
-    rev_dir = os.path.join(store_dir, "revisions")
-    done = set()
-    if storage.path_exists(spark, applied_dir):
-        done = {r["batch"] for r in spark.read.parquet(applied_dir).collect()}
-    keyed = rows.select(F.col(batch_col).cast("string").alias("batch"), "basket_id", "version", "items")
-    pending_keys = [r["batch"] for r in keyed.select("batch").distinct().collect() if r["batch"] not in done]
-    if not pending_keys:
+    applied_dir, rev_dir = os.path.join(store_dir, "applied"), os.path.join(store_dir, "revisions")
+    applied = _read_log(spark, applied_dir, APPLIED_SCHEMA).collect()
+    done = {(r["batch"], r["rows"], r["digest"]) for r in applied}
+    merge = 1 + max((r["merge"] for r in applied), default=0)
+    keyed = rows.select(F.coalesce(F.col(batch_col).cast("string"), F.lit("")).alias("batch"), "basket_id", "version", "items")
+    digest = F.bit_xor(F.xxhash64("basket_id", "version"))
+    found = keyed.groupBy("batch").agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest")).collect()
+    pending = sorted(tuple(r) for r in found if tuple(r) not in done)
+    if not pending:
         return []
-    pending = keyed.where(F.col("batch").isin(pending_keys))
-    per_batch = pending.groupBy("basket_id", "batch").agg(
-        F.max_by(F.struct("version", "items"), F.col("version")).alias("_r")
-    ).select("basket_id", "batch", "_r.version", "_r.items")
-    log = _read_log(spark, rev_dir, "basket_id bigint, version int, items array<string>, batch string")
-    prior = B.latest_revisions(
-        log.join(per_batch.select("basket_id").distinct(), "basket_id", "left_semi").select("basket_id", "version", "items")
-    ).select("basket_id", F.lit("").alias("batch"), "version", "items")
-    seq = prior.unionByName(per_batch)
-    w = Window.partitionBy("basket_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    best_before = F.max_by(F.struct("version", "items"), F.col("version")).over(w)
-    marked = seq.withColumn("_prev", best_before).where(
-        (F.col("batch") != "") & (F.col("_prev").isNull() | (F.col("version") > F.col("_prev.version")))
+    latest = B.latest_revisions(keyed.where(F.col("batch").isin([r[0] for r in pending])).drop("batch"))
+    log = _read_log(spark, rev_dir, "basket_id bigint, version int, items array<string>, merge int")
+    counted = B.latest_revisions(
+        log.where(F.col("merge") < merge).join(latest.select("basket_id"), "basket_id", "left_semi").select("basket_id", "version", "items")
+    ).select("basket_id", F.col("version").alias("old_version"), F.col("items").alias("old_items"))
+    changed = latest.join(counted, "basket_id", "left").where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
+    changed_dir = os.path.join(rev_dir, f"merge={merge}")
+    changed.write.mode("overwrite").parquet(changed_dir)
+    saved = spark.read.schema(changed.schema).parquet(changed_dir)
+    signed = saved.select(F.lit(1).alias("sign"), "items").unionByName(
+        saved.where(F.col("old_version").isNotNull()).select(F.lit(-1).alias("sign"), F.col("old_items").alias("items"))
     )
-    plus = marked.select("basket_id", "batch", F.lit(1).alias("sign"), "items")
-    minus = marked.where(F.col("_prev").isNotNull()).select(
-        "basket_id", "batch", F.lit(-1).alias("sign"), F.col("_prev.items").alias("items")
-    )
-    signed = plus.unionByName(minus)
-    deltas = _signed_itemsets(signed, by=("batch",)).groupBy("batch", "a", "b").agg(F.sum("sign").alias("delta"))
-    deltas = deltas.where(F.col("delta") != 0)
-    for df, sub in ((deltas, "deltas"), (marked.select("basket_id", "version", "items", "batch"), "revisions")):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(
-            os.path.join(store_dir, sub)
-        )
-    spark.createDataFrame([(k,) for k in sorted(pending_keys)], "batch string").write.mode("append").parquet(applied_dir)
-    return sorted(pending_keys)
+    deltas = _signed_itemsets(signed).groupBy("a", "b").agg(F.sum("sign").alias("delta")).where(F.col("delta") != 0)
+    deltas.write.mode("overwrite").parquet(os.path.join(store_dir, "deltas", f"merge={merge}"))
+    spark.createDataFrame([(*r, merge) for r in pending], APPLIED_SCHEMA).coalesce(1).write.mode("append").parquet(applied_dir)
+    return [r[0] for r in pending]
 
 
 def stored_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored count table: deltas folded per itemset, rows of count 0 dropped."""
-    log = _read_log(spark, os.path.join(store_dir, "deltas"), "a string, b string, delta bigint, batch string")
+    log = _read_log(spark, os.path.join(store_dir, "deltas"), "a string, b string, delta bigint, merge int")
+    applied = _read_log(spark, os.path.join(store_dir, "applied"), APPLIED_SCHEMA)
+    log = log.where(F.col("merge") <= applied.select(F.max("merge")).scalar())
     total = log.groupBy("a", "b").agg(F.sum("delta").alias("freq")).where(F.col("freq") > 0)
     single = F.col("a") == F.col("b")
     return total.select(

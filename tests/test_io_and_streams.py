@@ -108,10 +108,13 @@ def test_incremental_merge_in_two_goes_is_idempotent(spark, data_root, scratch_d
     rows = spark.read.parquet(os.path.join(data_root, "odd", "baskets.parquet")).withColumn("d", F.to_date("ingested_at"))
     days = sorted(r["d"] for r in rows.select("d").distinct().collect())
     store = os.path.join(scratch_dir, "store")
-    first = basket_stream.merge_batches(spark, store, rows.where(F.col("d") <= days[len(days) // 2]), "d")
+    middle = days[len(days) // 2]
+    # The first merge runs in the middle of a day: half of that day's baskets arrive after it.
+    early = rows.where((F.col("d") < middle) | ((F.col("d") == middle) & (F.col("basket_id") % 2 == 0)))
+    first = basket_stream.merge_batches(spark, store, early, "d")
     rest = basket_stream.merge_batches(spark, store, rows, "d")
     again = basket_stream.merge_batches(spark, store, rows, "d")
-    assert len(first) + len(rest) == len(days) and again == []
+    assert set(first) | set(rest) == {str(d) for d in days} and again == []
     got = sorted((tuple(r["items"]), r["k"], r["freq"]) for r in basket_stream.stored_counts(spark, store).collect())
     tx = B.basket_transactions(rows.drop("d"))
     want = sorted((tuple(r["items"]), r["k"], r["freq"]) for r in counting.itemset_counts(tx, clean=False).collect())

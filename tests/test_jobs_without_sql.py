@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fimkit.functions.itemsets import clean_item_set
 from fimkit.operators import counting
 from fimkit.plans import baskets, collisions
+from fimkit.sources import schemas
 from fimkit.streaming import basket_stream
 
 
@@ -102,16 +103,23 @@ def test_classifier_beats_majority_on_held_out_events(spark, data_dir):
     assert out.count() == collisions.load(spark, data_dir).select("event_id").distinct().count()
 
 
-def test_windowed_counts_match_batch_when_nothing_is_late(spark, data_dir, scratch_dir):
-    stream = basket_stream.basket_source(spark, data_dir)
-    sink = os.path.join(scratch_dir, "counts")
-    # A watermark longer than the whole data span drops nothing.
-    basket_stream.windowed_item_counts(stream, sink, os.path.join(scratch_dir, "ckpt"), watermark="3650 days")
-    raw = spark.read.parquet(os.path.join(data_dir, "baskets.parquet")).dropDuplicates(["basket_id", "version"])
+def test_windowed_counts_match_batch_on_closed_days_and_drop_late_rows(spark, data_dir, scratch_dir):
+    src, sink, ckpt = (os.path.join(scratch_dir, x) for x in ("src", "counts", "ckpt"))
+    raw = spark.read.parquet(os.path.join(data_dir, "baskets.parquet"))
+    raw.coalesce(1).write.parquet(src)
+    basket_stream.windowed_item_counts(basket_stream.file_stream(spark, src, schemas.BASKETS), sink, ckpt)
+    closed = raw.agg((F.max("event_time") - F.expr("interval 3 days")).alias("t")).first()["t"].date()
+    per_day = raw.groupBy(F.to_date("event_time").alias("event_date"), "basket_id").agg(F.max_by(F.struct("items"), F.col("version")).alias("r"))
     want = (
-        raw.select(F.to_date("event_time").alias("event_date"), F.explode(clean_item_set("items")).alias("item"))
+        per_day.where(F.col("event_date") < F.lit(closed))
+        .select("event_date", F.explode(clean_item_set("r.items")).alias("item"))
         .groupBy("event_date", "item")
         .agg(F.count(F.lit(1)).alias("baskets"))
     )
-    got = spark.read.parquet(sink)
-    assert got.count() == 0 or sorted(got.collect()) == sorted(want.collect())
+    got = sorted(spark.read.parquet(sink).collect())
+    assert got and got == sorted(want.collect())
+    # A basket made up for the test, which arrives long after its day was closed.
+    late = raw.orderBy("event_time").limit(1).withColumn("basket_id", F.lit(-1).cast("long")).withColumn("items", F.array(F.lit("late")))
+    late.write.mode("append").parquet(src)
+    basket_stream.windowed_item_counts(basket_stream.file_stream(spark, src, schemas.BASKETS), sink, ckpt)
+    assert sorted(spark.read.parquet(sink).collect()) == got
