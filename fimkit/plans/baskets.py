@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fimkit.functions.dates import utc_date
 from fimkit.functions.thresholds import min_count_col
 from fimkit.operators import analysis, baskets as B, counting, levelwise, profile, rules, sketches
 from fimkit.sources import storage, tables
@@ -39,8 +40,25 @@ def transactions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ())
     return B.basket_transactions(load(spark, data_dir), keep=keep)
 
 
+def _spread(tx: DataFrame) -> DataFrame:
+    """Deal transactions out before pairs are formed.
+
+    They come out of a grouping, so asking for their number of partitions
+    would run that grouping while the query is still being built.
+    """
+    partitions = int(tx.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tx.repartition(max(counting.default_spread(tx), partitions))
+
+
 def _counts(tx: DataFrame, by=()) -> DataFrame:
-    return counting.itemset_counts(tx, by=by, clean=False, num_partitions=counting.default_spread(tx))
+    return counting.itemset_counts(_spread(tx), by=by, clean=False)
+
+
+def _frequent_pairs(tx: DataFrame) -> DataFrame:
+    """Pairs in at least 0.5% of baskets; items below that are dropped before pairs are formed."""
+    threshold = counting.support_threshold(tx, SUPPORT)
+    items = counting.filter_support(counting.item_counts(tx, clean=False), threshold).select(F.col("items")[0].alias("item"))
+    return counting.filter_support(counting.pairs_of_items(_spread(tx.select("items")), items), threshold)
 
 
 # ---------------------------------------------------------------- revisions and cleaning
@@ -105,7 +123,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     df = load(spark, data_dir)
     delay_us = F.unix_micros("ingested_at") - F.unix_micros("event_time")
     return (
-        df.select(F.to_date("event_time").alias("event_date"), delay_us.alias("_d"))
+        df.select(utc_date("event_time").alias("event_date"), delay_us.alias("_d"))
         .groupBy("event_date")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -146,10 +164,8 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of distinct items in at least 0.5% of baskets, counted directly from pairs."""
-    tx = transactions(spark, data_dir)
-    pairs = counting.pair_counts(tx, clean=False, num_partitions=counting.default_spread(tx))
-    return counting.filter_support(pairs, counting.support_threshold(tx, SUPPORT))
+    """Pairs of distinct items in at least 0.5% of baskets, formed from frequent items only."""
+    return _frequent_pairs(transactions(spark, data_dir))
 
 
 def support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,16 +282,16 @@ def store_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs each loyalty customer buys together in at least 3 of their baskets (no cap)."""
     tx = transactions(spark, data_dir, keep=("customer_id",)).where(F.col("customer_id").isNotNull())
-    pairs = counting.pair_counts(tx, by=["customer_id"], clean=False, num_partitions=counting.default_spread(tx))
+    pairs = counting.pair_counts(_spread(tx), by=["customer_id"], clean=False)
     return pairs.where(F.col("freq") >= 3).select("customer_id", "items", "freq")
 
 
 def daily_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs frequent within each purchase day at 1% of that day's baskets."""
     tx = transactions(spark, data_dir, keep=("event_time",)).select(
-        "basket_id", F.to_date("event_time").alias("event_date"), "items"
+        "basket_id", utc_date("event_time").alias("event_date"), "items"
     )
-    pairs = counting.pair_counts(tx, by=["event_date"], clean=False, num_partitions=counting.default_spread(tx))
+    pairs = counting.pair_counts(_spread(tx), by=["event_date"], clean=False)
     days = counting.grouped_threshold(tx, ["event_date"], 0.01, "day_baskets")
     j = pairs.join(days, "event_date").where(F.col("freq") >= F.col("min_count"))
     return j.select("event_date", "items", "freq", "day_baskets")
@@ -284,10 +300,10 @@ def daily_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support of every overall-frequent pair in each calendar month (0 where absent)."""
     tx = transactions(spark, data_dir, keep=("event_time",)).select(
-        "basket_id", F.trunc("event_time", "month").alias("month"), "items"
+        "basket_id", F.trunc(utc_date("event_time"), "month").alias("month"), "items"
     )
     # One pair-generation pass: monthly counts, summed over months for the overall threshold.
-    monthly = counting.pair_counts(tx, by=["month"], clean=False, num_partitions=counting.default_spread(tx))
+    monthly = counting.pair_counts(_spread(tx), by=["month"], clean=False)
     overall = monthly.groupBy("items").agg(F.sum("freq").alias("freq"))
     frequent = counting.filter_support(overall, counting.support_threshold(tx, SUPPORT)).select("items")
     month_sizes = tx.groupBy("month").agg(F.count(F.lit(1)).alias("month_baskets"))
@@ -314,9 +330,7 @@ def department_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_pairs_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent pairs (support 0.005) with department and description of both items."""
-    tx = transactions(spark, data_dir)
-    pairs = counting.pair_counts(tx, clean=False, num_partitions=counting.default_spread(tx))
-    frequent = counting.filter_support(pairs, counting.support_threshold(tx, SUPPORT)).select(
+    frequent = _frequent_pairs(transactions(spark, data_dir)).select(
         F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "freq"
     )
     top = frequent.orderBy(F.desc("freq"), "item_a", "item_b").limit(20)
@@ -359,7 +373,7 @@ def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs at support 0.005 with counts within 0.1% of m, from bounded per-task summaries."""
     tx = transactions(spark, data_dir)
     m, _, n_pairs = _sizes(tx)
-    base = counting.spread(tx.select("items"), counting.default_spread(tx))
+    base = _spread(tx.select("items"))
     pairs = counting.candidate_pairs(base, "items", [], with_self=False)
     est = sketches.approx_pair_counts(pairs, m, n_pairs, SUPPORT, 0.001)
     return est.select(F.array("a", "b").alias("items"), "est_freq")

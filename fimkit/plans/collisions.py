@@ -30,7 +30,7 @@ SUPPORTS = analysis.DEFAULT_SUPPORTS
 APPROX_ERROR = 0.001
 FIRST_N = 20_000
 # Encoding split for the frozen-cut jobs: fit on rows recorded before it, encode the rest.
-FROZEN_SPLIT = "2026-04-16 00:00:00"
+FROZEN_SPLIT = "2026-04-16 00:00:00Z"
 
 
 def load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from fimkit.functions.dates import utc_date
 from fimkit.functions.itemsets import clean_item_set
 from fimkit.operators import baskets as B
 from fimkit.sources import schemas, storage, tables
@@ -132,6 +133,12 @@ def read_ingested(spark: SparkSession, table_dir: str, snapshot_dir: str | None
     return latest.select("basket_id", clean_item_set("items").alias("items"))
 
 
+def read_quarantined(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """Fold the quarantine log: one row per revision and problem, however often the revision was sent."""
+    log = _read_log(spark, quarantine_dir, "basket_id bigint, version int, reason string, batch_id int")
+    return log.select("basket_id", "version", "reason").distinct()
+
+
 def compact_ingested(spark: SparkSession, table_dir: str, snapshot_dir: str) -> int:
     """Fold the log (and the previous snapshot) into a new snapshot; returns the batch it covers.
 
@@ -288,7 +295,7 @@ def daily_item_counts(stream: DataFrame, log_dir: str, checkpoint: str) -> None:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ex = batch.select(
-            F.to_date("event_time").alias("event_date"), "sign", F.explode(clean_item_set("items")).alias("item")
+            utc_date("event_time").alias("event_date"), "sign", F.explode(clean_item_set("items")).alias("item")
         )
         d = ex.groupBy("event_date", "item").agg(F.sum("sign").alias("delta")).where(F.col("delta") != 0)
         _overwrite_partition(d, log_dir, batch_id)
@@ -324,7 +331,7 @@ def windowed_item_counts(stream: DataFrame, sink_dir: str, checkpoint: str, wate
     latest = stream.withWatermark("event_time", watermark).groupBy(day, "basket_id").agg(newest)
     rows = latest.select(F.window_time("window").alias("at"), F.explode(clean_item_set("newest.items")).alias("item"))
     counts = rows.groupBy(F.window("at", "1 day"), "item").agg(F.count(F.lit(1)).alias("baskets"))
-    out = counts.select(F.to_date(F.col("window.start")).alias("event_date"), "item", F.col("baskets").cast("bigint"))
+    out = counts.select(utc_date("window.start").alias("event_date"), "item", F.col("baskets").cast("bigint"))
     _run(out.writeStream.format("parquet").outputMode("append").option("path", sink_dir), checkpoint)
 
 
@@ -405,7 +412,7 @@ def stored_counts(spark: SparkSession, store_dir: str) -> DataFrame:
 def incremental_counts_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each ingest day's baskets into the stored item and pair counts, in date order (idempotent)."""
     base = out_dir or storage.shared_dir(spark, "incremental_counts", key=data_dir)
-    rows = tables.read_table(spark, data_dir, "baskets").withColumn("ingest_date", F.to_date("ingested_at"))
+    rows = tables.read_table(spark, data_dir, "baskets").withColumn("ingest_date", utc_date("ingested_at"))
     merge_batches(spark, base, rows, "ingest_date")
     return stored_counts(spark, base)
 
@@ -414,6 +421,7 @@ __all__ = [
     "basket_source",
     "ingest",
     "read_ingested",
+    "read_quarantined",
     "compact_ingested",
     "revision_deltas",
     "running_itemset_counts",

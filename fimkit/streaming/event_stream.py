@@ -25,12 +25,15 @@ def encode_stream(stream: DataFrame, cuts: dict[str, list[float]], sink_dir: str
 
 
 def streaming_event_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit cuts on early events, then stream later events through the encoder into the transactions table."""
+    """Stream later events through the encoder into the transactions table, with cuts fitted on early events.
+
+    Cuts are fitted in the first run; later runs load them, so one table never mixes two sets of cuts.
+    """
     base = out_dir or storage.shared_dir(spark, "stream_event_encoding", key=data_dir)
     cuts_path = os.path.join(base, "cuts")
     split = F.to_timestamp(F.lit(C.FROZEN_SPLIT))
-    early = C.load(spark, data_dir).where(F.col("recorded_at") < split)
-    C.save_frozen_cuts(early, cuts_path)
+    if not storage.path_exists(spark, os.path.join(cuts_path, "_SUCCESS")):
+        C.save_frozen_cuts(C.load(spark, data_dir).where(F.col("recorded_at") < split), cuts_path)
     cuts = C.load_frozen_cuts(spark, cuts_path)
     stream = file_stream(spark, tables.table_path(data_dir, "collisions"), schemas.COLLISIONS)
     sink = os.path.join(base, "transactions")

@@ -74,6 +74,12 @@ def test_stream_ingest_survives_restart_and_late_lower_versions(spark, data_root
         basket_stream.ingest(basket_stream.file_stream(spark, src, schemas.BASKETS, 1), table, quarantine, catalog, ckpt)
     got = sorted((r["basket_id"], tuple(r["items"])) for r in basket_stream.read_ingested(spark, table).collect())
     assert got == _latest_batch(spark, data_root)
+    # The first file once more, under another name: its revisions stay in the quarantine once.
+    os.link(files[0], os.path.join(src, "again.parquet"))
+    basket_stream.ingest(basket_stream.file_stream(spark, src, schemas.BASKETS, 1), table, quarantine, catalog, ckpt)
+    raw = spark.read.parquet(os.path.join(data_root, "odd", "baskets.parquet"))
+    bad = basket_stream.read_quarantined(spark, quarantine).collect()
+    assert bad and sorted(bad) == sorted(B.quarantine_reasons(B.revisions(raw), catalog).collect())
     # Compacting folds the log into a snapshot; reading through it gives the same table.
     snaps = os.path.join(scratch_dir, "snapshots")
     through = basket_stream.compact_ingested(spark, table, snaps)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+
 from fimkit.operators import counting
+from fimkit.plans import baskets, collisions
 
 
 def _plan(df) -> str:
@@ -24,3 +29,24 @@ def test_spread_adds_a_round_robin_only_when_input_is_narrow(spark):
     wide = spark.range(0, 100, 1, 16)
     assert "RoundRobinPartitioning" in _plan(counting.spread(narrow, 8))
     assert "RoundRobinPartitioning" not in _plan(counting.spread(wide, 8))
+
+
+def test_building_basket_counts_starts_no_job(spark, data_root):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "building the query")
+    counts = baskets.itemset_counts(spark, os.path.join(data_root, "sf0.001"))
+    assert list(tracker.getJobIdsForGroup("building")) == []
+    spark.sparkContext.setJobGroup("running", "running the query")
+    assert counts.count() > 0
+
+
+@pytest.mark.parametrize("job", [baskets.late_arrival_report, baskets.daily_frequent_pairs, baskets.monthly_pair_support, collisions.encode_with_frozen_cuts])
+def test_days_are_utc_days_in_any_session(spark, data_root, job):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = lambda: sorted(map(str, job(spark, data_dir).drop("recorded_at").collect()))
+    want = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert rows() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
