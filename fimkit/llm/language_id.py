@@ -209,3 +209,15 @@ def identify(docs: DataFrame, tagger: ByteTagger, text_column: str = "text") ->
 
     result = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     return rows.mapInArrow(tidy_batches(predict), result)
+
+
+def lowest_score(docs: DataFrame, tagger: ByteTagger, label_column: str = "lang", keep: float = 0.995) -> float:
+    """The score that a share ``keep`` of labelled documents reach, among those whose label the tagger finds.
+
+    With documents that the tagger was not trained on, text below this score is
+    unlikely to be in one of its languages. A tagger of one language gives
+    every text the score 1, so nothing can be told apart then. Without such
+    documents the result is 0.
+    """
+    found = identify(docs, tagger).where(F.col("lang_pred") == F.col(label_column))
+    return found.agg(F.percentile("score", F.lit(1 - keep))).first()[0] or 0.0

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fimkit.llm import byte_bpe, language_id, token_files
 from fimkit.llm.components import connected_components
 from fimkit.llm.line_duplicates import remove_repeated_lines
@@ -195,6 +196,20 @@ def test_language_gradients_and_held_out_accuracy(spark, data_root):
     assert {(r["lang_pred"], r["score"]) for r in language_id.identify(odd, tagger).collect()} == {("und", 0.0)}
 
 
+def test_language_stage_relabels_and_rejects(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("n_chars > 300")
+    unlabelled = (F.col("lang") == "es") | (F.col("doc_id") % 5 == 0)
+    given = docs.withColumn("lang", F.when(~unlabelled, F.col("lang")))
+    found = corpus_pipeline.keep_known_languages(spark, given, data_root).select("doc_id", F.col("lang").alias("found"))
+    shares = docs.join(found, "doc_id", "left").groupBy((F.col("lang") == "es").alias("unknown")).agg(
+        F.avg(F.col("found").isNotNull().cast("int")).alias("kept"), F.avg(F.coalesce(F.col("found") == F.col("lang"), F.lit(False)).cast("int")).alias("right")
+    )
+    known, unknown = shares.orderBy("unknown").collect()
+    assert known["kept"] > 0.97 and known["right"] > 0.96 and unknown["kept"] < 0.2
+    no_labels = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, no_labels, data_root).count() == docs.count()
+
+
 def test_mixing_fills_siblings_first(spark):
     rows = [(i, "w " * 10, d, s) for i, (d, s) in enumerate([("a", "x")] * 10 + [("a", "y")] * 100 + [("b", "z")] * 200 + [(None, None)])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, source string")
