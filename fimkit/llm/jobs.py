@@ -48,7 +48,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier line, up to one word."""
+    """Every document without the lines that repeat an earlier line, up to a tenth of their words."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs)
 

@@ -1,4 +1,4 @@
-"""Remove lines that repeat an earlier line, up to one changed word."""
+"""Remove lines that repeat an earlier line, up to a tenth of their words or a typo in a short line."""
 
 from __future__ import annotations
 
@@ -7,16 +7,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from fimkit.llm import sieve
-from fimkit.llm.words import mix, powers, prefix_sums, word_hashes
+from fimkit.llm.components import connected_components
+from fimkit.llm.near_duplicates import common_items, in_tiles, tile_rows
+from fimkit.llm.words import mix, powers, prefix_sums, run_hashes, word_hashes
+from fimkit.llm.worker_memory import released
 
 _LAST = 2**63 - 1
 _PLACE = ["id", "copy", "line"]
 _DROPPED = -1
+_RUN = 4
+_SHORT = 8
 
 
 class Lines(NamedTuple):
@@ -62,55 +67,191 @@ def _alive(lines: Lines, said: pa.Table | None) -> np.ndarray:
     return alive
 
 
-def _variants(lines: Lines, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of the chosen lines without each one of their words, and of the whole lines.
+class Keys(NamedTuple):
+    """What lines are compared by: the line of each entry, its units, and the keys that near lines share.
 
-    Returns the key, the line, the index of the missing word (-1: none) and
-    whether the key is new for its line; taking either of two equal neighbours
-    out leaves the same words.
+    A long line has its words as units and a key for each run of four words. A
+    short one has its characters, and a key for the text without each of them.
     """
-    n = np.diff(lines.first)[chosen]
-    line = np.repeat(chosen, n)
-    at = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
-    begin, end = lines.first[line], lines.first[line + 1]
-    prefix, inverse = prefix_sums(lines.words), powers(len(lines.words) + 2)[1]
-    left = (prefix[begin + at] - prefix[begin]) * inverse[begin]
-    right = (prefix[end] - prefix[begin + at + 1]) * inverse[begin + 1]
-    keys = mix(left + right + (end - begin - 1).astype(np.uint64))
-    new = at == 0
-    later = np.flatnonzero(~new)
-    new[later] = lines.words[(begin + at)[later]] != lines.words[(begin + at)[later] - 1]
-    return (
-        np.concatenate([keys, lines.hash[chosen]]),
-        np.concatenate([line, chosen]),
-        np.concatenate([at, np.full(len(chosen), -1)]),
-        np.concatenate([new, np.ones(len(chosen), bool)]),
+
+    line: np.ndarray
+    short: bool
+    units: list[np.ndarray]
+    keys: np.ndarray
+    owner: np.ndarray
+
+
+def _edits(n: np.ndarray) -> np.ndarray:
+    """How many words two lines may differ by, when the longer one has ``n``."""
+    return (n + 1) // 10
+
+
+def _most_edits(n: np.ndarray) -> np.ndarray:
+    """The same for a line of ``n`` words and the longest line that can be near it."""
+    return _edits((10 * n + 1) // 9)
+
+
+def _run_keys(units: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all runs of four words, and the entry that each is from."""
+    sizes = np.array([len(x) for x in units], np.int64)
+    n = np.maximum(sizes - _RUN + 1, 0)
+    owner = np.repeat(np.arange(len(n)), n)
+    at = np.arange(len(owner)) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(n) + n, n)
+    return run_hashes(prefix_sums(np.concatenate([np.zeros(0, np.uint64), *units])), at, _RUN), owner
+
+
+def _variant_keys(units: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the entries without each one of their characters, and of the whole entries.
+
+    Taking either of two equal neighbours out leaves the same text, so it counts once.
+    """
+    sizes = np.array([len(x) for x in units], np.int64)
+    flat = np.concatenate([np.zeros(0, np.uint64), *units])
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    end = np.cumsum(sizes)
+    begin, at = (end - sizes)[owner], np.arange(len(flat))
+    prefix, inverse = prefix_sums(mix(flat + np.uint64(1))), powers(len(flat) + 2)[1]
+    left = (prefix[at] - prefix[begin]) * inverse[begin]
+    right = (prefix[end[owner]] - prefix[at + 1]) * inverse[begin + 1]
+    new = at == begin
+    new[1:] |= flat[1:] != flat[:-1]
+    whole = (prefix[end] - prefix[end - sizes]) * inverse[end - sizes] + sizes.astype(np.uint64)
+    keys = left + right + (sizes[owner] - 1).astype(np.uint64)
+    return mix(np.concatenate([keys[new], whole])), np.concatenate([owner[new], np.arange(len(sizes))])
+
+
+def _keys(lines: Lines, alive: np.ndarray) -> tuple[Keys, Keys]:
+    """Entries of the long and of the short lines; lines of eight words have both, as a near line may have nine."""
+    n = np.diff(lines.first)
+    long = np.flatnonzero(alive & (n >= _SHORT))
+    words = [lines.words[lines.first[i] : lines.first[i + 1]] for i in long]
+    short = np.flatnonzero(alive & (n <= _SHORT))
+    texts = pc.utf8_trim(pc.replace_substring_regex(lines.texts.take(pa.array(short)), "[ \\t-\\r]+", " "), " ")
+    size = np.asarray(pc.utf8_length(texts)).astype(np.int64)
+    flat = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    letters = np.split(flat, np.cumsum(size)[:-1]) if len(size) else []
+    wide = np.flatnonzero(_most_edits(size) > 0)
+    letters = [letters[i] for i in wide]
+    return Keys(long, False, words, *_run_keys(words)), Keys(short[wide], True, letters, *_variant_keys(letters))
+
+
+def _packed(units: np.ndarray, short: bool) -> bytes:
+    """Four bytes for each character, or for the hash of each word."""
+    return (units if short else units >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
+def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.Table:
+    """The entries that may have a near line elsewhere, with the keys through which they meet it."""
+    alone = np.bincount(kind.owner[~shared], minlength=len(kind.line))
+    order = np.flatnonzero(shared)
+    order = order[np.lexsort((kind.keys[order], kind.owner[order]))]
+    keys, owner = kind.keys[order], kind.owner[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
+    keys, owner = keys[new], owner[new]
+    n = np.bincount(owner, minlength=len(kind.line))
+    if not kind.short:
+        spare = _RUN * _most_edits(np.diff(lines.first)[kind.line]) - alone
+        place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+        keep = place <= spare[owner]
+        keys, owner = keys[keep], owner[keep]
+        n = np.bincount(owner, minlength=len(kind.line))
+    chosen = np.flatnonzero(n)
+    line = kind.line[chosen]
+    hashes = lines.hash[line]
+    return pa.table(
+        {
+            "block": pa.array(np.full(len(line), block, np.int32)),
+            "line_hash": hashes.view(np.int64),
+            "entry": (mix(hashes + np.uint64(1)) if kind.short else hashes).view(np.int64),
+            "short": pa.array(np.full(len(line), kind.short)),
+            "id": lines.id[line],
+            "copy": lines.copy[line],
+            "line": lines.number[line].astype(np.int32),
+            "units": pa.array([_packed(kind.units[i], kind.short) for i in chosen], pa.binary()),
+            "meets": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n[chosen])]).astype(np.int32)), pa.array(keys.view(np.int64))),
+        }
     )
 
 
-def _one_edit(mine: Column, mine_at: Column, other: Column, other_at: Column) -> Column:
-    """Whether two lines are equal word by word once the words at the given indexes are left out."""
-    words = lambda text: F.filter(F.split(text, r"[ \t\n\x0B\f\r]+"), lambda w: w != "")
-    rest = lambda text, at: F.filter(words(text), lambda w, i: i != at)
-    return rest(mine, mine_at) == rest(other, other_at)
+def _within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
+    """Whether at most ``most`` units have to be added, removed or replaced to turn ``a`` into ``b``.
+
+    Follows, for each number of edits and each shift between the two, how far they can be matched.
+    """
+    goal, far = len(a) - len(b), {}
+    for edits in range(most + 1):
+        now = {}
+        for shift in range(max(-edits, goal - most + edits), min(edits, goal + most - edits) + 1):
+            i = max(far.get(shift, -2) + 1, far.get(shift - 1, -2) + 1, far.get(shift + 1, -2)) if edits else 0
+            i = min(i, len(a), len(b) + shift)
+            if i < max(0, shift):
+                continue
+            while i < len(a) and i - shift < len(b):
+                step = min(64, len(a) - i, len(b) - i + shift)
+                other = np.flatnonzero(a[i : i + step] != b[i - shift : i - shift + step])
+                i += int(other[0]) if len(other) else step
+                if len(other):
+                    break
+            if i == len(a) and i - shift == len(b):
+                return True
+            now[shift] = i
+        far = now
+    return False
+
+
+def _digits(text: np.ndarray) -> list[int]:
+    return text[(text >= ord("0")) & (text <= ord("9"))].tolist()
+
+
+def _repeats(table: pa.Table) -> pa.Table:
+    """Lines of each tile that are near an earlier line of it."""
+    place = [np.asarray(table[c]) for c in reversed(_PLACE)]
+    shorts, found = np.asarray(table["short"]), [np.zeros(0, np.int64)]
+    for tile in tile_rows(table, "component"):
+        for short in (False, True):
+            rows = tile[shorts[tile] == short]
+            if len(rows) < 2:
+                continue
+            rows = rows[np.lexsort([p[rows] for p in place])]
+            units = [np.frombuffer(table["units"][int(i)].as_buffer(), np.uint32).astype(np.uint64) for i in rows]
+            keys, owner = _variant_keys(units) if short else _run_keys(units)
+            sets = [np.unique(x) for x in np.split(keys[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(rows)))[:-1])]
+            size, n = np.array([len(x) for x in sets]), np.array([len(x) for x in units])
+            both = common_items(sets)
+            most = _edits(np.maximum(n[:, None], n))
+            most = np.minimum(most, 1) if short else most
+            least = 1 if short else np.maximum(1, np.maximum(size[:, None], size) - _RUN * most)
+            close = np.triu((both >= least) & (most > 0), 1)
+            for b in np.flatnonzero(close.any(axis=0)):
+                earlier = np.flatnonzero(close[:, b])
+                for a in earlier[np.argsort(-both[earlier, b], kind="stable")]:
+                    if _within(units[a], units[b], int(most[a, b])) and not (short and _digits(units[a]) != _digits(units[b])):
+                        found.append(rows[b : b + 1])
+                        break
+    return table.select(["block", "line_hash"]).take(pa.array(np.concatenate(found)))
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", fewest_words: int = 5, block_mb: int = 8
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", block_mb: int = 8, tile: int = 1024
 ) -> DataFrame:
-    """Remove every line that equals an earlier line or differs from one by a single word.
+    """Remove every line that equals an earlier line or is a near copy of one.
 
-    Lines are compared as sequences of words. One word may be added, missing or
-    replaced, provided that both lines have at least ``fewest_words`` words;
-    shorter lines must be equal. Lines are ordered by id, then line number, and
-    are judged on the input: a line goes if any earlier line is that close.
+    Lines are compared as sequences of words. Of two lines, the longer with 9 to
+    18 words, one word may be added, missing or replaced; with 19 to 28 words
+    two, and so on: about a tenth. Lines of up to eight words may differ in one
+    character other than a digit, if the longer has at least nine characters.
+    Lines are ordered by id, then line number, and are judged on the input: a
+    line goes if any earlier line is that close.
 
-    Equal lines are settled first. Each remaining line emits hashed keys for
-    all its variants with one word left out. Keys that only one line has are
-    sieved out in packed form; lines that share a key are joined with the
-    earliest line of that key and position, and the words are compared. The
-    earliest line comes from an aggregation, so a key that a third of all lines
-    share is never gathered in one task.
+    Equal lines are settled first. Each edit changes at most four of a line's
+    runs of four words, so a line with more runs that no other line has is near
+    none. This leaves few lines: keys of all runs are sieved in packed form. Of
+    the runs that a remaining line shares, it needs only the first few in order
+    of their hashes to meet every near line. Short lines meet through their
+    variants with one character left out. Lines that meet form groups, which are
+    dealt into tiles of at most two times ``tile`` lines, and there the edit
+    distance decides.
 
     Returns the input columns with the new text, plus ``n_lines`` and
     ``n_removed`` (which replace input columns of those names). Lines without
@@ -150,55 +291,37 @@ def remove_repeated_lines(
         )
         return said if answers is None else said.unionByName(answers.withColumn("line_hash", F.lit(None).cast("long")))
 
-    def near_keys(rows: pa.Table, said: pa.Table) -> tuple:
-        lines = _lines(rows)
-        chosen = np.flatnonzero(_alive(lines, said) & (np.diff(lines.first) >= fewest_words))
-        return lines, *_variants(lines, chosen)
-
     def send(block: int, rows: pa.Table, said: pa.Table) -> pa.Table:
-        _, keys, _, _, new = near_keys(rows, said)
-        return sieve.pack(0, block, keys[new], count, wide=False)
+        lines = _lines(rows)
+        return sieve.pack(0, block, np.concatenate([k.keys for k in _keys(lines, _alive(lines, said))]), count, wide=False)
 
     def survivors(block: int, rows: pa.Table, said: pa.Table) -> pa.Table:
-        lines, keys, line, at, new = near_keys(rows, said)
-        hits = sieve.repeated(0, keys[new], said, count, wide=False)
-        hits = np.flatnonzero(hits[np.cumsum(new) - 1])
-        line = line[hits]
-        return pa.table(
-            {
-                "block": pa.array(np.full(len(line), block, np.int32)),
-                "variant": keys[hits].view(np.int64),
-                "missing": at[hits].astype(np.int32),
-                "line_hash": lines.hash[line].view(np.int64),
-                "id": lines.id[line],
-                "copy": lines.copy[line],
-                "line": lines.number[line].astype(np.int32),
-                "words": lines.texts.take(pa.array(line)),
-            }
-        )
+        lines = _lines(rows)
+        kinds = _keys(lines, _alive(lines, said))
+        hits = sieve.repeated(0, np.concatenate([k.keys for k in kinds]), said, count, wide=False)
+        found = [_candidates(block, lines, k, h) for k, h in zip(kinds, np.split(hits, [len(kinds[0].keys)]), strict=True)]
+        gone = said["line_hash"].filter(pc.equal(said["level"], _DROPPED))
+        known = {"block": pa.array(np.full(len(gone), block, np.int32)), "line_hash": gone}
+        equals = pa.table([known.get(f.name, pa.nulls(len(gone), f.type)) for f in found[0].schema], schema=found[0].schema)
+        return pa.concat_tables([*found, equals])
 
     answers = sieve.answers(sieve.per_block(blocks, replies(equal), send, sieve.PACKED), wide=False)
-    shared = sieve.per_block(
+    met = sieve.per_block(
         blocks,
         replies(equal, answers),
         survivors,
-        "block int, variant long not null, missing int not null, line_hash long, id long, copy long, line int, words string",
-    ).repartition("variant")
-    every = F.min(F.struct(*_PLACE, F.col("missing").alias("at"), F.col("words").alias("text"), "block", "line_hash"))
-    first = shared.groupBy("variant", "missing").agg(every.alias("replaced"))
-    either = first.groupBy("variant").agg(
-        F.min(F.when(F.col("missing") < 0, F.col("replaced"))).alias("shorter"),
-        F.min(F.when(F.col("missing") >= 0, F.col("replaced"))).alias("longer"),
-    )
-    partners = F.when(F.col("missing") < 0, F.array("longer")).otherwise(F.array("replaced", "shorter"))
-    closer = lambda p: (F.struct(*(p[c].alias(c) for c in _PLACE)) < F.struct(*_PLACE)) & _one_edit(
-        F.col("words"), F.col("missing"), p["text"], p["at"]
-    )
+        "block int, line_hash long, entry long, short boolean, id long, copy long, line int, units binary, meets array<long>",
+    ).checkpoint()
+    equal, met = met.where("entry is null").select("block", "line_hash"), met.where("entry is not null")
+    meets = met.select("entry", F.explode("meets").alias("key"))
+    first = meets.groupBy("key").agg(F.min("entry").alias("first"), F.count("*").alias("n")).where("n > 1")
+    links = meets.join(first, "key").where("entry <> first").select(F.col("entry").alias("a"), F.col("first").alias("b"))
+    members = in_tiles(connected_components(links), "component", "id", tile, max(count, 4 * docs.sparkSession.sparkContext.defaultParallelism))
     near = (
-        shared.join(first, ["variant", "missing"])
-        .join(either, "variant")
-        .where(F.exists(partners, lambda p: p.isNotNull() & closer(p)))
-        .select("block", "line_hash")
+        met.drop("meets")
+        .join(members.withColumnRenamed("id", "entry"), "entry")
+        .groupBy("work")
+        .applyInArrow(lambda table: released(_repeats(table)), "block int, line_hash long")
     )
 
     def cut(block: int, rows: pa.Table, said: pa.Table) -> pa.Table:

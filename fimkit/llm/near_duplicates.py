@@ -121,7 +121,7 @@ def in_tiles(members: DataFrame, group: str, member: str, most: int, tasks: int)
     )
 
 
-def _runs(table: pa.Table, group: str) -> Iterator[np.ndarray]:
+def tile_rows(table: pa.Table, group: str) -> Iterator[np.ndarray]:
     """Row numbers of each tile of a group."""
     keys, tiles = np.asarray(table[group]), np.asarray(table["tile"])
     order = np.lexsort((tiles, keys))
@@ -134,7 +134,7 @@ def _alike_in_buckets(cut: float):
         ids = np.asarray(table["rep"])
         bits = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
         left, right = [ids[:0]], [ids[:0]]
-        for rows in _runs(table, "band"):
+        for rows in tile_rows(table, "band"):
             a, b = _near(bits[rows], cut)
             root = roots(len(rows), a, b)
             joined = np.flatnonzero(root != np.arange(len(rows)))
@@ -161,10 +161,10 @@ def _near(bits: np.ndarray, cut: float) -> tuple[np.ndarray, np.ndarray]:
 def _alike_by_sets(percent: int):
     def link(table: pa.Table) -> pa.Table:
         ids, left, right = np.asarray(table["id"]), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for rows in _runs(table, "component"):
+        for rows in tile_rows(table, "component"):
             sets = [np.frombuffer(table["items"][int(i)].as_buffer(), np.uint64) for i in rows]
             n = np.array([len(x) for x in sets])
-            both = _common(sets)
+            both = common_items(sets)
             a, b = np.nonzero(np.triu(100 * both >= percent * (n[:, None] + n[None, :] - both), 1))
             root = roots(len(rows), a, b)
             joined = np.flatnonzero(root != np.arange(len(rows)))
@@ -175,7 +175,7 @@ def _alike_by_sets(percent: int):
     return lambda table: released(link(table))
 
 
-def _common(sets: list[np.ndarray], columns: int = 2048) -> np.ndarray:
+def common_items(sets: list[np.ndarray], columns: int = 2048) -> np.ndarray:
     """Size of the intersection of every two sets, through products of 0/1 matrices."""
     owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)

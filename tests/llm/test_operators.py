@@ -71,11 +71,21 @@ def test_repeated_passages(spark, texts):
         assert (found[i]["n_words"], found[i]["n_removed"]) == (len(w), keep.count(False))
 
 
-def _within_one_word(a: list, b: list) -> bool:
-    if len(a) == len(b):
-        return sum(x != y for x, y in zip(a, b, strict=True)) <= 1
-    short, long = sorted((a, b), key=len)
-    return len(long) - len(short) == 1 and any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+def _distance(a, b) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def _near_lines(a: list, b: list) -> bool:
+    longer = max(len(a), len(b))
+    if a == b or longer > 8:
+        return a == b or _distance(a, b) <= (longer + 1) // 10
+    a, b = " ".join(a), " ".join(b)
+    return max(len(a), len(b)) >= 9 and re.findall("[0-9]", a) == re.findall("[0-9]", b) and _distance(a, b) <= 1
 
 
 def test_repeated_lines(spark, texts):
@@ -86,8 +96,7 @@ def test_repeated_lines(spark, texts):
         kept = []
         for line in (text or "").split("\n"):
             words = WORD.findall(line)
-            near = lambda other, words=words: other == words or min(len(other), len(words)) >= 5 and _within_one_word(other, words)
-            if not words or not any(map(near, seen)):
+            if not words or not any(_near_lines(other, words) for other in seen):
                 kept.append(line)
             if words:
                 seen.append(words)
@@ -95,6 +104,26 @@ def test_repeated_lines(spark, texts):
     assert found[0]["block"] == "x" and found[0]["level"] == 1
 
 
+def test_edits_grow_with_the_line(spark):
+    pick = random.Random(5)
+    rows, repeated = [], []
+    for n in (9, 18, 19, 28, 29, 60, 99, 200):
+        base = [f"w{pick.randint(0, 10**6)}" for _ in range(n)]
+        for edits in ((n + 1) // 10, (n + 1) // 10 + 1):
+            words = list(base)
+            for k in range(edits):
+                words[k * n // edits] = f"x{len(rows)}{k}"
+            rows += [" ".join(base), " ".join(words)] if words[0] != base[0] and edits == (n + 1) // 10 else [" ".join(words)]
+            repeated += [False, True] if edits == (n + 1) // 10 else [None]
+    short = ["see you tomorrow", "see you tomorow", "part 11 of this", "part 12 of this", "we sat on the red mat", "we sat on the old mat"]
+    rows, repeated = rows + short, repeated + [False, True, False, False, False, False]
+    for tile in (2, 1024):
+        docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+        found = {r["doc_id"]: r["n_removed"] == 1 for r in remove_repeated_lines(docs, tile=tile).collect()}
+        assert found == {i: any(_near_lines(x.split(), row.split()) for x in rows[:i]) for i, row in enumerate(rows)}
+        assert all(found[i] == r for i, r in enumerate(repeated) if r is not None)
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(spark, texts, size):
     found = {r["id"]: r for r in near_duplicates(spark.createDataFrame(texts, DOCS), shingle=size, tile=4).collect()}
