@@ -136,6 +136,13 @@ def test_near_duplicates(spark, texts, size):
     assert {i: (r["component_id"], r["n_shingles"], r["kept"]) for i, r in found.items()} == {i: (root[i], len(s), root[i] == i) for i, s in sets.items()}
 
 
+def test_a_shared_id_does_not_remove_a_unique_text(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    rows = [(1, text), (2, f"{text} more"), (2, "a text that nothing else is like"), (3, None), (4, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())) == [rows[0], rows[2], rows[3]]
+
+
 @pytest.fixture(scope="module")
 def vectors() -> list[tuple]:
     random_ = np.random.default_rng(5)
