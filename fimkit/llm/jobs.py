@@ -17,7 +17,9 @@ from fimkit.llm.passages import remove_repeated_passages
 from fimkit.llm.vector_search import top_k
 from fimkit.sources.storage import shared_dir
 
-LANGUAGE_WEIGHTS = {"src/en": 2.0}
+DOMAIN_OF_SOURCE = {f"src{i}": "first" if i < 10 else "second" if i < 15 else "third" for i in range(20)}
+DOMAIN_WEIGHTS = {"first": 2.0, "second": 1.0, "third": 1.0, "other": 1.0}
+MIX_WEIGHTS = DOMAIN_WEIGHTS | {f"{domain}/en": 2.0 for domain in DOMAIN_WEIGHTS}
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,8 +31,10 @@ def _tokenizer(name: str) -> str:
 
 
 def source_tree() -> dict[str, Column]:
-    """Domain, language and source of a document; a source's name begins with its domain."""
-    return {"domain": F.regexp_extract("source", r"^(\D*)", 1), "language": F.col("lang"), "source": F.col("source")}
+    """Domain, language and source of a document; sources that no domain names are in ``other``."""
+    domains = F.create_map(*(F.lit(x) for pair in DOMAIN_OF_SOURCE.items() for x in pair))
+    domain = F.coalesce(F.try_element_at(domains, F.col("source")), F.lit("other"))
+    return {"domain": domain, "language": F.col("lang"), "source": F.col("source")}
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +46,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Half of the corpus by tokens, with English weighing twice as much as any other language."""
+    """Half of the corpus by tokens: domains by their weights, and in each English weighing twice as much as any other language."""
     docs = _table(spark, data_dir, "documents")
-    return mix_sources(docs, source_tree(), LANGUAGE_WEIGHTS, share=0.5, max_epochs=4).select("doc_id", "lang", "source", "epoch")
+    return mix_sources(docs, source_tree(), MIX_WEIGHTS, share=0.5, max_epochs=4).select("doc_id", "lang", "source", "epoch")
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from fimkit.llm import byte_bpe, language_id, token_files
 from fimkit.llm.components import connected_components
+from fimkit.llm.jobs import MIX_WEIGHTS, source_tree
 from fimkit.llm.line_duplicates import remove_repeated_lines
 from fimkit.llm.mixing import mix_sources
 from fimkit.llm.near_duplicates import near_duplicates
@@ -258,6 +259,14 @@ def test_mixing_fills_siblings_first(spark):
     assert mix_sources(docs.limit(0), {"domain": F.col("domain")}, {}, share=0.5).count() == 0
 
 
+def test_domains_pass_shortages_on(spark):
+    rows = [(i, "w " * 10, "en", s) for i, s in enumerate(["src0"] * 20 + ["src10"] * 100 + ["src15"] * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    mixed = mix_sources(docs, source_tree(), MIX_WEIGHTS, share=0.5)
+    counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert counts == {"src0": 20, "src10": 45, "src15": 45}
+
+
 def test_preferences(spark):
     schema = "conv_id long, turn long, role string, text string"
     shared = [(1, 0, "user", "hi <|end|>"), (1, 1, "assistant", "hello"), (1, 2, "user", None)]
