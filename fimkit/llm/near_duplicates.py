@@ -216,8 +216,9 @@ def near_duplicates(
 
     Large buckets and groups are dealt into tiles of at most two times ``tile``
     members, so no group has to fit into one task, and tasks return at most one
-    link per member instead of all pairs. With the default bands, a pair at 80 %
-    is missed with a probability under 1 in 100,000.
+    link per member instead of all pairs. A pair at ``percent`` is missed with a
+    probability under 1 in 100,000; values for which ``bands`` and ``rows`` or the
+    sketch can't hold that are refused. The defaults cover 80 % and more.
 
     Returns one row per input row: ``id``, ``n_shingles``, ``component_id``
     (the smallest id reachable through links, its own included) and ``kept``
@@ -226,6 +227,10 @@ def near_duplicates(
     words, is linked with nothing. A row with a null id is kept as it is. Other
     columns are ignored.
     """
+    samples = bands * rows
+    cut = sketch_distance(percent / 100, samples) + 5 * np.sqrt(SKETCH_BITS) / 2
+    if (1 - (percent / 100) ** rows) ** bands > 1e-5 or cut > SKETCH_BITS * 0.4:
+        raise ValueError(f"{bands} bands of {rows} rows can't find all pairs that are {percent} % alike")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = texts.mapInArrow(tidy_batches(_signatures(bands, rows, shingle)), SIGNATURE).checkpoint()
     same = ["n_shingles", "set_a", "set_b"]
@@ -237,13 +242,11 @@ def near_duplicates(
     )
     tasks = max(8 * docs.sparkSession.sparkContext.defaultParallelism, reps.count() // 1000)
 
-    samples = bands * rows
-    cut = sketch_distance(percent / 100, samples) + 5 * np.sqrt(SKETCH_BITS) / 2
     banded = reps.select("rep", "sketch", F.explode("bands").alias("band"))
     provisional = (
         in_tiles(banded, "band", "rep", tile, tasks)
         .groupBy("work")
-        .applyInArrow(_alike_in_buckets(min(cut, SKETCH_BITS * 0.4)), "a long, b long")
+        .applyInArrow(_alike_in_buckets(cut), "a long, b long")
     )
     members = in_tiles(connected_components(provisional), "component", "id", tile, tasks)
 

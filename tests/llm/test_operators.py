@@ -137,6 +137,11 @@ def test_near_duplicates(spark, texts, size):
     assert {i: (r["component_id"], r["n_shingles"], r["kept"]) for i, r in found.items()} == {i: (root[i], len(s), root[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_refuse_what_bands_would_miss(spark, texts):
+    with pytest.raises(ValueError, match="60 %"):
+        near_duplicates(spark.createDataFrame(texts, DOCS), percent=60)
+
+
 def test_a_shared_id_does_not_remove_a_unique_text(spark):
     text = " ".join(f"w{i}" for i in range(100))
     rows = [(1, text), (2, f"{text} more"), (2, "a text that nothing else is like"), (3, None), (4, text)]
