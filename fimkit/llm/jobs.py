@@ -14,6 +14,8 @@ from fimkit.llm.mixing import mix_sources
 from fimkit.llm.near_duplicates import near_duplicates
 from fimkit.llm.near_vectors import near_duplicate_vectors
 from fimkit.llm.passages import remove_repeated_passages
+from fimkit.llm.personal_data import KINDS, find_personal_data
+from fimkit.llm.source_divergence import source_divergence
 from fimkit.llm.vector_search import top_k
 from fimkit.sources.storage import shared_dir
 
@@ -97,3 +99,23 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, data_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), end_id=1)
     read = token_files.read_token_files(spark, folder)
     return read.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of each source is from the other sources of its language, and its most typical terms."""
+    folder = shared_dir(spark, "vocabularies", uuid.uuid4().hex)
+    return source_divergence(_table(spark, data_dir, "documents"), folder)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each kind in every document, and the places of it and of the terms that reveal it."""
+    found = find_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda x: x["kind"].isin(*kinds))
+
+    counts = (F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS)
+    return found.select("doc_id", *counts, F.sha2(listed(of(*KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
