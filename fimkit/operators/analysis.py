@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fimkit.functions.thresholds import check_support, min_count_col
+from fimkit.functions.thresholds import check_support, min_count, min_count_col
+from fimkit.operators.counting import default_spread
+from fimkit.operators.patterngrowth import pattern_growth
 
 DEFAULT_SUPPORTS = (0.001, 0.002, 0.003, 0.004, 0.005)
 
@@ -41,6 +43,12 @@ def support_sweep(counts: DataFrame, m: Column, supports: Sequence[float] = DEFA
     return one.select(F.inline(rows))
 
 
+def grown_sweep(codes: DataFrame, m: int, max_k: int, supports: Sequence[float] = DEFAULT_SUPPORTS, items_col: str = "codes") -> DataFrame:
+    """The same summary from pattern growth: one search at the lowest support, for itemsets of at most ``max_k`` items."""
+    found = pattern_growth(codes, min_count(min(supports), m), max_k, items_col, default_spread(codes))
+    return support_sweep(found, F.lit(m), supports)
+
+
 def count_by_size(itemsets: DataFrame) -> DataFrame:
     """Itemsets per size plus a total row (``k`` null), as ``(k, itemsets)``.
 
@@ -73,12 +81,29 @@ def top_per_group(df: DataFrame, by: Sequence[str], order: Sequence[Column], n:
     return df.withColumn(rank_col, F.row_number().over(w).cast("int")).where(F.col(rank_col) <= n)
 
 
+def top_per_support(counts: DataFrame, m: Column, supports: Sequence[float] = DEFAULT_SUPPORTS, n: int = 10) -> DataFrame:
+    """The ``n`` most frequent itemsets at each support: ``(min_sup, rank, items, k, freq)``. They are ranked once."""
+    at = F.explode(F.array(*(F.struct(F.lit(float(s)).alias("min_sup"), min_count_col(s, m).alias("least")) for s in supports)))
+    reached = top_itemsets(counts, n).select("*", at.alias("at")).where(F.col("freq") >= F.col("at.least"))
+    return reached.select("at.min_sup", "rank", "items", "k", "freq")
+
+
 def top_itemsets_per_size(itemsets: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` per size: ``(k, rank, items, freq)``, ties by ``items``."""
     ranked = top_per_group(itemsets, ["k"], [F.desc("freq"), F.asc("items")], n)
     return ranked.select("k", "rank", "items", "freq")
 
 
+def first_by(df: DataFrame, n: int, key: str) -> DataFrame:
+    """The ``n`` rows with the smallest ``key``, which must not be null; equal keys must mean equal rows.
+
+    The last key is found from that column alone and then filters the scan, so
+    that only the chosen rows are read in full and encoded.
+    """
+    last = df.select(key).orderBy(key).limit(n).agg(F.max(key)).scalar()
+    return first_n(df.where(F.col(key) <= last), n, [key])
+
+
 def first_n(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     """A deterministic sample: the first ``n`` rows by an explicit key.
 
@@ -123,3 +148,22 @@ def reconcile(left: DataFrame, right: DataFrame) -> DataFrame:
         "right_freq",
         status.alias("status"),
     )
+
+
+def differences(left: DataFrame, right: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Itemsets on which two miners disagree, as :func:`reconcile` lists them.
+
+    Each side is reduced to one digest per bucket of itemsets, which doesn't
+    depend on their order. Only buckets whose digests differ are compared
+    itemset by itemset, so equal results cost one small join.
+    """
+    place = F.pmod(F.xxhash64("items"), F.lit(buckets)).alias("bucket")
+
+    def digests(found: DataFrame) -> DataFrame:
+        row = F.xxhash64("items", F.col("k").cast("int"), F.col("freq").cast("long")).cast("decimal(38,0)")
+        return found.groupBy(place).agg(F.struct(F.count("*"), F.sum(row)).alias("digest"))
+
+    both = digests(left).withColumnRenamed("digest", "l").join(digests(right).withColumnRenamed("digest", "r"), "bucket", "full_outer")
+    unequal = both.where(~F.col("l").eqNullSafe(F.col("r"))).select(F.collect_list("bucket")).scalar()
+    inside = F.array_contains(unequal, F.pmod(F.xxhash64("items"), F.lit(buckets)))
+    return reconcile(left.where(inside), right.where(inside)).where("status <> 'match'")

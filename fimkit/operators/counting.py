@@ -117,16 +117,16 @@ def pair_counts(
     )
 
 
-def pairs_of_items(tx: DataFrame, chosen: DataFrame, items_col: str = "items") -> DataFrame:
-    """Counts of the pairs whose two items are both in ``chosen`` (column ``item``): ``(items, k=2, freq)``.
+def keep_frequent(tx: DataFrame, min_count: int | Column, items_col: str = "items") -> DataFrame:
+    """Transactions without the items that are in fewer than ``min_count`` of them.
 
-    ``items_col`` must hold sorted sets. Other items are dropped as soon as a
-    transaction is taken apart, so pairs with them never reach the shuffle.
+    ``items_col`` must hold sorted sets. No pair with such an item can be
+    frequent, so dropping them first keeps those pairs out of the shuffle. The
+    list of kept items reaches every task as a constant; it is no longer than
+    the mean transaction divided by the support, whatever the table's size.
     """
-    first = tx.select(items_col, F.posexplode(items_col).alias("_pos", "a")).join(chosen.select(F.col("item").alias("a")), "a", "left_semi")
-    both = first.select("a", F.explode(F.slice(items_col, F.col("_pos") + 2, F.size(items_col))).alias("b"))
-    kept = both.join(chosen.select(F.col("item").alias("b")), "b", "left_semi")
-    return kept.groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq")).select(F.array("a", "b").alias("items"), F.lit(2).alias("k"), "freq")
+    kept = filter_support(item_counts(tx, items_col, clean=False), min_count).agg(F.collect_list(F.col("items")[0])).scalar()
+    return tx.withColumn(items_col, F.array_intersect(items_col, kept))
 
 
 def transaction_count(tx: DataFrame) -> Column:

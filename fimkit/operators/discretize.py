@@ -10,22 +10,16 @@ as literal arrays, so encoding itself is a narrow map with no join and no
 shuffle.
 
 Exact cutpoints: cut ``i`` of a feature with ``n`` non-null, non-NaN values
-is the value at 1-based ascending rank ``ceil(i * n / bins)``. Sorting a
-whole feature in one task does not scale, so :func:`exact_cutpoints`
-ranks inside *segments*: value ranges known to contain the target ranks,
-with the exact number of values below each segment. A segment starts as the
-whole feature; while one holds more than ``segment_limit`` values it is
-narrowed with a grouped ``percentile_approx`` sketch and re-counted. Only
-the values inside the final segments are grouped by value and ranked with a
-window, so no task ever sorts more than ``segment_limit`` distinct values.
+is the value at 1-based ascending rank ``ceil(i * n / bins)``. No feature is
+ever sorted: :func:`exact_cutpoints` counts values by range, keeps the ranges
+that hold a cut, and splits only these further, until each holds one value.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,8 +50,8 @@ def select_features(df: DataFrame, exclude: Iterable[str] = (), keep: Sequence[s
 
 
 def _valid_long(df: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Unpivot features to ``(feature, x)`` rows, keeping non-null, non-NaN values."""
-    wide = df.select(*[F.col(f).cast("double").alias(f) for f in features])
+    """Unpivot features to ``(feature, x)`` rows, keeping non-null, non-NaN values; -0.0 becomes 0.0."""
+    wide = df.select(*[(F.col(f).cast("double") + 0.0).alias(f) for f in features])
     long = wide.unpivot([], list(features), "feature", "x")
     return long.where(F.col("x").isNotNull() & ~F.isnan("x"))
 
@@ -87,203 +81,59 @@ def approx_cutpoints(
     return {f: [float(c) for c in cuts] for f, cuts in zip(features, res)}
 
 
-SEGMENT_SCHEMA = "feature string, seg int, lo double, hi double, below bigint, targets array<struct<i:int,r:bigint>>"
+PER_OCTAVE = 128
+SPLITS = 1 << 20
 
 
-def _segment_table(spark, segments: dict[str, list[dict]]) -> DataFrame:
-    """Segments as a small table (at most features x bins rows, so safe to broadcast)."""
-    rows = [
-        (f, s["seg"], float(s["lo"]), float(s["hi"]), int(s["below"]), [(int(i), int(r)) for i, r in s["targets"]])
-        for f, segs in segments.items()
-        for s in segs
-    ]
-    return spark.createDataFrame(rows, SEGMENT_SCHEMA)
+def _magnitude(x: Column) -> Column:
+    """A whole number that never falls as ``x`` rises: 128 steps from each power of two to the next, on both sides of 0."""
+    steps = F.floor(F.least(F.log2(F.abs(x)), F.lit(1024.0)) * PER_OCTAVE) + 1100 * PER_OCTAVE
+    return F.when(x == 0, F.lit(0)).otherwise(F.signum(x).cast("long") * steps).cast("long")
 
 
-def _inside(long: DataFrame, segs: DataFrame) -> DataFrame:
-    """``(seg, x)`` for values inside a segment of their feature (broadcast join on feature)."""
-    j = long.join(F.broadcast(segs.select("feature", "seg", "lo", "hi")), "feature")
-    return j.where((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).select("seg", "x")
+def _holding_cuts(values: DataFrame, bins: int) -> DataFrame:
+    """Count values by ``bucket`` and keep the buckets that hold cuts, with the first and the last of them.
 
+    ``below`` values of the feature come before the range that the buckets
+    split; ``size`` is the feature's number of values, or null if the range is
+    the whole feature. With ``prev`` values before a bucket and ``cum`` up to
+    its end, it holds cut ``i`` exactly when ``prev < ceil(i * size / bins) <= cum``.
+    """
+    counts = values.groupBy("feature", "below", "size", "bucket").agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    inside = Window.partitionBy("feature", "below", "size")
+    up_to = F.col("below") + F.sum("n").over(inside.orderBy("bucket"))
+    placed = counts.withColumns({"cum": up_to, "size": F.coalesce("size", F.sum("n").over(inside))}).withColumn("prev", F.col("cum") - F.col("n"))
+    before = lambda count: F.call_function("div", F.col(count) * bins, F.col("size")).cast("int")
+    cuts = placed.select("feature", "prev", "size", "lo", "hi", (before("prev") + 1).alias("first"), F.least(before("cum"), F.lit(bins - 1)).alias("last"))
+    return cuts.where("first <= last")
 
-def _rank_whole(long: DataFrame, bins: int) -> DataFrame:
-    """Exact cuts in one job: group by value, one cumulative window per feature.
 
-    For a distinct value with ``prev`` values below it and ``cum`` up to and
-    including it, it is cut ``i`` exactly when ``prev < ceil(i*n/bins) <= cum``,
-    i.e. for ``i`` from ``bins*prev div n + 1`` to ``bins*cum div n`` (integer
-    arithmetic, no lambdas).
-    """
-    per_value = long.groupBy("feature", "x").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("feature").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    wall = Window.partitionBy("feature").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = per_value.select("feature", "x", "c", F.sum("c").over(w).alias("cum"), F.sum("c").over(wall).alias("n"))
-    prev = F.col("cum") - F.col("c")
-    i_lo = F.floor(prev * bins / F.col("n")).cast("int") + 1
-    i_hi = F.least(F.lit(bins - 1), F.floor(F.col("cum") * bins / F.col("n")).cast("int"))
-    picked = ranked.select("feature", "x", i_lo.alias("i_lo"), i_hi.alias("i_hi")).where(F.col("i_lo") <= F.col("i_hi"))
-    exploded = picked.select("feature", F.explode(F.sequence("i_lo", "i_hi")).alias("cut_index"), "x")
-    return exploded.select("feature", F.col("cut_index").cast("int"), F.col("x").alias("cut"))
-
-
-def _sketch_segments(long: DataFrame, bins: int, sketch_error: float) -> dict[str, list[dict]]:
-    """Bracket every target rank with a sketch, then count exactly below and inside each bracket.
-
-    Pass A: per feature (grouped, partial aggregation per task) the valid
-    count and ``percentile_approx`` at ``i/bins -/+ 3 * error``.
-    Pass B: a broadcast join with the bracket table and two conditional
-    counts per bracket. A bracket that provably contains its rank becomes a
-    segment; otherwise the feature falls back to one segment over all values.
-    """
-    spark = long.sparkSession
-    accuracy = max(1, int(round(1 / sketch_error)))
-    delta = 3 * sketch_error
-    probs = []
-    for i in range(1, bins):
-        p = i / bins
-        probs += [max(0.0, p - delta), min(1.0, p + delta)]
-    a = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("x", probs, accuracy).alias("q")
-    ).collect()
-    rows, sizes = [], {}
-    for rec in a:
-        f, n, q = rec["feature"], int(rec["n"]), rec["q"]
-        sizes[f] = n
-        for i in range(1, bins):
-            rows.append((f, i, (i * n + bins - 1) // bins, float(q[2 * (i - 1)]), float(q[2 * i - 1])))
-    if not rows:
-        return {}
-    br = spark.createDataFrame(rows, "feature string, i int, r bigint, lo double, hi double")
-    j = long.join(F.broadcast(br), "feature")
-    counted = j.groupBy("feature", "i").agg(
-        F.count_if(F.col("x") < F.col("lo")).alias("below"),
-        F.count_if((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).alias("inside"),
-    ).collect()
-    cnt = {(r["feature"], r["i"]): (int(r["below"]), int(r["inside"])) for r in counted}
-    by_feature: dict[str, list] = {}
-    for f, i, r, lo, hi in rows:
-        by_feature.setdefault(f, []).append((i, r, lo, hi))
-    segments: dict[str, list[dict]] = {}
-    seg_id = 0
-    for f, lst in by_feature.items():
-        segs, ok = [], True
-        for i, r, lo, hi in lst:
-            below, inside = cnt.get((f, i), (0, 0))
-            if not (below < r <= below + inside):
-                ok = False
-                break
-            segs.append({"seg": seg_id, "lo": lo, "hi": hi, "below": below, "inside": inside, "targets": [(i, r)]})
-            seg_id += 1
-        if not ok:
-            targets = [(i, r) for i, r, _, _ in lst]
-            segs = [{"seg": seg_id, "lo": -math.inf, "hi": math.inf, "below": 0, "inside": sizes[f], "targets": targets}]
-            seg_id += 1
-        segments[f] = segs
-    return segments
-
-
-def _refine(long: DataFrame, segments: dict[str, list[dict]], limit: int, sketch_error: float) -> bool:
-    """Narrow every segment holding more than ``limit`` values; True if any changed.
-
-    The values of each big segment are sketched on a fixed probability grid
-    (``percentile_approx`` needs constant percentages); each target's new
-    bracket is read off the grid and its exact counts taken within the
-    parent segment. A bracket that misses its rank keeps the parent segment.
-    """
-    spark = long.sparkSession
-    big = {f: [s for s in segs if s["inside"] > limit and not s.get("final")] for f, segs in segments.items()}
-    big = {f: segs for f, segs in big.items() if segs}
-    if not big:
-        return False
-    accuracy = max(1, int(round(4 / sketch_error)))
-    # A 1,001-point grid narrows a bracket about 500-fold per round and keeps the
-    # collected sketches small (at most 1,001 doubles per bracket).
-    grid_n = max(2, min(1000, int(math.ceil(1 / sketch_error))))
-    grid = [j / grid_n for j in range(grid_n + 1)]
-    qs = _inside(long, _segment_table(spark, big)).groupBy("seg").agg(
-        F.percentile_approx("x", grid, accuracy).alias("q")
-    ).collect()
-    qmap = {r["seg"]: r["q"] for r in qs}
-    next_id = 1 + max(s["seg"] for segs in segments.values() for s in segs)
-    pending = []
-    for f, segs in big.items():
-        for s in segs:
-            q = qmap[s["seg"]]
-            for i, r in s["targets"]:
-                p = (r - s["below"]) / s["inside"]
-                j_lo = max(0, int(math.floor((p - 2 * sketch_error) * grid_n)) - 1)
-                j_hi = min(grid_n, int(math.ceil((p + 2 * sketch_error) * grid_n)) + 1)
-                pending.append((f, s, next_id, float(q[j_lo]), float(q[j_hi]), i, r))
-                next_id += 1
-    cand = spark.createDataFrame(
-        [(f, c, float(s["lo"]), float(s["hi"]), lo, hi) for f, s, c, lo, hi, _, _ in pending],
-        "feature string, cand int, plo double, phi double, lo double, hi double",
-    )
-    j = long.join(F.broadcast(cand), "feature").where((F.col("x") >= F.col("plo")) & (F.col("x") <= F.col("phi")))
-    counted = j.groupBy("cand").agg(
-        F.count_if(F.col("x") < F.col("lo")).alias("below"),
-        F.count_if((F.col("x") >= F.col("lo")) & (F.col("x") <= F.col("hi"))).alias("inside"),
-    ).collect()
-    cmap = {r["cand"]: (int(r["below"]), int(r["inside"])) for r in counted}
-    new_segments = {f: [s for s in segs if s not in big.get(f, [])] for f, segs in segments.items()}
-    for f, parent, c, lo, hi, i, r in pending:
-        below_in, inside = cmap.get(c, (0, 0))
-        below = parent["below"] + below_in
-        if below < r <= below + inside and inside < parent["inside"]:
-            new_segments[f].append({"seg": c, "lo": lo, "hi": hi, "below": below, "inside": inside, "targets": [(i, r)]})
-        else:
-            new_segments[f].append(
-                {"seg": c, "lo": parent["lo"], "hi": parent["hi"], "below": parent["below"],
-                 "inside": parent["inside"], "targets": [(i, r)], "final": True}
-            )
-    segments.clear()
-    segments.update(new_segments)
-    return True
-
-
-def _rank_in_segments(long: DataFrame, segments: dict[str, list[dict]]) -> DataFrame:
-    """Group the in-segment values, rank them, pick the value covering each target rank."""
-    segs = _segment_table(long.sparkSession, segments)
-    per_value = _inside(long, segs).groupBy("seg", "x").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("seg").orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_value.withColumn("cum", F.sum("c").over(w))
-    j = ranked.join(F.broadcast(segs.select("seg", "feature", "below", "targets")), "seg")
-    t = j.select("feature", "x", "c", (F.col("cum") + F.col("below")).alias("cum"), F.explode("targets").alias("t"))
-    hit = (F.col("t.r") > F.col("cum") - F.col("c")) & (F.col("t.r") <= F.col("cum"))
-    return t.where(hit).select("feature", F.col("t.i").cast("int").alias("cut_index"), F.col("x").alias("cut"))
-
-
-def exact_cutpoints(
-    df: DataFrame,
-    features: Sequence[str],
-    bins: int = 10,
-    sort_limit: int = 5_000_000,
-    segment_limit: int = 2_000_000,
-    sketch_error: float = 0.0001,
-    max_rounds: int = 8,
-) -> DataFrame:
+def exact_cutpoints(df: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
     """Exact cutpoints as a ``(feature, cut_index, cut)`` table, repeated cuts kept.
 
     Cut ``i`` is the value at 1-based rank ``ceil(i * n / bins)`` among the
     non-null, non-NaN values of the feature; features with ``n = 0`` have no
-    rows. Tables of at most ``sort_limit`` rows are ranked in one job
-    (:func:`_rank_whole`, a per-feature sort). Larger tables never sort a
-    whole feature in one task: sketch brackets around each target rank are
-    counted exactly, narrowed while they hold more than ``segment_limit``
-    values, and only the values inside them are ranked.
+    rows. The first pass counts values by magnitude. Each later pass splits the
+    ranges that hold a cut into about a million parts. A range is done when its
+    smallest and largest value are equal: after two passes for numbers of
+    single precision, and four at most. Counts are added up in every task, so
+    what is shuffled and ranked depends on the number of ranges, not of rows;
+    at most ``bins - 1`` ranges of each feature come back to the driver.
     """
     _check_bins(bins)
     spark = df.sparkSession
     long = _valid_long(df, features)
-    if df.count() <= sort_limit:
-        return _rank_whole(long, bins)
-    segments = _sketch_segments(long, bins, sketch_error)
-    if not segments:
-        return spark.createDataFrame([], CUTS_SCHEMA)
-    for _ in range(max_rounds):
-        if not _refine(long, segments, segment_limit, sketch_error):
-            break
-    return _rank_in_segments(long, segments)
+    values = long.select("feature", F.lit(0).cast("long").alias("below"), F.lit(None).cast("long").alias("size"), _magnitude(F.col("x")).alias("bucket"), "x")
+    cuts: list[tuple] = []
+    while True:
+        ranges = _holding_cuts(values, bins).collect()
+        cuts += [(r["feature"], i, r["lo"]) for r in ranges if r["lo"] == r["hi"] for i in range(r["first"], r["last"] + 1)]
+        wide = [(r["feature"], r["prev"], r["size"], r["lo"], r["hi"]) for r in ranges if r["lo"] < r["hi"]]
+        if not wide:
+            return spark.createDataFrame(sorted(cuts), CUTS_SCHEMA)
+        parts = spark.createDataFrame(wide, "feature string, below long, size long, lo double, hi double")
+        part = F.floor((F.col("x") - F.col("lo")) / (F.col("hi") - F.col("lo")) * SPLITS)
+        values = long.join(F.broadcast(parts), "feature").where("x between lo and hi").select("feature", "below", "size", part.alias("bucket"), "x")
 
 
 def cuts_table(spark, cuts: dict[str, list[float]]) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from fimkit.functions.dates import utc_date
 from fimkit.functions.thresholds import min_count_col
-from fimkit.operators import analysis, baskets as B, counting, levelwise, profile, rules, sketches
+from fimkit.operators import analysis, baskets as B, condensed, counting, patterngrowth, profile, rules, sketches
 from fimkit.sources import storage, tables
 from fimkit.sources.transactions import read_transactions, write_transactions
 
 SUPPORT = 0.005
 SUPPORTS = analysis.DEFAULT_SUPPORTS
 STANDARD_SUPPORTS = (0.001, 0.002, 0.003, 0.004, 0.005, 0.01, 0.02, 0.07)
-LEVELWISE_SUPPORT = 0.01
+HIGH_SUPPORT = 0.01
 RULE_CONFIDENCE = 0.3
 SAMPLE_FRACTION = 0.2
 SAMPLE_SEED = 17
@@ -40,6 +40,12 @@ def transactions(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ())
     return B.basket_transactions(load(spark, data_dir), keep=keep)
 
 
+def _stored(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The same, written to the checkpoint folder: revisions are grouped once, however often a job reads the result."""
+    storage.shared_dir(spark)
+    return transactions(spark, data_dir, keep).checkpoint()
+
+
 def _spread(tx: DataFrame) -> DataFrame:
     """Deal transactions out before pairs are formed.
 
@@ -57,8 +63,8 @@ def _counts(tx: DataFrame, by=()) -> DataFrame:
 def _frequent_pairs(tx: DataFrame) -> DataFrame:
     """Pairs in at least 0.5% of baskets; items below that are dropped before pairs are formed."""
     threshold = counting.support_threshold(tx, SUPPORT)
-    items = counting.filter_support(counting.item_counts(tx, clean=False), threshold).select(F.col("items")[0].alias("item"))
-    return counting.filter_support(counting.pairs_of_items(_spread(tx.select("items")), items), threshold)
+    kept = counting.keep_frequent(tx.select("items"), threshold)
+    return counting.filter_support(counting.pair_counts(_spread(kept), clean=False), threshold)
 
 
 # ---------------------------------------------------------------- revisions and cleaning
@@ -151,10 +157,14 @@ def itemset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _counts(transactions(spark, data_dir))
 
 
+def _frequent(tx: DataFrame) -> DataFrame:
+    threshold = counting.support_threshold(tx, SUPPORT)
+    return counting.filter_support(_counts(counting.keep_frequent(tx, threshold)), threshold)
+
+
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items and pairs in at least 0.5% of baskets."""
-    tx = transactions(spark, data_dir)
-    return counting.filter_support(_counts(tx), counting.support_threshold(tx, SUPPORT))
+    return _frequent(_stored(spark, data_dir))
 
 
 def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,13 +175,14 @@ def frequent_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct items in at least 0.5% of baskets, formed from frequent items only."""
-    return _frequent_pairs(transactions(spark, data_dir))
+    return _frequent_pairs(_stored(spark, data_dir))
 
 
 def support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets (k <= 2) at five supports from one shared counting pass."""
-    tx = transactions(spark, data_dir)
-    return analysis.support_sweep(_counts(tx), counting.transaction_count(tx), SUPPORTS)
+    tx = _stored(spark, data_dir)
+    kept = counting.keep_frequent(tx, counting.support_threshold(tx, min(SUPPORTS)))
+    return analysis.support_sweep(_counts(kept), counting.transaction_count(tx), SUPPORTS)
 
 
 def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,52 +198,37 @@ def top_itemsets_per_size(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- other miners
 
 
-def _bounded_itemsets(tx: DataFrame, max_k: int) -> DataFrame:
-    """Frequent itemsets (support 0.005) of at most ``max_k`` items, grown level-wise.
-
-    MLlib's FP-Growth has no length limit: it mines every size before a size
-    filter can apply, and on baskets where a few large baskets share dozens
-    of popular items that search never ends (2**shared subsets are
-    frequent). The level-wise miner stops at ``max_k``, so its work is
-    bounded by the candidate occurrences of at most ``max_k`` items.
-    """
-    t = tx.withColumnRenamed("basket_id", "tid")
-    return levelwise.apriori(t, counting.support_threshold(t, SUPPORT), max_k=max_k)
+def _grown(tx: DataFrame, support: float, max_k: int | None = None) -> DataFrame:
+    """Frequent itemsets of at most ``max_k`` items by pattern growth, which ends where large baskets share dozens of items."""
+    return patterngrowth.pattern_growth(tx, counting.support_threshold(tx, support), max_k)
 
 
 def fp_growth_itemsets_k3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets of up to three items at support 0.005, the route to sets larger than pairs."""
-    return _bounded_itemsets(transactions(spark, data_dir), 3)
+    return _grown(_stored(spark, data_dir), SUPPORT, 3)
 
 
 def reconcile_miners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass pair counter against an independent level-wise miner (k <= 2), itemset by itemset."""
-    tx = transactions(spark, data_dir)
-    left = counting.filter_support(_counts(tx), counting.support_threshold(tx, SUPPORT))
-    right = _bounded_itemsets(tx, 2)
-    return analysis.reconcile(left, right)
-
-
-def _levelwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    tx = transactions(spark, data_dir).withColumnRenamed("basket_id", "tid")
-    return levelwise.apriori(tx, counting.support_threshold(tx, LEVELWISE_SUPPORT))
+    """One-pass pair counter against an independent pattern-growth miner (k <= 2), itemset by itemset."""
+    tx = _stored(spark, data_dir)
+    return analysis.reconcile(_frequent(tx), _grown(tx, SUPPORT, 2))
 
 
 def apriori_levelwise_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All frequent itemsets at support 0.01, grown level by level to the fixed point."""
-    found = _levelwise(spark, data_dir)
+    found = _grown(_stored(spark, data_dir), HIGH_SUPPORT)
     levels = found.select(F.coalesce(F.max("k"), F.lit(0))).scalar()
     return found.select("items", "k", "freq", levels.cast("int").alias("levels"))
 
 
 def closed_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets (support 0.01) with no superset of the same count."""
-    return levelwise.closed_itemsets(_levelwise(spark, data_dir))
+    return condensed.closed_itemsets(_grown(_stored(spark, data_dir), HIGH_SUPPORT))
 
 
 def maximal_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent itemsets (support 0.01) contained in no larger frequent itemset."""
-    return levelwise.maximal_itemsets(_levelwise(spark, data_dir))
+    return condensed.maximal_itemsets(_grown(_stored(spark, data_dir), HIGH_SUPPORT))
 
 
 # ---------------------------------------------------------------- rules
@@ -240,14 +236,14 @@ def maximal_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-consequent rules from frequent itemsets of up to three items, with confidence, lift, support."""
-    tx = transactions(spark, data_dir)
-    return rules.association_rules(_bounded_itemsets(tx, 3), counting.transaction_count(tx))
+    tx = _stored(spark, data_dir)
+    return rules.association_rules(_grown(tx, SUPPORT, 3), counting.transaction_count(tx))
 
 
 def rule_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Items recommended for every basket by rules of confidence >= 0.3; the rules are saved first."""
-    tx = transactions(spark, data_dir)
-    fitted = rules.association_rules(_bounded_itemsets(tx, 3), counting.transaction_count(tx), min_confidence=RULE_CONFIDENCE)
+    tx = _stored(spark, data_dir)
+    fitted = rules.association_rules(_grown(tx, SUPPORT, 3), counting.transaction_count(tx), min_confidence=RULE_CONFIDENCE)
     path = out_dir or storage.shared_dir(spark, "association_rules", key=data_dir)
     fitted.write.mode("overwrite").parquet(path)
     return rules.recommend(tx, spark.read.parquet(path))
@@ -255,9 +251,10 @@ def rule_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def item_cooccurrence_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confidence and lift in both directions for every pair in at least 0.5% of baskets."""
-    tx = transactions(spark, data_dir)
-    counts = _counts(tx)
-    pairs = counting.filter_support(counts.where(F.col("k") == 2), counting.support_threshold(tx, SUPPORT))
+    tx = _stored(spark, data_dir)
+    threshold = counting.support_threshold(tx, SUPPORT)
+    counts = _counts(counting.keep_frequent(tx, threshold))
+    pairs = counting.filter_support(counts.where(F.col("k") == 2), threshold)
     return rules.pair_lift(counts, pairs, counting.transaction_count(tx))
 
 
@@ -266,6 +263,34 @@ def also_bought_top5(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.co_items_top(_counts(transactions(spark, data_dir)), 5)
 
 
+def next_visit_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers buy on a later visit after buying an item: sequences that at least 1% of known customers show.
+
+    A customer shows a sequence if their first basket with the one item is
+    earlier than their last basket with the other, so two times for each item
+    are all that is kept of a customer, however many baskets they have. Items
+    that too few customers buy are dropped before items are paired.
+    """
+    tx = transactions(spark, data_dir, keep=("customer_id", "event_time")).where("customer_id is not null")
+    storage.shared_dir(spark)
+    times = (
+        tx.select("customer_id", "event_time", F.explode_outer("items").alias("item"))
+        .groupBy("customer_id", "item")
+        .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+        .checkpoint()
+    )
+    threshold = times.select(min_count_col(HIGH_SUPPORT, F.count_distinct("customer_id"))).scalar()
+    buyers = times.where("item is not null").groupBy("item").agg(F.count("*").alias("buyers")).where(F.col("buyers") >= threshold)
+    bought = times.join(buyers.select("item"), "item").groupBy("customer_id").agg(F.collect_list(F.struct("item", "first", "last")).alias("bought"))
+    each = bought.select("bought", F.explode("bought").alias("one"))
+    later = F.transform(F.filter("bought", lambda x: x["last"] > F.col("one.first")), lambda x: x["item"])
+    sequences = each.select(F.col("one.item").alias("first_item"), F.explode(later).alias("later_item"))
+    shown = sequences.groupBy("first_item", "later_item").agg(F.count("*").alias("customers")).where(F.col("customers") >= threshold)
+    return shown.join(buyers.withColumnRenamed("item", "first_item"), "first_item").select(
+        "first_item", "later_item", "customers", (F.col("customers") / F.col("buyers")).alias("confidence")
+    )
+
+
 # ---------------------------------------------------------------- per-group mining
 
 
@@ -299,13 +324,14 @@ def daily_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support of every overall-frequent pair in each calendar month (0 where absent)."""
-    tx = transactions(spark, data_dir, keep=("event_time",)).select(
+    tx = _stored(spark, data_dir, keep=("event_time",)).select(
         "basket_id", F.trunc(utc_date("event_time"), "month").alias("month"), "items"
     )
     # One pair-generation pass: monthly counts, summed over months for the overall threshold.
-    monthly = counting.pair_counts(_spread(tx), by=["month"], clean=False)
+    threshold = counting.support_threshold(tx, SUPPORT)
+    monthly = counting.pair_counts(_spread(counting.keep_frequent(tx, threshold)), by=["month"], clean=False)
     overall = monthly.groupBy("items").agg(F.sum("freq").alias("freq"))
-    frequent = counting.filter_support(overall, counting.support_threshold(tx, SUPPORT)).select("items")
+    frequent = counting.filter_support(overall, threshold).select("items")
     month_sizes = tx.groupBy("month").agg(F.count(F.lit(1)).alias("month_baskets"))
     # Months are calendar months of the data: a handful, so every frequent pair is
     # paired with each of them through a scalar array rather than a join.
@@ -330,7 +356,7 @@ def department_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFram
 
 def top_pairs_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent pairs (support 0.005) with department and description of both items."""
-    frequent = _frequent_pairs(transactions(spark, data_dir)).select(
+    frequent = _frequent_pairs(_stored(spark, data_dir)).select(
         F.col("items")[0].alias("item_a"), F.col("items")[1].alias("item_b"), "freq"
     )
     top = frequent.orderBy(F.desc("freq"), "item_a", "item_b").limit(20)

@@ -16,8 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fimkit.functions.thresholds import min_count, min_count_col
-from fimkit.operators import analysis, counting, discretize, fpgrowth, levelwise, profile
+from fimkit.functions.thresholds import min_count_col
+from fimkit.operators import analysis, counting, discretize, fpgrowth, profile
 from fimkit.sources import schemas, storage, summaries, tables
 from fimkit.sources.transactions import read_transactions, write_transactions
 
@@ -157,8 +157,7 @@ def collision_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_n_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20,000 transactions by event number (cuts fitted on the whole table)."""
     df = load(spark, data_dir)
-    tx = transactions(df, fit_cuts(df))
-    return analysis.first_n(tx, FIRST_N, ["event_id"])
+    return transactions(analysis.first_by(df, FIRST_N, "event_id"), fit_cuts(df))
 
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,25 +247,25 @@ def summary_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
     return summaries.read_summary_csv(spark, path, schemas.SWEEP_SUMMARY)
 
 
-def fp_growth_support_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The five-support summary (k <= 2) from a second miner, which grows frequent items into pairs.
-
-    It mines once, at the lowest support. A search for all sizes, as FP-Growth
-    does it, would not end where events repeat: at a threshold of two, every
-    subset of a repeated event is frequent.
-    """
+def _grown_sweep(spark: SparkSession, data_dir: str, max_k: int, path: str) -> DataFrame:
     df = load(spark, data_dir)
-    tx = transactions(df, fit_cuts(df), keep=())
-    m = df.count()
-    mined = levelwise.apriori_pairs(tx, min_count(min(SUPPORTS), m))
-    sweep = analysis.support_sweep(mined, F.lit(m), SUPPORTS)
-    path = out_dir or storage.shared_dir(spark, "fp_growth_support_sweep", key=data_dir)
+    sweep = analysis.grown_sweep(coded(df, fit_cuts(df)), df.count(), max_k, SUPPORTS)
     summaries.write_summary_csv(sweep, path)
     return summaries.read_summary_csv(spark, path, schemas.SWEEP_SUMMARY)
 
 
+def fp_growth_support_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The five-support summary (k <= 2) from the pattern-growth miner, which mines once, at the lowest support."""
+    return _grown_sweep(spark, data_dir, 2, out_dir or storage.shared_dir(spark, "fp_growth_support_sweep", key=data_dir))
+
+
+def support_sweep_three_items(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_k: int = 3) -> DataFrame:
+    """The five-support summary of itemsets with at most ``max_k`` items, by pattern growth."""
+    return _grown_sweep(spark, data_dir, max_k, out_dir or storage.shared_dir(spark, f"support_sweep_{max_k}_items", key=data_dir))
+
+
 def compare_miner_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-pass and level-wise sweeps joined on support and threshold, with their itemset ratio."""
+    """One-pass and pattern-growth sweeps joined on support and threshold, with their itemset ratio."""
     left = collision_support_sweep(spark, data_dir, storage.shared_dir(spark, "compare", "single_scan", key=data_dir))
     right = fp_growth_support_sweep(spark, data_dir, storage.shared_dir(spark, "compare", "fp_growth", key=data_dir))
     return analysis.compare_sweeps(left, right)
@@ -286,11 +285,11 @@ def exact_pairs_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     fused one-pass counter) so the result can serve as ground truth.
     """
     df = load(spark, data_dir)
-    sample = analysis.first_n(transactions(df, fit_cuts(df)), FIRST_N, ["event_id"])
+    sample = transactions(analysis.first_by(df, FIRST_N, "event_id"), fit_cuts(df))
     threshold = counting.support_threshold(sample, SUPPORT)
     # The limit leaves one partition; spread it before the quadratic pair generation,
     # about a thousand transactions per task (the sample size, not the cluster, sets it).
-    spread = counting.spread(sample, min(counting.default_spread(df), max(1, FIRST_N // 1000)))
+    spread = sample.repartition(min(counting.default_spread(df), max(1, FIRST_N // 1000)))
     items = counting.item_counts(spread, clean=False)
     pairs = counting.pair_counts(spread, clean=True)
     return counting.filter_support(items.unionByName(pairs), threshold)
@@ -375,16 +374,16 @@ def associative_label_classifier(spark: SparkSession, data_dir: str) -> DataFram
     default = majority.select(F.first("label")).scalar()
     # Copies of an event are identical rows, so each event is scored once.
     events = codes.dropDuplicates(["event_id"])
-    base = counting.spread(events.select("event_id", "codes"), counting.default_spread(events))
+    base = events.select("event_id", "codes").repartition(counting.default_spread(events))
     # Candidate antecedents of each event: its items and item pairs, matched by equi-join.
     keys = counting.candidate_pairs(base, "codes", ["event_id"], with_self=True).select(
         "event_id", F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b")).alias("items")
     )
     r = rules.select("items", F.col("label").alias("rule_label"), "confidence", F.col("freq").alias("support_count"))
     best = keys.join(r, "items").groupBy("event_id").agg(
-        F.max_by(
+        F.min_by(
             F.struct("rule_label", "confidence", "items"),
-            F.struct("confidence", "support_count", -F.size("items")),
+            F.struct(-F.col("confidence"), -F.col("support_count"), F.size("items"), "items", "rule_label"),
         ).alias("_b")
     )
     scored = events.select("event_id", "label", "held_out").join(best, "event_id", "left")

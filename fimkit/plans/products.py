@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fimkit.functions.thresholds import min_count_col
 from fimkit.operators import analysis, counting, discretize, profile
 from fimkit.plans.collisions import bin_counts
 from fimkit.sources import schemas, storage, summaries, tables
@@ -109,12 +108,7 @@ def product_support_sweep_top10(spark: SparkSession, data_dir: str, out_dir: str
     decode(counts_of(coded(df, fit_cuts(df)))).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     m = counting.transaction_count(df)
-    # The ten best itemsets overall, ranked once; each support keeps those above its threshold.
-    top = analysis.top_itemsets(counts, 10)
-    per_support = None
-    for s in SUPPORTS:
-        part = top.where(F.col("freq") >= min_count_col(s, m)).select(F.lit(float(s)).alias("min_sup"), "rank", "items", "k", "freq")
-        per_support = part if per_support is None else per_support.unionByName(part)
+    per_support = analysis.top_per_support(counts, m, SUPPORTS)
     sweep = analysis.support_sweep(counts, m, SUPPORTS)
     summary = sweep.select(
         F.lit("product_features").alias("tag"), F.col("m_rows").alias("m"), "min_sup", "min_count", "frequent_itemsets"
@@ -123,6 +117,15 @@ def product_support_sweep_top10(spark: SparkSession, data_dir: str, out_dir: str
     return per_support
 
 
+def product_fp_growth_support_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The per-support summary of listings (k <= 2) from the pattern-growth miner, to hold the one-pass miner against."""
+    df = load(spark, data_dir)
+    sweep = analysis.grown_sweep(coded(df, fit_cuts(df)), df.count(), 2, SUPPORTS)
+    path = out_dir or storage.shared_dir(spark, "product_fp_growth_support_sweep", key=data_dir)
+    summaries.write_summary_csv(sweep, path)
+    return summaries.read_summary_csv(spark, path, schemas.SWEEP_SUMMARY)
+
+
 def class_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent items and pairs within each product class at 5% of the class's listings."""
     df = load(spark, data_dir)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from fimkit.plans import baskets, collisions, products, sweeps
+from fimkit.plans import baskets, collisions, products, study, sweeps
 from fimkit.streaming import basket_stream, event_stream
 
-MODULES = (collisions, products, baskets, sweeps, basket_stream, event_stream)
+MODULES = (collisions, products, baskets, study, sweeps, basket_stream, event_stream)
 
 
 def job(name: str):

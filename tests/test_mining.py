@@ -1,4 +1,4 @@
-"""Level-wise mining, condensed itemsets, rules and sketches against brute force."""
+"""Pattern growth, condensed itemsets, rules and sketches against brute force."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fimkit.operators import counting, levelwise, rules, sketches
+from fimkit.operators import analysis, condensed, counting, patterngrowth, rules, sketches
+from fimkit.plans.study import check_miners
 
 SCHEMA = "tid bigint, items array<string>"
 
@@ -49,20 +50,59 @@ def data():
     return _baskets()
 
 
-def test_apriori_matches_brute_force(spark, data):
-    df = spark.createDataFrame(data, SCHEMA)
-    got = {tuple(r["items"]): r["freq"] for r in levelwise.apriori(df, 12).collect()}
-    assert got == _brute_frequent(data, 12)
+@pytest.mark.parametrize("max_k", [1, 2, 3, None])
+def test_pattern_growth_matches_brute_force(spark, data, max_k):
+    tx = counting.normalize(spark.createDataFrame(data, SCHEMA))
+    for least, min_count in ((12, 12), (30, F.lit(30))):
+        got = {tuple(r["items"]): (r["k"], r["freq"]) for r in patterngrowth.pattern_growth(tx, min_count, max_k).collect()}
+        brute = _brute_frequent(data, least)
+        assert got == {items: (len(items), freq) for items, freq in brute.items() if max_k is None or len(items) <= max_k}
+
+
+def test_pattern_growth_joins_larger_lists_of_itemsets(spark, data, monkeypatch):
+    tx = counting.normalize(spark.createDataFrame(data, SCHEMA))
+    want = sorted(patterngrowth.pattern_growth(tx, 12, 3).collect())
+    monkeypatch.setattr(patterngrowth, "SENT_TO_TASKS", 0)
+    assert sorted(patterngrowth.pattern_growth(tx, 12, 3).collect()) == want
+
+
+def test_size_limit_bounds_the_search_where_long_transactions_repeat(spark):
+    """Every subset of these two equal transactions is frequent: 2**40 sets, but 780 pairs."""
+    tx = spark.createDataFrame([(list(range(40)),), (list(range(40)),), ([],), (None,)], "items array<int>")
+    assert patterngrowth.pattern_growth(tx, 2, 2).count() == 40 + 780
+    assert patterngrowth.pattern_growth(tx.limit(0), 0, 2).count() == 0
+    with pytest.raises(ValueError):
+        patterngrowth.pattern_growth(tx, 2, 0)
+
+
+def test_only_frequent_items_are_paired(spark, data):
+    tx = counting.normalize(spark.createDataFrame(data, SCHEMA))
+    kept = {item for row in counting.keep_frequent(tx, 40).collect() for item in row["items"]}
+    assert kept == {items[0] for items in _brute_frequent(data, 40) if len(items) == 1}
+
+
+def test_differences_between_miners(spark, data):
+    tx = counting.normalize(spark.createDataFrame(data, SCHEMA))
+    one_pass = counting.filter_support(counting.itemset_counts(tx, clean=False), 12)
+    grown = patterngrowth.pattern_growth(tx, 12, 2).checkpoint()
+    assert analysis.differences(one_pass, grown).count() == 0
+    check_miners(one_pass, grown, "made-up baskets")
+    pair = F.array(F.lit("s00"), F.lit("s01"))
+    planted = grown.withColumn("freq", F.col("freq") + (F.col("items") == pair).cast("long")).where(F.col("items") != F.array(F.lit("s02")))
+    found = {tuple(r["items"]): r["status"] for r in analysis.differences(one_pass, planted).collect()}
+    assert found == {("s00", "s01"): "count_differs", ("s02",): "left_only"}
+    with pytest.raises(RuntimeError, match="made-up baskets"):
+        check_miners(one_pass, planted, "made-up baskets")
 
 
 def test_closed_and_maximal_match_brute_force(spark, data):
     df = spark.createDataFrame(data, SCHEMA)
-    found = levelwise.apriori(df, 12)
+    found = patterngrowth.pattern_growth(counting.normalize(df), 12)
     brute = _brute_frequent(data, 12)
     closed = {k for k, f in brute.items() if not any(set(k) < set(o) and g == f for o, g in brute.items())}
     maximal = {k for k in brute if not any(set(k) < set(o) for o in brute)}
-    assert {tuple(r["items"]) for r in levelwise.closed_itemsets(found).collect()} == closed
-    assert {tuple(r["items"]) for r in levelwise.maximal_itemsets(found).collect()} == maximal
+    assert {tuple(r["items"]) for r in condensed.closed_itemsets(found).collect()} == closed
+    assert {tuple(r["items"]) for r in condensed.maximal_itemsets(found).collect()} == maximal
 
 
 def test_association_rules_match_brute_force(spark, data):

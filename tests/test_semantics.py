@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fimkit.functions.bins import bin_index
 from fimkit.functions.thresholds import min_count
-from fimkit.operators import analysis, counting, discretize, fpgrowth, levelwise
+from fimkit.operators import analysis, counting, discretize, fpgrowth, patterngrowth
 
 # Hand-sized transactions made up for the tests (empty, null and repeated items included).
 TX = [
@@ -80,7 +80,7 @@ def test_threshold_case_where_float_ceiling_is_wrong(spark):
     tx = spark.createDataFrame([(i, ["a"]) for i in range(7)] + [(100 + i, ["b"]) for i in range(93)], SCHEMA)
     assert (("a",), 1, 7) in rows(counting.frequent_itemsets(tx, 0.07))
     assert (("a",), 1, 7) in rows(fpgrowth.fp_growth(tx, min_support=0.07))
-    assert (("a",), 1, 7) in rows(levelwise.apriori(tx, 7))
+    assert (("a",), 1, 7) in rows(patterngrowth.pattern_growth(tx, 7))
 
 
 def test_bins_right_closed_with_and_without_repeats(spark):
@@ -121,23 +121,22 @@ def _brute_cuts(values, bins=10):
     return [vals[(i * n + bins - 1) // bins - 1] for i in range(1, bins)] if n else []
 
 
-@pytest.mark.parametrize(
-    "sort_limit,segment_limit,err", [(10**9, 10**9, 1e-4), (0, 10**9, 1e-4), (0, 7, 0.02), (0, 40, 0.0005)]
-)
-def test_exact_cutpoints_all_paths_match_brute_force(spark, sort_limit, segment_limit, err):
+def test_exact_cutpoints_match_sorting(spark):
     rnd = random.Random(5)
-    data = []
-    for i in range(1500):
-        heavy = float(rnd.choice([0, 0, 0, 1, 2]))
-        cont = rnd.gauss(0, 1) if rnd.random() > 0.02 else (None if rnd.random() < 0.5 else float("nan"))
-        data.append((heavy, cont, float(i % 37)))
-    df = spark.createDataFrame(data, "h double, c double, m double").repartition(5)
-    got = discretize.collect_cuts(
-        discretize.exact_cutpoints(df, ["h", "c", "m"], 10, sort_limit=sort_limit, segment_limit=segment_limit, sketch_error=err),
-        ["h", "c", "m"],
-    )
-    for j, f in enumerate(["h", "c", "m"]):
-        assert got[f] == _brute_cuts([r[j] for r in data]), f
+    odd = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, 5e-324, -1.7e308, 1.7e308]
+    kinds = {
+        "ties": lambda: float(rnd.choice([0, 0, 0, 1, 2])),
+        "normal": lambda: rnd.gauss(0, 1) if rnd.random() > 0.02 else rnd.choice(odd),
+        "close": lambda: 1.0 + rnd.randrange(400) * 2.0**-52,
+        "wide": lambda: rnd.choice([-1, 1]) * 10.0 ** rnd.uniform(-300, 300),
+        "odd": lambda: rnd.choice(odd),
+        "one": lambda: 7.5,
+    }
+    data = [tuple(make() for make in kinds.values()) for _ in range(1500)]
+    df = spark.createDataFrame(data, ", ".join(f"{k} double" for k in kinds)).repartition(5)
+    for bins in (10, 3):
+        got = discretize.collect_cuts(discretize.exact_cutpoints(df, list(kinds), bins), list(kinds))
+        assert got == {k: _brute_cuts([row[j] for row in data], bins) for j, k in enumerate(kinds)}
 
 
 def test_approx_cutpoints_within_rank_bound(spark):
