@@ -14,14 +14,16 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from fimkit.llm import sieve
 from fimkit.llm.components import connected_components
 from fimkit.llm.near_duplicates import common_items, in_tiles, tile_rows
+from fimkit.llm.steps import written
 from fimkit.llm.words import mix, powers, prefix_sums, run_hashes, word_hashes
 from fimkit.llm.worker_memory import released
 
 _LAST = 2**63 - 1
 _PLACE = ["id", "copy", "line"]
 _DROPPED = -1
-_RUN = 4
-_SHORT = 8
+_RUN = 6
+_SHORT, _MIDDLE = 8, 18
+_LONG, _WORDS, _LETTERS = range(3)
 
 
 class Lines(NamedTuple):
@@ -70,12 +72,13 @@ def _alive(lines: Lines, said: pa.Table | None) -> np.ndarray:
 class Keys(NamedTuple):
     """What lines are compared by: the line of each entry, its units, and the keys that near lines share.
 
-    A long line has its words as units and a key for each run of four words. A
-    short one has its characters, and a key for the text without each of them.
+    Lines that may differ in one unit have a key for their text without each of
+    its units: words for lines of up to 18 words, characters for up to eight.
+    Longer lines have a key for each run of six words.
     """
 
     line: np.ndarray
-    short: bool
+    kind: int
     units: list[np.ndarray]
     keys: np.ndarray
     owner: np.ndarray
@@ -92,7 +95,7 @@ def _most_edits(n: np.ndarray) -> np.ndarray:
 
 
 def _run_keys(units: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all runs of four words, and the entry that each is from."""
+    """Keys of all runs of six words, and the entry that each is from."""
     sizes = np.array([len(x) for x in units], np.int64)
     n = np.maximum(sizes - _RUN + 1, 0)
     owner = np.repeat(np.arange(len(n)), n)
@@ -101,7 +104,7 @@ def _run_keys(units: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _variant_keys(units: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the entries without each one of their characters, and of the whole entries.
+    """Keys of the entries without each one of their units, and of the whole entries.
 
     Taking either of two equal neighbours out leaves the same text, so it counts once.
     """
@@ -120,11 +123,11 @@ def _variant_keys(units: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return mix(np.concatenate([keys[new], whole])), np.concatenate([owner[new], np.arange(len(sizes))])
 
 
-def _keys(lines: Lines, alive: np.ndarray) -> tuple[Keys, Keys]:
-    """Entries of the long and of the short lines; lines of eight words have both, as a near line may have nine."""
+def _keys(lines: Lines, alive: np.ndarray) -> tuple[Keys, Keys, Keys]:
+    """Entries by kind. Lines whose near lines may be of the next kind have entries of both."""
     n = np.diff(lines.first)
-    long = np.flatnonzero(alive & (n >= _SHORT))
-    words = [lines.words[lines.first[i] : lines.first[i + 1]] for i in long]
+    words = lambda chosen: [lines.words[lines.first[i] : lines.first[i + 1]] for i in chosen]
+    long, middle = np.flatnonzero(alive & (_most_edits(n) > 1)), np.flatnonzero(alive & (n >= _SHORT) & (n <= _MIDDLE))
     short = np.flatnonzero(alive & (n <= _SHORT))
     texts = pc.utf8_trim(pc.replace_substring_regex(lines.texts.take(pa.array(short)), "[ \\t-\\r]+", " "), " ")
     size = np.asarray(pc.utf8_length(texts)).astype(np.int64)
@@ -132,12 +135,16 @@ def _keys(lines: Lines, alive: np.ndarray) -> tuple[Keys, Keys]:
     letters = np.split(flat, np.cumsum(size)[:-1]) if len(size) else []
     wide = np.flatnonzero(_most_edits(size) > 0)
     letters = [letters[i] for i in wide]
-    return Keys(long, False, words, *_run_keys(words)), Keys(short[wide], True, letters, *_variant_keys(letters))
+    return (
+        Keys(long, _LONG, words(long), *_run_keys(words(long))),
+        Keys(middle, _WORDS, words(middle), *_variant_keys(words(middle))),
+        Keys(short[wide], _LETTERS, letters, *_variant_keys(letters)),
+    )
 
 
-def _packed(units: np.ndarray, short: bool) -> bytes:
+def _packed(units: np.ndarray, kind: int) -> bytes:
     """Four bytes for each character, or for the hash of each word."""
-    return (units if short else units >> np.uint64(32)).astype(np.uint32).tobytes()
+    return (units if kind == _LETTERS else units >> np.uint64(32)).astype(np.uint32).tobytes()
 
 
 def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.Table:
@@ -150,7 +157,7 @@ def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.
     new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
     keys, owner = keys[new], owner[new]
     n = np.bincount(owner, minlength=len(kind.line))
-    if not kind.short:
+    if kind.kind == _LONG:
         spare = _RUN * _most_edits(np.diff(lines.first)[kind.line]) - alone
         place = np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
         keep = place <= spare[owner]
@@ -163,12 +170,12 @@ def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.
         {
             "block": pa.array(np.full(len(line), block, np.int32)),
             "line_hash": hashes.view(np.int64),
-            "entry": (mix(hashes + np.uint64(1)) if kind.short else hashes).view(np.int64),
-            "short": pa.array(np.full(len(line), kind.short)),
+            "entry": mix(hashes + np.uint64(kind.kind)).view(np.int64),
+            "kind": pa.array(np.full(len(line), kind.kind, np.int32)),
             "id": lines.id[line],
             "copy": lines.copy[line],
             "line": lines.number[line].astype(np.int32),
-            "units": pa.array([_packed(kind.units[i], kind.short) for i in chosen], pa.binary()),
+            "units": pa.array([_packed(kind.units[i], kind.kind) for i in chosen], pa.binary()),
             "meets": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n[chosen])]).astype(np.int32)), pa.array(keys.view(np.int64))),
         }
     )
@@ -207,26 +214,26 @@ def _digits(text: np.ndarray) -> list[int]:
 def _repeats(table: pa.Table) -> pa.Table:
     """Lines of each tile that are near an earlier line of it."""
     place = [np.asarray(table[c]) for c in reversed(_PLACE)]
-    shorts, found = np.asarray(table["short"]), [np.zeros(0, np.int64)]
+    kinds, found = np.asarray(table["kind"]), [np.zeros(0, np.int64)]
     for tile in tile_rows(table, "component"):
-        for short in (False, True):
-            rows = tile[shorts[tile] == short]
+        for kind in (_LONG, _WORDS, _LETTERS):
+            rows = tile[kinds[tile] == kind]
             if len(rows) < 2:
                 continue
             rows = rows[np.lexsort([p[rows] for p in place])]
             units = [np.frombuffer(table["units"][int(i)].as_buffer(), np.uint32).astype(np.uint64) for i in rows]
-            keys, owner = _variant_keys(units) if short else _run_keys(units)
+            keys, owner = _run_keys(units) if kind == _LONG else _variant_keys(units)
             sets = [np.unique(x) for x in np.split(keys[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(rows)))[:-1])]
             size, n = np.array([len(x) for x in sets]), np.array([len(x) for x in units])
             both = common_items(sets)
             most = _edits(np.maximum(n[:, None], n))
-            most = np.minimum(most, 1) if short else most
-            least = 1 if short else np.maximum(1, np.maximum(size[:, None], size) - _RUN * most)
+            most = most if kind == _LONG else np.minimum(most, 1)
+            least = 1 if kind != _LONG else np.maximum(1, np.maximum(size[:, None], size) - _RUN * most)
             close = np.triu((both >= least) & (most > 0), 1)
             for b in np.flatnonzero(close.any(axis=0)):
                 earlier = np.flatnonzero(close[:, b])
                 for a in earlier[np.argsort(-both[earlier, b], kind="stable")]:
-                    if _within(units[a], units[b], int(most[a, b])) and not (short and _digits(units[a]) != _digits(units[b])):
+                    if _within(units[a], units[b], int(most[a, b])) and not (kind == _LETTERS and _digits(units[a]) != _digits(units[b])):
                         found.append(rows[b : b + 1])
                         break
     return table.select(["block", "line_hash"]).take(pa.array(np.concatenate(found)))
@@ -244,12 +251,14 @@ def remove_repeated_lines(
     Lines are ordered by id, then line number, and are judged on the input: a
     line goes if any earlier line is that close.
 
-    Equal lines are settled first. Each edit changes at most four of a line's
-    runs of four words, so a line with more runs that no other line has is near
-    none. This leaves few lines: keys of all runs are sieved in packed form. Of
-    the runs that a remaining line shares, it needs only the first few in order
-    of their hashes to meet every near line. Short lines meet through their
-    variants with one character left out. Lines that meet form groups, which are
+    Equal lines are settled first. Lines that may differ in one word meet
+    through their variants with one word left out, short ones through those
+    with one character left out. For more edits the number of variants grows
+    too fast: longer lines meet through runs of six words, of which an edit
+    changes six at most, so a line with more runs that no other line has is
+    near none. This leaves few lines: keys are sieved in packed form, and of the
+    runs that a remaining line shares, it needs only the first few in order of
+    their hashes to meet every near line. Lines that meet form groups, which are
     dealt into tiles of at most two times ``tile`` lines, and there the edit
     distance decides.
 
@@ -299,7 +308,7 @@ def remove_repeated_lines(
         lines = _lines(rows)
         kinds = _keys(lines, _alive(lines, said))
         hits = sieve.repeated(0, np.concatenate([k.keys for k in kinds]), said, count, wide=False)
-        found = [_candidates(block, lines, k, h) for k, h in zip(kinds, np.split(hits, [len(kinds[0].keys)]), strict=True)]
+        found = [_candidates(block, lines, k, h) for k, h in zip(kinds, np.split(hits, np.cumsum([len(k.keys) for k in kinds])[:-1]), strict=True)]
         gone = said["line_hash"].filter(pc.equal(said["level"], _DROPPED))
         known = {"block": pa.array(np.full(len(gone), block, np.int32)), "line_hash": gone}
         equals = pa.table([known.get(f.name, pa.nulls(len(gone), f.type)) for f in found[0].schema], schema=found[0].schema)
@@ -310,8 +319,9 @@ def remove_repeated_lines(
         blocks,
         replies(equal, answers),
         survivors,
-        "block int, line_hash long, entry long, short boolean, id long, copy long, line int, units binary, meets array<long>",
-    ).checkpoint()
+        "block int, line_hash long, entry long, kind int, id long, copy long, line int, units binary, meets array<long>",
+    )
+    met = written(met)
     equal, met = met.where("entry is null").select("block", "line_hash"), met.where("entry is not null")
     meets = met.select("entry", F.explode("meets").alias("key"))
     first = meets.groupBy("key").agg(F.min("entry").alias("first"), F.count("*").alias("n")).where("n > 1")
