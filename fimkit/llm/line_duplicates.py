@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ from fimkit.llm.components import connected_components
 from fimkit.llm.near_duplicates import common_items, in_tiles, tile_rows
 from fimkit.llm.steps import written
 from fimkit.llm.words import mix, powers, prefix_sums, run_hashes, word_hashes
-from fimkit.llm.worker_memory import released
+from fimkit.llm.worker_memory import released, tidy_batches
 
 _LAST = 2**63 - 1
 _PLACE = ["id", "copy", "line"]
@@ -207,33 +208,64 @@ def _within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
     return False
 
 
+def _counted(units: np.ndarray) -> np.ndarray:
+    """A different value for each occurrence of a unit, so that sets of them count repeats.
+
+    Every edit changes one occurrence, so lines within ``most`` edits share all but ``most``.
+    """
+    ordered = np.sort(units)
+    at = np.arange(len(ordered))
+    new = np.ones(len(ordered), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    return mix((ordered << np.uint64(32)) + (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64))
+
+
 def _digits(text: np.ndarray) -> list[int]:
     return text[(text >= ord("0")) & (text <= ord("9"))].tolist()
 
 
+def _units(packed: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint32).astype(np.uint64) for x in packed]
+
+
+def _is_near(a: np.ndarray, b: np.ndarray, kind: int) -> bool:
+    most = int(_edits(np.int64(max(len(a), len(b)))))
+    return _within(a, b, most if kind == _LONG else min(most, 1)) and not (kind == _LETTERS and _digits(a) != _digits(b))
+
+
+def _near_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark the lines that are near the earliest line of their group."""
+    for batch in batches:
+        pairs = zip(_units(batch["first"]), _units(batch["units"]), batch["kind"].to_pylist(), batch["is_first"].to_pylist(), strict=True)
+        near = pa.array([not is_first and _is_near(a, b, kind) for a, b, kind, is_first in pairs], pa.bool_())
+        yield batch.drop_columns(["first"]).append_column("near", near)
+
+
 def _repeats(table: pa.Table) -> pa.Table:
-    """Lines of each tile that are near an earlier line of it."""
+    """Lines of each tile that are near an earlier line of it, without those that are known to be."""
     place = [np.asarray(table[c]) for c in reversed(_PLACE)]
-    kinds, found = np.asarray(table["kind"]), [np.zeros(0, np.int64)]
+    known, kinds, found = np.asarray(table["near"]), np.asarray(table["kind"]), [np.zeros(0, np.int64)]
     for tile in tile_rows(table, "component"):
         for kind in (_LONG, _WORDS, _LETTERS):
             rows = tile[kinds[tile] == kind]
-            if len(rows) < 2:
+            if len(rows) < 2 or known[rows].all():
                 continue
             rows = rows[np.lexsort([p[rows] for p in place])]
-            units = [np.frombuffer(table["units"][int(i)].as_buffer(), np.uint32).astype(np.uint64) for i in rows]
-            keys, owner = _run_keys(units) if kind == _LONG else _variant_keys(units)
-            sets = [np.unique(x) for x in np.split(keys[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(rows)))[:-1])]
-            size, n = np.array([len(x) for x in sets]), np.array([len(x) for x in units])
-            both = common_items(sets)
-            most = _edits(np.maximum(n[:, None], n))
-            most = most if kind == _LONG else np.minimum(most, 1)
-            least = 1 if kind != _LONG else np.maximum(1, np.maximum(size[:, None], size) - _RUN * most)
-            close = np.triu((both >= least) & (most > 0), 1)
+            units = _units(table["units"].take(pa.array(rows)))
+            n = np.array([len(x) for x in units])
+            longer = np.maximum(n[:, None], n)
+            most = _edits(longer)
+            if kind == _LONG:
+                both, least = common_items([_counted(x) for x in units]), longer - most
+            else:
+                keys, owner = _variant_keys(units)
+                both = common_items([np.unique(x) for x in np.split(keys[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(rows)))[:-1])])
+                most, least = np.minimum(most, 1), 1
+            close = np.triu((both >= least) & (most > 0), 1) & ~known[rows]
             for b in np.flatnonzero(close.any(axis=0)):
                 earlier = np.flatnonzero(close[:, b])
                 for a in earlier[np.argsort(-both[earlier, b], kind="stable")]:
-                    if _within(units[a], units[b], int(most[a, b])) and not (kind == _LETTERS and _digits(units[a]) != _digits(units[b])):
+                    if _is_near(units[a], units[b], kind):
                         found.append(rows[b : b + 1])
                         break
     return table.select(["block", "line_hash"]).take(pa.array(np.concatenate(found)))
@@ -259,7 +291,8 @@ def remove_repeated_lines(
     near none. This leaves few lines: keys are sieved in packed form, and of the
     runs that a remaining line shares, it needs only the first few in order of
     their hashes to meet every near line. Lines that meet form groups, which are
-    dealt into tiles of at most two times ``tile`` lines, and there the edit
+    compared with their earliest line first. Groups in which other lines remain
+    are dealt into tiles of at most two times ``tile`` lines, and there the edit
     distance decides.
 
     Returns the input columns with the new text, plus ``n_lines`` and
@@ -326,13 +359,17 @@ def remove_repeated_lines(
     meets = met.select("entry", F.explode("meets").alias("key"))
     first = meets.groupBy("key").agg(F.min("entry").alias("first"), F.count("*").alias("n")).where("n > 1")
     links = meets.join(first, "key").where("entry <> first").select(F.col("entry").alias("a"), F.col("first").alias("b"))
-    members = in_tiles(connected_components(links), "component", "id", tile, max(count, 4 * docs.sparkSession.sparkContext.defaultParallelism))
-    near = (
-        met.drop("meets")
-        .join(members.withColumnRenamed("id", "entry"), "entry")
-        .groupBy("work")
-        .applyInArrow(lambda table: released(_repeats(table)), "block int, line_hash long")
-    )
+    groups = met.drop("meets").join(connected_components(links).withColumnRenamed("id", "entry"), "entry")
+    place = F.struct(*_PLACE)
+    firsts = groups.groupBy("component").agg(F.min_by("units", place).alias("first"), F.min(place).alias("place"))
+    marked = groups.join(firsts, "component").select("*", (place == F.col("place")).alias("is_first")).drop("place")
+    columns = "component long, entry long, block int, line_hash long, kind int, id long, copy long, line int, units binary, is_first boolean"
+    names = [c.split()[0] for c in columns.split(", ")]
+    marked = written(marked.select(*names, "first").mapInArrow(tidy_batches(_near_first), f"{columns}, near boolean"))
+    unsettled = marked.where("not near and not is_first").select("component").distinct()
+    tiles = in_tiles(marked.join(unsettled, "component", "left_semi"), "component", "entry", tile, max(count, 4 * docs.sparkSession.sparkContext.defaultParallelism))
+    others = tiles.groupBy("work").applyInArrow(lambda table: released(_repeats(table)), "block int, line_hash long")
+    near = written(marked.where("near").select("block", "line_hash").unionByName(others))
 
     def cut(block: int, rows: pa.Table, said: pa.Table) -> pa.Table:
         lines = _lines(rows)

@@ -13,6 +13,6 @@ def written(step: DataFrame) -> DataFrame:
     before = conf.get(_FREE)
     conf.set(_FREE, "true")
     try:
-        return step.checkpoint()
+        return step.select("*").checkpoint()
     finally:
         conf.set(_FREE, before)
