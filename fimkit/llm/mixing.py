@@ -114,11 +114,9 @@ def mix_sources(
     ends = inside.withColumn("run", run).where("run > left").groupBy(*names).agg(F.min("place").alias("end"))
 
     cuts = plan.join(ends, names, "left")
-    marked = docs.drop("epoch").withColumns(value)
-    chosen = F.when(F.col("left") >= 1, F.coalesce(F.xxhash64(F.lit(seed), F.col("full"), F.col(id_column)) < F.col("end"), F.lit(True)))
+    columns = [c for c in docs.columns if c != "epoch"]
+    marked = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"), F.col(id_column).alias("_id"), *(x.alias(n) for n, x in value.items()))
+    chosen = F.when(F.col("left") >= 1, F.coalesce(F.xxhash64(F.lit(seed), F.col("full"), F.col("_id")) < F.col("end"), F.lit(True)))
     epochs = F.col("full") + F.coalesce(chosen, F.lit(False)).cast("int")
-    return (
-        marked.join(of_leaves(cuts), names)
-        .withColumn("epoch", F.explode(F.filter(F.sequence(F.lit(0), F.lit(max_epochs)), lambda e: e < epochs)))
-        .drop(*names, "full", "left", "end")
-    )
+    used = F.explode(F.filter(F.sequence(F.lit(0), F.lit(max_epochs)), lambda e: e < epochs))
+    return marked.join(of_leaves(cuts), names).select("row", used.alias("epoch")).select("row.*", "epoch")

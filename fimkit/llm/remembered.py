@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain
+from itertools import accumulate, chain, islice
 
 import pyarrow as pa
 
 
 class Remembered:
-    """Encodes lists of pieces and keeps the results of up to ``most`` distinct ones.
+    """Encodes lists of pieces and keeps the results of about ``most`` distinct ones; the older half goes when there are more.
 
     ``encode`` returns the ids of each of the given pieces as bytes.
     """
@@ -20,7 +20,7 @@ class Remembered:
 
     def __call__(self, lists: list[list[str]]) -> list[bytes]:
         if len(self.known) > self.most:
-            self.known = {}
+            self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
         pieces = list(chain.from_iterable(lists))
         found = list(map(self.known.get, pieces))
         missing = [i for i, ids in enumerate(found) if ids is None]

@@ -10,13 +10,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from fimkit.llm.remembered import Remembered, slices
+from fimkit.llm.shared_files import located, open_file
 from fimkit.llm.worker_memory import tidy_batches
 
 _PLAIN = "A-Za-zÀ-ÖØ-öø-ÿ"
@@ -45,8 +45,8 @@ class WordEncoder:
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.is_plain = re.compile(rf"[{_PLAIN}.,;:!?*$%&#()-]+").fullmatch
         self.parts = re.compile(rf"[{_PLAIN}]+|[^{_PLAIN}]+").findall
-        self.pieces = Remembered(self._merged, 200_000)
-        self.words = Remembered(self._words, 250_000)
+        self.pieces = Remembered(self._merged, 600_000)
+        self.words = Remembered(self._words, 900_000)
 
     def _merged(self, pieces: list[str]) -> list[bytes]:
         out = []
@@ -72,10 +72,6 @@ def _encoder(tokenizer: str) -> WordEncoder:
     return WordEncoder(tokenizer)
 
 
-def _located(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":" in path else (fs.LocalFileSystem(), path)
-
-
 def _sequences(data: bytes, kind: np.dtype, length: int) -> pa.RecordBatch:
     """Rows of ``length`` ids; the last one is filled up with zeros, which the mask leaves out."""
     ids = np.frombuffer(data, kind)
@@ -120,7 +116,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = _encoder(tokenizer), TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.arrow"
-        store, base = _located(folder)
+        store, base = located(folder)
         end, size = np.array([end_id], encoder.kind).tobytes(), encoder.kind.itemsize
         whole = batch_rows * length * size
         schema = _sequences(b"", encoder.kind, length).schema
@@ -145,8 +141,6 @@ def write_token_files(
                 at += int(n.sum())
             if left:
                 out.write_batch(_sequences(left, encoder.kind, length))
-        encoder.words.forget()
-        encoder.pieces.forget()
 
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -159,9 +153,7 @@ class TokenFile:
     """Random access to the ids of one file; local files are mapped, not read."""
 
     def __init__(self, path: str):
-        store, name = _located(path)
-        source = pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(name)
-        self.file = pa.ipc.open_file(source)
+        self.file = open_file(path)
         self.length = self.file.schema.field("tokens").type.list_size
         self.batch_ids = self.file.get_batch(0).num_rows * self.length if self.file.num_record_batches else 1
 

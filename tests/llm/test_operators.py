@@ -291,3 +291,23 @@ def test_empty_tables(spark):
     assert near_duplicate_vectors(vectors).count() == top_k(vectors, F.lit(True)).count() == 0
     labelled = docs.withColumn("lang", F.lit("en"))
     assert language_id.identify(labelled, language_id.train(labelled)).count() == 0
+
+
+def test_columns_named_like_internal_ones(spark):
+    """Made-up documents with columns that the stages use names of themselves."""
+    clashing = ("left", "full", "end", "score", "row", "rest", "epoch", "found", "key")
+    rows = [(i, f"{'the sun is up' if i % 2 else 'le soleil est haut'} {i}", "en" if i % 2 else "fr", "src1", *range(len(clashing))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, " + ", ".join(f"`{c}` int" for c in clashing))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.mix):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = kept.collect()
+        assert found and all([row[c] for c in clashing if c != "epoch"] == [i for i, c in enumerate(clashing) if c != "epoch"] for row in found)
+
+
+def test_all_pipeline_stages_on_odd_rows(spark, data_root):
+    result = corpus_pipeline.run(spark, os.path.join(data_root, "odd"))
+    kept = result.collect()
+    texts = {row["doc_id"] for row in spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")).select("doc_id").collect()}
+    assert len(kept) > len(texts) / 4 and {row["doc_id"] for row in kept} <= texts
+    assert all(row["n_tokens"] == len(row["ids"]) and row["text"] is not None for row in kept)
