@@ -22,6 +22,7 @@ from fimkit.llm.worker_memory import released, tidy_batches
 _LAST = 2**63 - 1
 _PLACE = ["id", "copy", "line"]
 _DROPPED = -1
+_LISTED = 20_000_000
 _RUN = 6
 _SHORT, _MIDDLE = 8, 18
 _LONG, _WORDS, _LETTERS = range(3)
@@ -241,6 +242,32 @@ def _near_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.drop_columns(["first"]).append_column("near", near)
 
 
+def _sharing(sets: list[np.ndarray], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Pairs of sets with a common item, and how many they have; None if there are too many to list.
+
+    The second of a pair comes later and is not ``known``.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    items = np.concatenate(sets)
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], owner[order]
+    at = np.arange(len(items))
+    new = np.ones(len(items), bool)
+    new[1:] = items[1:] != items[:-1]
+    start = np.maximum.accumulate(np.where(new, at, 0))
+    later = np.flatnonzero(~known[owner] & ~new)
+    n = at[later] - start[later]
+    if n.sum() > _LISTED:
+        return None
+    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    pairs, both = np.unique(owner[np.repeat(start[later], n) + step] * len(sets) + np.repeat(owner[later], n), return_counts=True)
+    return pairs // len(sets), pairs % len(sets), both
+
+
+def _sets(keys: np.ndarray, owner: np.ndarray, n: int) -> list[np.ndarray]:
+    return [np.unique(x) for x in np.split(keys[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=n))[:-1])]
+
+
 def _repeats(table: pa.Table) -> pa.Table:
     """Lines of each tile that are near an earlier line of it, without those that are known to be."""
     place = [np.asarray(table[c]) for c in reversed(_PLACE)]
@@ -252,16 +279,18 @@ def _repeats(table: pa.Table) -> pa.Table:
                 continue
             rows = rows[np.lexsort([p[rows] for p in place])]
             units = _units(table["units"].take(pa.array(rows)))
-            n = np.array([len(x) for x in units])
-            longer = np.maximum(n[:, None], n)
-            most = _edits(longer)
-            if kind == _LONG:
-                both, least = common_items([_counted(x) for x in units]), longer - most
+            sets = _sets(*(_run_keys(units) if kind == _LONG else _variant_keys(units)), len(rows))
+            n, size = np.array([len(x) for x in units]), np.array([len(x) for x in sets])
+            close = np.zeros((len(rows), len(rows)), bool)
+            both = np.zeros((len(rows), len(rows)), np.int32)
+            if (pairs := _sharing(sets, known[rows])) is not None:
+                a, b, shared = pairs
+                least = np.maximum(size[a], size[b]) - _RUN * _edits(np.maximum(n[a], n[b])) if kind == _LONG else 1
+                both[a, b], close[a, b] = shared, shared >= least
             else:
-                keys, owner = _variant_keys(units)
-                both = common_items([np.unique(x) for x in np.split(keys[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=len(rows)))[:-1])])
-                most, least = np.minimum(most, 1), 1
-            close = np.triu((both >= least) & (most > 0), 1) & ~known[rows]
+                longer = np.maximum(n[:, None], n)
+                both = common_items([_counted(x) for x in units]) if kind == _LONG else common_items(sets)
+                close = np.triu(both >= (longer - _edits(longer) if kind == _LONG else 1), 1) & ~known[rows]
             for b in np.flatnonzero(close.any(axis=0)):
                 earlier = np.flatnonzero(close[:, b])
                 for a in earlier[np.argsort(-both[earlier, b], kind="stable")]:
