@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from fimkit.llm import sieve
-from fimkit.llm.components import connected_components
-from fimkit.llm.near_duplicates import common_items, in_tiles, tile_rows
 from fimkit.llm.steps import written
 from fimkit.llm.words import mix, powers, prefix_sums, run_hashes, word_hashes
 from fimkit.llm.worker_memory import released, tidy_batches
@@ -22,7 +20,6 @@ from fimkit.llm.worker_memory import released, tidy_batches
 _LAST = 2**63 - 1
 _PLACE = ["id", "copy", "line"]
 _DROPPED = -1
-_LISTED = 20_000_000
 _RUN = 6
 _SHORT, _MIDDLE = 8, 18
 _LONG, _WORDS, _LETTERS = range(3)
@@ -149,6 +146,16 @@ def _packed(units: np.ndarray, kind: int) -> bytes:
     return (units if kind == _LETTERS else units >> np.uint64(32)).astype(np.uint32).tobytes()
 
 
+def _parities(units: list[np.ndarray]) -> np.ndarray:
+    """For each entry 128 bits, in two values: whether the units that hash to a bit are odd in number."""
+    if not units:
+        return np.zeros((2, 0), np.uint64)
+    place = mix(np.concatenate(units) + np.uint64(1))
+    begin = np.cumsum([0, *(len(x) for x in units[:-1])])
+    bit, half = np.uint64(1) << (place & np.uint64(63)), (place >> np.uint64(6)) & np.uint64(1)
+    return np.stack([np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), begin) for i in (0, 1)])
+
+
 def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.Table:
     """The entries that may have a near line elsewhere, with the keys through which they meet it."""
     alone = np.bincount(kind.owner[~shared], minlength=len(kind.line))
@@ -168,6 +175,7 @@ def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.
     chosen = np.flatnonzero(n)
     line = kind.line[chosen]
     hashes = lines.hash[line]
+    parity = _parities([kind.units[i] for i in chosen])
     return pa.table(
         {
             "block": pa.array(np.full(len(line), block, np.int32)),
@@ -177,48 +185,42 @@ def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.
             "id": lines.id[line],
             "copy": lines.copy[line],
             "line": lines.number[line].astype(np.int32),
+            "size": pa.array([len(kind.units[i]) for i in chosen], pa.int32()),
+            "parity_0": parity[0].view(np.int64),
+            "parity_1": parity[1].view(np.int64),
             "units": pa.array([_packed(kind.units[i], kind.kind) for i in chosen], pa.binary()),
             "meets": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n[chosen])]).astype(np.int32)), pa.array(keys.view(np.int64))),
         }
     )
 
 
-def _within(a: np.ndarray, b: np.ndarray, most: int) -> bool:
-    """Whether at most ``most`` units have to be added, removed or replaced to turn ``a`` into ``b``.
+def _distance(a: np.ndarray, b: np.ndarray) -> int:
+    """How many units have to be added, removed or replaced to turn ``a`` into ``b``.
 
-    Follows, for each number of edits and each shift between the two, how far they can be matched.
+    Each unit of ``b`` updates a whole column of the table of distances at once,
+    kept as two integers with a bit for each unit of ``a``: where the distance
+    grows from one row to the next, and where it falls.
     """
-    goal, far = len(a) - len(b), {}
-    for edits in range(most + 1):
-        now = {}
-        for shift in range(max(-edits, goal - most + edits), min(edits, goal + most - edits) + 1):
-            i = max(far.get(shift, -2) + 1, far.get(shift - 1, -2) + 1, far.get(shift + 1, -2)) if edits else 0
-            i = min(i, len(a), len(b) + shift)
-            if i < max(0, shift):
-                continue
-            while i < len(a) and i - shift < len(b):
-                step = min(64, len(a) - i, len(b) - i + shift)
-                other = np.flatnonzero(a[i : i + step] != b[i - shift : i - shift + step])
-                i += int(other[0]) if len(other) else step
-                if len(other):
-                    break
-            if i == len(a) and i - shift == len(b):
-                return True
-            now[shift] = i
-        far = now
-    return False
-
-
-def _counted(units: np.ndarray) -> np.ndarray:
-    """A different value for each occurrence of a unit, so that sets of them count repeats.
-
-    Every edit changes one occurrence, so lines within ``most`` edits share all but ``most``.
-    """
-    ordered = np.sort(units)
-    at = np.arange(len(ordered))
-    new = np.ones(len(ordered), bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    return mix((ordered << np.uint64(32)) + (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64))
+    for _ in range(2):
+        n = min(len(a), len(b))
+        other = np.flatnonzero(a[:n] != b[:n])
+        same = int(other[0]) if len(other) else n
+        a, b = a[same:][::-1], b[same:][::-1]
+    if not len(a) or not len(b):
+        return max(len(a), len(b))
+    places: dict[int, int] = {}
+    for i, unit in enumerate(a.tolist()):
+        places[unit] = places.get(unit, 0) | 1 << i
+    every, last = (1 << len(a)) - 1, 1 << len(a) - 1
+    grows, falls, distance = every, 0, len(a)
+    for unit in b.tolist():
+        found = places.get(unit, 0)
+        equal = (((found & grows) + grows) ^ grows | found | falls) & every
+        up, down = falls | every & ~(equal | grows), grows & equal
+        distance += bool(up & last) - bool(down & last)
+        up = (up << 1 | 1) & every
+        grows, falls = (down << 1 | ~(equal | up)) & every, up & equal
+    return distance
 
 
 def _digits(text: np.ndarray) -> list[int]:
@@ -231,77 +233,61 @@ def _units(packed: pa.Array) -> list[np.ndarray]:
 
 def _is_near(a: np.ndarray, b: np.ndarray, kind: int) -> bool:
     most = int(_edits(np.int64(max(len(a), len(b)))))
-    return _within(a, b, most if kind == _LONG else min(most, 1)) and not (kind == _LETTERS and _digits(a) != _digits(b))
+    if kind != _LONG:
+        most = min(most, 1)
+    if abs(len(a) - len(b)) > most or kind == _LETTERS and _digits(a) != _digits(b):
+        return False
+    return _distance(a, b) <= most
 
 
-def _near_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Mark the lines that are near the earliest line of their group."""
+def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The later lines of those pairs that are near each other."""
     for batch in batches:
-        pairs = zip(_units(batch["first"]), _units(batch["units"]), batch["kind"].to_pylist(), batch["is_first"].to_pylist(), strict=True)
-        near = pa.array([not is_first and _is_near(a, b, kind) for a, b, kind, is_first in pairs], pa.bool_())
-        yield batch.drop_columns(["first"]).append_column("near", near)
+        pairs = zip(_units(batch["earlier"]), _units(batch["units"]), batch["kind"].to_pylist(), strict=True)
+        near = pa.array([_is_near(a, b, kind) for a, b, kind in pairs], pa.bool_())
+        yield batch.select(["entry", "block", "line_hash"]).filter(near)
+
+
+def _may_be_near(a: str, b: str) -> str:
+    """Condition on the sizes and parities of two entries that every pair of near lines meets.
+
+    An edit changes the number of two different units at most, so two parity bits.
+    """
+    most = f"greatest(1, (greatest({a}.size, {b}.size) + 1) div 10)"
+    bits = f"bit_count({a}.parity_0 ^ {b}.parity_0) + bit_count({a}.parity_1 ^ {b}.parity_1)"
+    return f"{a}.entry <> {b}.entry and abs({a}.size - {b}.size) <= {most} and {bits} <= 2 * {most}"
 
 
-def _sharing(sets: list[np.ndarray], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Pairs of sets with a common item, and how many they have; None if there are too many to list.
+def _near_lines(met: DataFrame) -> DataFrame:
+    """Lines near an earlier one: ``block``, ``line_hash``.
 
-    The second of a pair comes later and is not ``known``.
+    Every line is first compared with the earliest line of each of its keys,
+    which settles most near copies at a cost that grows with the number of
+    keys. Only lines that are still open are compared with all earlier lines
+    that share a key.
     """
-    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    items = np.concatenate(sets)
-    order = np.argsort(items, kind="stable")
-    items, owner = items[order], owner[order]
-    at = np.arange(len(items))
-    new = np.ones(len(items), bool)
-    new[1:] = items[1:] != items[:-1]
-    start = np.maximum.accumulate(np.where(new, at, 0))
-    later = np.flatnonzero(~known[owner] & ~new)
-    n = at[later] - start[later]
-    if n.sum() > _LISTED:
-        return None
-    step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    pairs, both = np.unique(owner[np.repeat(start[later], n) + step] * len(sets) + np.repeat(owner[later], n), return_counts=True)
-    return pairs // len(sets), pairs % len(sets), both
-
-
-def _sets(keys: np.ndarray, owner: np.ndarray, n: int) -> list[np.ndarray]:
-    return [np.unique(x) for x in np.split(keys[np.argsort(owner, kind="stable")], np.cumsum(np.bincount(owner, minlength=n))[:-1])]
-
-
-def _repeats(table: pa.Table) -> pa.Table:
-    """Lines of each tile that are near an earlier line of it, without those that are known to be."""
-    place = [np.asarray(table[c]) for c in reversed(_PLACE)]
-    known, kinds, found = np.asarray(table["near"]), np.asarray(table["kind"]), [np.zeros(0, np.int64)]
-    for tile in tile_rows(table, "component"):
-        for kind in (_LONG, _WORDS, _LETTERS):
-            rows = tile[kinds[tile] == kind]
-            if len(rows) < 2 or known[rows].all():
-                continue
-            rows = rows[np.lexsort([p[rows] for p in place])]
-            units = _units(table["units"].take(pa.array(rows)))
-            sets = _sets(*(_run_keys(units) if kind == _LONG else _variant_keys(units)), len(rows))
-            n, size = np.array([len(x) for x in units]), np.array([len(x) for x in sets])
-            close = np.zeros((len(rows), len(rows)), bool)
-            both = np.zeros((len(rows), len(rows)), np.int32)
-            if (pairs := _sharing(sets, known[rows])) is not None:
-                a, b, shared = pairs
-                least = np.maximum(size[a], size[b]) - _RUN * _edits(np.maximum(n[a], n[b])) if kind == _LONG else 1
-                both[a, b], close[a, b] = shared, shared >= least
-            else:
-                longer = np.maximum(n[:, None], n)
-                both = common_items([_counted(x) for x in units]) if kind == _LONG else common_items(sets)
-                close = np.triu(both >= (longer - _edits(longer) if kind == _LONG else 1), 1) & ~known[rows]
-            for b in np.flatnonzero(close.any(axis=0)):
-                earlier = np.flatnonzero(close[:, b])
-                for a in earlier[np.argsort(-both[earlier, b], kind="stable")]:
-                    if _is_near(units[a], units[b], kind):
-                        found.append(rows[b : b + 1])
-                        break
-    return table.select(["block", "line_hash"]).take(pa.array(np.concatenate(found)))
+    entries = met.select("entry", "block", "line_hash", "kind", "units", F.struct(*_PLACE).alias("place"))
+    marks = ["entry", "id", "size", "parity_0", "parity_1"]
+    keys = met.select(F.explode("meets").alias("key"), *marks)
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(entries.select(F.col("entry").alias("a"), F.struct("*").alias("x")), "a")
+        both = both.join(entries.select(F.col("entry").alias("b"), F.struct("*").alias("y")), "b").where("x.kind = y.kind")
+        swapped = F.col("x.place") > F.col("y.place")
+        later, earlier = F.when(swapped, F.col("x")).otherwise(F.col("y")), F.when(swapped, F.col("y.units")).otherwise(F.col("x.units"))
+        both = both.select(later.alias("later"), earlier.alias("earlier")).select("later.*", "earlier").drop("place")
+        return written(both.mapInArrow(tidy_batches(_near_pairs), "entry long, block int, line_hash long").distinct())
+
+    first = keys.groupBy("key").agg(F.min(F.struct("id", *(c for c in marks if c != "id"))).alias("first"), F.count("*").alias("n"))
+    first = first.where("n > 1").select("key", "first.*")
+    near = compared(keys.alias("k").join(first.alias("f"), "key").where(_may_be_near("f", "k")).selectExpr("f.entry a", "k.entry b"))
+    still_open = keys.join(near, "entry", "left_anti")
+    others = still_open.alias("o").join(keys.alias("k"), "key").where("k.id <= o.id and " + _may_be_near("k", "o"))
+    return near.unionByName(compared(others.selectExpr("k.entry a", "o.entry b"))).select("block", "line_hash")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", block_mb: int = 8, tile: int = 1024
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", block_mb: int = 8
 ) -> DataFrame:
     """Remove every line that equals an earlier line or is a near copy of one.
 
@@ -319,10 +305,8 @@ def remove_repeated_lines(
     changes six at most, so a line with more runs that no other line has is
     near none. This leaves few lines: keys are sieved in packed form, and of the
     runs that a remaining line shares, it needs only the first few in order of
-    their hashes to meet every near line. Lines that meet form groups, which are
-    compared with their earliest line first. Groups in which other lines remain
-    are dealt into tiles of at most two times ``tile`` lines, and there the edit
-    distance decides.
+    their hashes to meet every near line. Pairs of lines that share a key, and
+    whose lengths and words allow it, are decided by their edit distance.
 
     Returns the input columns with the new text, plus ``n_lines`` and
     ``n_removed`` (which replace input columns of those names). Lines without
@@ -381,24 +365,12 @@ def remove_repeated_lines(
         blocks,
         replies(equal, answers),
         survivors,
-        "block int, line_hash long, entry long, kind int, id long, copy long, line int, units binary, meets array<long>",
+        "block int, line_hash long, entry long, kind int, id long, copy long, line int, size int, parity_0 long, parity_1 long, "
+        "units binary, meets array<long>",
     )
     met = written(met)
     equal, met = met.where("entry is null").select("block", "line_hash"), met.where("entry is not null")
-    meets = met.select("entry", F.explode("meets").alias("key"))
-    first = meets.groupBy("key").agg(F.min("entry").alias("first"), F.count("*").alias("n")).where("n > 1")
-    links = meets.join(first, "key").where("entry <> first").select(F.col("entry").alias("a"), F.col("first").alias("b"))
-    groups = met.drop("meets").join(connected_components(links).withColumnRenamed("id", "entry"), "entry")
-    place = F.struct(*_PLACE)
-    firsts = groups.groupBy("component").agg(F.min_by("units", place).alias("first"), F.min(place).alias("place"))
-    marked = groups.join(firsts, "component").select("*", (place == F.col("place")).alias("is_first")).drop("place")
-    columns = "component long, entry long, block int, line_hash long, kind int, id long, copy long, line int, units binary, is_first boolean"
-    names = [c.split()[0] for c in columns.split(", ")]
-    marked = written(marked.select(*names, "first").mapInArrow(tidy_batches(_near_first), f"{columns}, near boolean"))
-    unsettled = marked.where("not near and not is_first").select("component").distinct()
-    tiles = in_tiles(marked.join(unsettled, "component", "left_semi"), "component", "entry", tile, max(count, 4 * docs.sparkSession.sparkContext.defaultParallelism))
-    others = tiles.groupBy("work").applyInArrow(lambda table: released(_repeats(table)), "block int, line_hash long")
-    near = written(marked.where("near").select("block", "line_hash").unionByName(others))
+    near = _near_lines(met)
 
     def cut(block: int, rows: pa.Table, said: pa.Table) -> pa.Table:
         lines = _lines(rows)

@@ -118,11 +118,29 @@ def test_edits_grow_with_the_line(spark):
             repeated += [False, True] if edits == (n + 1) // 10 else [None]
     short = ["see you tomorrow", "see you tomorow", "part 11 of this", "part 12 of this", "we sat on the red mat", "we sat on the old mat"]
     rows, repeated = rows + short, repeated + [False, True, False, False, False, False]
-    for tile in (2, 1024):
-        docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
-        found = {r["doc_id"]: r["n_removed"] == 1 for r in remove_repeated_lines(docs, tile=tile).collect()}
-        assert found == {i: any(_near_lines(x.split(), row.split()) for x in rows[:i]) for i, row in enumerate(rows)}
-        assert all(found[i] == r for i, r in enumerate(repeated) if r is not None)
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r["doc_id"]: r["n_removed"] == 1 for r in remove_repeated_lines(docs).collect()}
+    assert found == {i: any(_near_lines(x.split(), row.split()) for x in rows[:i]) for i, row in enumerate(rows)}
+    assert all(found[i] == r for i, r in enumerate(repeated) if r is not None)
+
+
+def test_lines_near_a_later_copy_only(spark):
+    pick = random.Random(8)
+    changed = lambda words, edits: [f"y{pick.randint(0, 10**6)}" if i in edits else w for i, w in enumerate(words)]
+    rows, passage = [], [f"p{i}" for i in range(25)]
+    for n in (12, 40, 70):
+        words = [f"w{pick.randint(0, 50)}" for _ in range(n)]
+        for _ in range(6):
+            rows.append(words)
+            words = changed(words, pick.sample(range(n), (n + 1) // 10))
+        rows += [changed(rows[-6], pick.sample(range(n), pick.randint(1, n // 5))) for _ in range(25)]
+        rows += [words[:n // 2] + passage + words[n // 2 :], passage + words]
+    lines = [(i // 4, i % 4, row) for i, row in enumerate(rows)]
+    texts = ["\n".join(" ".join(row) for doc, _, row in lines if doc == d) for d in range(lines[-1][0] + 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = [" ".join(row) for i, row in enumerate(rows) if not any(_near_lines(x, row) for x in rows[:i])]
+    found = "\n".join(r["text"] for r in remove_repeated_lines(docs).orderBy("doc_id").collect() if r["text"])
+    assert found.split("\n") == kept and any(not _near_lines(rows[0], row) for row in rows[1:6])
 
 
 @pytest.mark.parametrize("size", [2, 5])
