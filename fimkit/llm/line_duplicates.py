@@ -21,6 +21,7 @@ _LAST = 2**63 - 1
 _PLACE = ["id", "copy", "line"]
 _DROPPED = -1
 _RUN = 6
+_COUNTERS = 4096
 _SHORT, _MIDDLE = 8, 18
 _LONG, _WORDS, _LETTERS = range(3)
 
@@ -232,12 +233,14 @@ def _units(packed: pa.Array) -> list[np.ndarray]:
 
 
 def _is_near(a: np.ndarray, b: np.ndarray, kind: int) -> bool:
+    """Whether two entries are near; as an edit changes two counts of units at most, those rule most others out."""
     most = int(_edits(np.int64(max(len(a), len(b)))))
     if kind != _LONG:
         most = min(most, 1)
     if abs(len(a) - len(b)) > most or kind == _LETTERS and _digits(a) != _digits(b):
         return False
-    return _distance(a, b) <= most
+    counts = [np.bincount((x & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS) for x in (a, b)]
+    return int(np.abs(counts[0] - counts[1]).sum()) <= 2 * most and _distance(a, b) <= most
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -264,11 +267,12 @@ def _near_lines(met: DataFrame) -> DataFrame:
     Every line is first compared with the earliest line of each of its keys,
     which settles most near copies at a cost that grows with the number of
     keys. Only lines that are still open are compared with all earlier lines
-    that share a key.
+    that share a key, each pair at the first of a row of keys that both have.
     """
     entries = met.select("entry", "block", "line_hash", "kind", "units", F.struct(*_PLACE).alias("place"))
     marks = ["entry", "id", "size", "parity_0", "parity_1"]
-    keys = met.select(F.explode("meets").alias("key"), *marks)
+    with_last = F.transform("meets", lambda key, i: F.struct(key.alias("key"), F.get("meets", i - 1).alias("last")))
+    keys = met.select(F.explode(with_last).alias("meets"), *marks).select("meets.*", *marks)
 
     def compared(pairs: DataFrame) -> DataFrame:
         both = pairs.distinct().join(entries.select(F.col("entry").alias("a"), F.struct("*").alias("x")), "a")
@@ -282,7 +286,7 @@ def _near_lines(met: DataFrame) -> DataFrame:
     first = first.where("n > 1").select("key", "first.*")
     near = compared(keys.alias("k").join(first.alias("f"), "key").where(_may_be_near("f", "k")).selectExpr("f.entry a", "k.entry b"))
     still_open = keys.join(near, "entry", "left_anti")
-    others = still_open.alias("o").join(keys.alias("k"), "key").where("k.id <= o.id and " + _may_be_near("k", "o"))
+    others = still_open.alias("o").join(keys.alias("k"), "key").where("k.id <= o.id and coalesce(k.last <> o.last, true) and " + _may_be_near("k", "o"))
     return near.unionByName(compared(others.selectExpr("k.entry a", "o.entry b"))).select("block", "line_hash")
 
 
