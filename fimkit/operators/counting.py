@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from fimkit.functions.bins import decode_item
 from fimkit.functions.itemsets import clean_item_set
 from fimkit.functions.thresholds import min_count_col
+from fimkit.operators import pairmatrix
 
 ITEMSET_COLUMNS = ("items", "k", "freq")
 
@@ -66,19 +67,24 @@ def itemset_counts(
     by: Sequence[str] = (),
     clean: bool = True,
     num_partitions: int | None = None,
+    n_items: int | None = None,
 ) -> DataFrame:
     """Count every item (k = 1) and every unordered pair of distinct items (k = 2).
 
     One scan, two generators, one aggregation. ``by`` keeps grouping columns
     (a run, a class, a day, a customer) so one pass counts per group.
     With ``clean=False`` the items must already be sorted sets (encoded
-    transactions are: one item per feature).
+    transactions are: one item per feature). If items are whole numbers below
+    ``n_items``, pairs are counted as matrix products and none is written out.
     Returns ``(*by, items, k, freq)``.
     """
     items = clean_item_set(items_col) if clean else F.col(items_col)
     base = spread(tx.select(*by, items.alias("_items")), num_partitions)
-    pairs = candidate_pairs(base, "_items", by, with_self=True)
-    counts = pairs.groupBy(*by, "a", "b").agg(F.count(F.lit(1)).alias("freq"))
+    if n_items is None:
+        pairs = candidate_pairs(base, "_items", by, with_self=True)
+        counts = pairs.groupBy(*by, "a", "b").agg(F.count(F.lit(1)).alias("freq"))
+    else:
+        counts = pairmatrix.pair_counts(base, "_items", by, n_items)
     single = F.col("a") == F.col("b")
     return counts.select(
         *by,
