@@ -14,7 +14,7 @@ def clean_item_set(items: Column | str) -> Column:
     exactly, so case and white-space variants stay distinct items.
     """
     items = F.col(items) if isinstance(items, str) else items
-    safe = F.coalesce(items, F.array().cast("array<string>"))
+    safe = F.coalesce(items, F.array())
     return F.sort_array(F.array_distinct(F.array_compact(safe)))
 
 

@@ -1,25 +1,16 @@
-"""Pattern-growth mining with MLlib's distributed FP-Growth.
+"""Frequent itemsets of every size by pattern growth.
 
-FP-Growth is the route to itemsets larger than pairs. MLlib builds
-conditional FP-trees per item group on executors (PFP, Li et al. 2008), so
-the work is partitioned by item, not funnelled through the driver.
-
-Threshold: MLlib derives its minimum count as ``ceil(minSupport * m)`` in
-floating point. To get the exact decimal threshold we pass
-``(min_count - 0.5) / m``, whose float product lands strictly between
-``min_count - 1`` and ``min_count``.
-
-Transactions must be sets (MLlib rejects repeated items) and non-null
-(MLlib skips null rows but counts empty ones), so input is cleaned first.
+The threshold is the exact decimal ``ceil(min_support * m)``. Transactions are
+cleaned into sets first; null and empty ones count towards ``m``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fimkit.functions.itemsets import clean_item_set
 from fimkit.functions.thresholds import min_count as exact_min_count
+from fimkit.operators.patterngrowth import pattern_growth
 
 
 def fp_growth(
@@ -35,33 +26,11 @@ def fp_growth(
 
     Give ``min_support`` (the threshold is then exact ``ceil(min_support * m)``)
     or an explicit ``min_count``. ``m`` is the transaction count; it is
-    computed when not given. ``max_k`` filters the output only: MLlib's search
-    has no length limit.
+    computed when not given. ``max_k`` limits the size of the itemsets.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     clean = tx.select(clean_item_set(items_col).alias("items"))
-    if m is None:
-        m = clean.count()
     if min_count is None:
         if min_support is None:
             raise ValueError("give min_support or min_count")
-        min_count = exact_min_count(min_support, m)
-    spark = tx.sparkSession
-    empty = spark.createDataFrame([], "items array<string>, k int, freq bigint")
-    if m == 0:
-        return empty
-    min_count = max(int(min_count), 1)
-    support = (min_count - 0.5) / m
-    if support > 1:
-        return empty
-    params = dict(itemsCol="items", minSupport=support, minConfidence=0.0)
-    if num_partitions and num_partitions > 0:
-        params["numPartitions"] = int(num_partitions)
-    model = FPGrowth(**params).fit(clean)
-    out = model.freqItemsets.select(
-        F.sort_array("items").alias("items"), F.size("items").cast("int").alias("k"), F.col("freq").cast("bigint")
-    )
-    if max_k is not None:
-        out = out.where(F.col("k") <= max_k)
-    return out
+        min_count = exact_min_count(min_support, clean.count() if m is None else m)
+    return pattern_growth(clean, int(min_count), max_k, num_partitions=num_partitions)
