@@ -12,9 +12,13 @@ are restored on the small result; see :mod:`fimkit.operators.counting`.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fimkit.functions.thresholds import min_count_col
 from fimkit.operators import analysis, counting, discretize, fpgrowth, profile
@@ -66,7 +70,7 @@ def coded(df: DataFrame, cuts: dict[str, list[float]], keep=()) -> DataFrame:
 
 def counts_of(codes: DataFrame, by=()) -> DataFrame:
     """Unfiltered item and pair counts of coded transactions (still coded)."""
-    return counting.itemset_counts(codes, "codes", by=by, clean=False, num_partitions=counting.default_spread(codes))
+    return counting.itemset_counts(codes, "codes", by=by, clean=False, num_partitions=counting.default_spread(codes), n_items=len(FEATURES) * STRIDE)
 
 
 def decode(itemsets: DataFrame) -> DataFrame:
@@ -272,10 +276,9 @@ def compare_miner_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fp_growth_all_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frequent decile itemset of any size at support 0.005 (FP-Growth)."""
+    """Every frequent decile itemset of any size at support 0.005, by pattern growth."""
     df = load(spark, data_dir)
-    tx = transactions(df, fit_cuts(df), keep=())
-    return fpgrowth.fp_growth(tx, min_support=SUPPORT, m=df.count())
+    return decode(fpgrowth.fp_growth(coded(df, fit_cuts(df)), min_support=SUPPORT, m=df.count(), items_col="codes"))
 
 
 def exact_pairs_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,33 +375,43 @@ def associative_label_classifier(spark: SparkSession, data_dir: str) -> DataFram
     )
     majority = train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "label").limit(1)
     default = majority.select(F.first("label")).scalar()
-    # Copies of an event are identical rows, so each event is scored once.
-    events = codes.dropDuplicates(["event_id"])
-    base = events.select("event_id", "codes").repartition(counting.default_spread(events))
-    # Candidate antecedents of each event: its items and item pairs, matched by equi-join.
-    keys = counting.candidate_pairs(base, "codes", ["event_id"], with_self=True).select(
-        "event_id", F.when(F.col("a") == F.col("b"), F.array("a")).otherwise(F.array("a", "b")).alias("items")
-    )
-    r = rules.select("items", F.col("label").alias("rule_label"), "confidence", F.col("freq").alias("support_count"))
-    best = keys.join(r, "items").groupBy("event_id").agg(
-        F.min_by(
-            F.struct("rule_label", "confidence", "items"),
-            F.struct(-F.col("confidence"), -F.col("support_count"), F.size("items"), "items", "rule_label"),
-        ).alias("_b")
-    )
-    scored = events.select("event_id", "label", "held_out").join(best, "event_id", "left")
+    # At most (features x bins)^2 itemsets have rules, whatever the number of events.
+    best_first = [F.desc("confidence"), F.desc("freq"), F.size("items"), F.col("items"), F.col("label")]
+    ranked = rules.orderBy(*best_first).toArrow()
+    listed = spark.createDataFrame(ranked.append_column("_place", pa.array(range(len(ranked)), pa.int32())))
+    listed = listed.select("_place", F.col("label").alias("rule_label"), "confidence", "items")
+    # Copies of an event are identical rows, so each event is returned once.
+    events = best_rules(codes, ranked["items"].to_pylist()).dropDuplicates(["event_id"])
     return decode(
-        scored.select(
+        events.join(F.broadcast(listed), "_place", "left").select(
             "event_id",
             "label",
-            F.coalesce(F.col("_b.rule_label"), default).alias("prediction"),
-            F.col("_b.confidence").alias("confidence"),
-            F.coalesce(F.col("_b.items"), F.array().cast("array<int>")).alias("items"),
+            F.coalesce("rule_label", default).alias("prediction"),
+            "confidence",
+            F.coalesce("items", F.array().cast("array<int>")).alias("items"),
             "held_out",
         )
     ).withColumnRenamed("items", "rule_items")
 
 
+def best_rules(events: DataFrame, rules: list[list[int]]) -> DataFrame:
+    """Replace the ``codes`` of each event by ``_place``: that of the first of ``rules`` whose one or two items it has, or null."""
+    none = len(rules)
+    places = np.full((len(FEATURES) * STRIDE,) * 2, none, np.int32)
+    for i in range(none - 1, -1, -1):
+        places[rules[i][0], rules[i][-1]] = i
+    first, second = np.triu_indices(len(FEATURES))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch["codes"].flatten().to_numpy().reshape(len(batch), -1)
+            best = places[codes[:, first], codes[:, second]].min(axis=1, initial=none)
+            yield batch.drop_columns(["codes"]).append_column("_place", pa.array(best, mask=best == none))
+
+    rest = events.drop("codes")
+    return events.mapInArrow(find, T.StructType([*rest.schema.fields, T.StructField("_place", T.IntegerType())]))
+
+
 # ---------------------------------------------------------------- raw CSV input
 
 

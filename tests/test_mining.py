@@ -6,10 +6,12 @@ import itertools
 import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fimkit.operators import analysis, condensed, counting, patterngrowth, rules, sketches
+from fimkit.operators import analysis, bitmaps, condensed, counting, fpgrowth, pairmatrix, patterngrowth, rules, sketches
+from fimkit.plans import collisions
 from fimkit.plans.study import check_miners
 
 SCHEMA = "tid bigint, items array<string>"
@@ -190,3 +192,42 @@ def test_approx_distinct_within_five_percent(spark):
     est = sketches.approx_distinct(df, "item").first()[0]
     assert abs(est - 12_345) <= 0.05 * 12_345
     assert sketches.approx_distinct(df.limit(0), "item").first()[0] == 0
+
+
+def test_all_sizes_search_keeps_to_its_size_limit(spark):
+    """Every subset of these equal transactions is frequent: a search that only filters its output would not end."""
+    tx = spark.createDataFrame([([f"i{i:02d}" for i in range(40)],)] * 3 + [(None,)], "items array<string>")
+    found = fpgrowth.fp_growth(tx, min_support=0.5, max_k=3)
+    assert {r["k"]: r["count"] for r in found.groupBy("k").count().collect()} == {1: 40, 2: 780, 3: 9880}
+
+
+def test_three_items_are_counted_over_several_blocks(spark, data, monkeypatch):
+    monkeypatch.setattr(bitmaps, "BLOCK_BYTES", 1)
+    tx = counting.normalize(spark.createDataFrame(data * 3, SCHEMA)).repartition(5)
+    grown = bitmaps.blocks(tx, "items", pa.array(["s00", "s01", "s02"]))
+    assert grown.count() >= 5
+    got = {tuple(r["items"]): r["freq"] for r in patterngrowth.pattern_growth(tx, 36, 3).collect()}
+    assert got == {items: 3 * freq for items, freq in _brute_frequent(data, 12).items() if len(items) <= 3}
+
+
+@pytest.mark.parametrize("by", [(), ("run",)])
+def test_matrix_products_count_what_listed_pairs_do(spark, monkeypatch, by):
+    monkeypatch.setattr(pairmatrix, "GROUP_ROWS", 20)
+    rnd = random.Random(5)
+    made_up = [(rnd.choice([1, 1, 1, 2, 3, None]), sorted(rnd.sample(range(12), rnd.randint(0, 6)))) for _ in range(300)]
+    tx = spark.createDataFrame(made_up, "run long, items array<int>").repartition(3)
+    fast = counting.itemset_counts(tx, by=by, clean=False, n_items=12)
+    assert "Generate" not in fast._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, fast.collect())) == sorted(map(str, counting.itemset_counts(tx, by=by, clean=False).collect()))
+
+
+def test_events_take_their_first_rule(spark):
+    """Made-up events with one item per feature, and rules in order of preference."""
+    rnd = random.Random(7)
+    events = [(i, [10 * f + rnd.randrange(3) for f in range(28)]) for i in range(200)]
+    rules_in_order = [[0, 11], [21, 32], [52], [2, 270], [0, 11]]
+    got = collisions.best_rules(spark.createDataFrame(events, "event_id long, codes array<int>"), rules_in_order)
+    assert "Generate" not in got._jdf.queryExecution().executedPlan().toString()
+    want = {i: next((at for at, rule in enumerate(rules_in_order) if set(rule) <= set(codes)), None) for i, codes in events}
+    assert {r["event_id"]: r["_place"] for r in got.collect()} == want
+    assert {r["_place"] for r in collisions.best_rules(spark.createDataFrame(events, "event_id long, codes array<int>"), []).collect()} == {None}
