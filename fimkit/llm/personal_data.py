@@ -32,15 +32,8 @@ _TERM = r"\p{L}{3,}+"
 _CHUNK = 4096
 
 
-def _places(text: Column, pattern: str) -> Column:
-    """Matches in a short text with their offsets."""
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    size = lambda parts, n: F.aggregate(F.slice(parts, 1, n), F.lit(0), lambda total, part: total + F.length(part))
-    return F.transform(found, lambda term, i: F.struct(F.lower(term).alias("term"), (size(gaps, i + 1) + size(found, i)).alias("at"), F.length(term).alias("size")))
-
-
-def _matches(texts: DataFrame, window: int) -> DataFrame:
-    """Every valid match: ``key``, ``copy``, ``kind``, ``start``, ``end``, ``value`` and the text within ``window`` characters.
+def _matches(texts: DataFrame) -> DataFrame:
+    """Every valid match: ``key``, ``copy``, ``kind``, ``start``, ``end`` and ``value``.
 
     What lies between the matches gives their places: the lengths before each
     one are added up over the matches of a text.
@@ -58,9 +51,6 @@ def _matches(texts: DataFrame, window: int) -> DataFrame:
             i.alias("i"),
             value.alias("value"),
             F.length(gaps[i]).alias("before"),
-            F.length(gaps[i + 1]).alias("after"),
-            F.right(gaps[i], F.lit(window)).alias("left"),
-            F.left(gaps[i + 1], F.lit(window)).alias("right"),
         ),
     )
     rows = some.select("key", "copy", "of.kind", F.inline(each)).repartition("key").dropDuplicates(["key", "kind", "i"])
@@ -70,19 +60,30 @@ def _matches(texts: DataFrame, window: int) -> DataFrame:
     return placed.where(valid)
 
 
-def _terms_near(matches: DataFrame, window: int) -> DataFrame:
-    """Whole terms within ``window`` characters of a match: ``key``, ``copy``, ``entity``, ``term``, ``start``, ``end``."""
+def _entities(matches: DataFrame, least_texts: int) -> DataFrame:
+    """The values that at least ``least_texts`` different texts hold, once for each text: ``key``, ``copy``, ``entity``."""
     value = F.when(F.col("kind").isin("card", "phone"), _digits(F.col("value"))).otherwise(F.lower("value"))
-    left, right = _places(F.col("left"), _TERM), _places(F.col("right"), _TERM)
-    whole_left = F.filter(left, lambda x: (x["at"] > 0) | (F.col("before") <= window))
-    whole_right = F.filter(right, lambda x: (x["at"] + x["size"] < window) | (F.col("after") <= window))
+    entities = matches.select("key", "copy", F.concat_ws(":", "kind", value).alias("entity")).distinct()
+    common = entities.groupBy("entity").agg(F.count_distinct("copy").alias("texts")).where(F.col("texts") >= least_texts)
+    return entities.join(common, "entity", "left_semi")
+
 
-    def placed(terms: Column, begin: Column) -> Column:
-        start = lambda x: begin + x["at"]
-        return F.transform(terms, lambda x: F.struct(x["term"].alias("term"), start(x).alias("start"), (start(x) + x["size"]).alias("end")))
+def _terms(texts: DataFrame, entities: DataFrame, matches: DataFrame) -> DataFrame:
+    """Every term outside of matches in the texts that hold ``entities``: ``key``, ``times`` (equal rows), ``term``, ``start``, ``end``."""
+    held = texts.join(entities.select("key").distinct(), "key", "left_semi").groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("times"))
+    parts = held.select("key", "times", F.regexp_extract_all("text", F.lit(_TERM), F.lit(0)).alias("found"), F.split("text", _TERM, -1).alias("gaps"))
+    each = lambda term, i: F.struct(i.alias("i"), F.lower(term).alias("term"), F.length(term).alias("size"), F.length(F.col("gaps")[i]).alias("before"))
+    up_to = F.sum(F.col("before") + F.col("size")).over(Window.partitionBy("key").orderBy("i")).cast("long")
+    terms = parts.select("key", "times", F.inline(F.transform("found", each))).withColumn("end", up_to)
+    terms = terms.select("key", "times", "term", (F.col("end") - F.col("size")).alias("start"), "end")
 
-    both = F.concat(placed(whole_left, F.col("start") - F.length("left")), placed(whole_right, F.col("end")))
-    return matches.select("key", "copy", F.concat_ws(":", "kind", value).alias("entity"), F.inline(both)).distinct()
+    # A term overlaps a match if one that starts before it ends inside, or one that starts after it starts inside.
+    both = terms.unionByName(matches.join(entities.select("key").distinct(), "key", "left_semi").select("key", "start", "end"), allowMissingColumns=True)
+    is_match, earlier = F.col("term").isNull(), (Window.unboundedPreceding, -1)
+    ended = F.max(F.when(is_match, F.col("end"))).over(Window.partitionBy("key").orderBy("start", "term").rowsBetween(*earlier))
+    begun = F.min(F.when(is_match, F.col("start"))).over(Window.partitionBy("key").orderBy(F.desc("start"), "term").rowsBetween(*earlier))
+    placed = both.withColumns({"ended": ended, "begun": begun}).where(~is_match)
+    return placed.where("coalesce(ended <= start, true) and coalesce(begun >= end, true)").drop("ended", "begun")
 
 
 def _general(term: Column) -> Column:
@@ -90,19 +91,22 @@ def _general(term: Column) -> Column:
     return F.rpad(F.left(term, F.ceil(F.length(term) / 2).cast("int")), F.length(term), F.lit("*"))
 
 
-def _disclosing(near: DataFrame, texts: DataFrame, share: float, least_texts: int) -> DataFrame:
+def _disclosing(entities: DataFrame, terms: DataFrame, texts: DataFrame, share: float, least_texts: int) -> DataFrame:
     """Pairs of an entity and a term that gives it away: ``entity``, ``term``, ``general`` (null if that form does so too).
 
-    With P(e) the share of all terms that stand near e, and P(e|t) that share
-    among the occurrences of t, e holds -log P(e) of information, and t gives
+    With P(e) the share of all texts that hold e, and P(e|t) that share among
+    the texts with the term t, e holds -log P(e) of information, and t gives
     log(P(e|t) / P(e)) of it away.
     """
-    counts = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
+    counts = texts.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     counts = counts.withColumn("general", _general(F.col("term"))).checkpoint()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(1))).first()[0]
-    together = near.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count_distinct("copy").alias("texts"))
+    total = max(1, texts.count())
+    in_text = entities.join(terms.select("key", "times", "term").distinct(), "key")
+    together = in_text.groupBy("entity", "term").agg(F.sum("times").alias("both"), F.count_distinct("copy").alias("texts"))
     together = together.withColumn("general", _general(F.col("term"))).checkpoint()
-    entities = together.groupBy("entity").agg((F.sum("both") / total).alias("p"))
+    times = terms.select("key", "times").distinct()
+    entities = entities.join(times, "key").groupBy("entity").agg((F.sum("times") / total).alias("p"))
 
     def gives_away(both: str, n: str) -> Column:
         return F.log(F.col(both) / F.col(n) / F.col("p")) >= -share * F.log("p")
@@ -131,16 +135,16 @@ def _cut(chunks: Column, start: Column, end: Column) -> Column:
 
 
 def find_personal_data(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 48, share: float = 0.95, least_texts: int = 3
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", share: float = 0.95, least_texts: int = 3
 ) -> DataFrame:
     """Find e-mail addresses, IP addresses, card and phone numbers, and the terms that reveal them; remove both.
 
     A term (three letters or more) reveals a value if it tells at least
-    ``share`` of the information that the value holds: where the term stands,
-    the value is almost always within ``window`` characters. This is estimated
+    ``share`` of the information that the value holds: the texts with the term
+    almost always hold the value too, wherever it stands. This is estimated
     from all texts, and only believed if ``least_texts`` different texts hold
-    both. Such terms are replaced near the value: by their first letters if
-    these alone don't reveal it, or else by nothing.
+    both. Such terms are replaced everywhere in the texts with the value: by
+    their first letters if these alone don't reveal it, or else by nothing.
 
     Returns the input columns, with ``text`` as it is after removal, and
     ``spans``: an array of ``start``, ``end`` (in characters, exclusive),
@@ -148,18 +152,19 @@ def find_personal_data(
     ``removed``) in order of start. These two replace input columns of those
     names. Values are replaced by their kind in angle brackets.
 
-    Only matches and their surroundings are shuffled, and counts are added up
-    before. Work on a text grows with its length, however many matches it has.
+    Only matches, and the texts whose values occur in at least
+    ``least_texts`` different texts, are shuffled; counts are added up before.
     A null text has no spans and stays null; repeated rows are all returned; an
     empty table gives no rows.
     """
     key = F.md5(F.concat_ws("\0", F.col(id_column).cast("string"), text_column))
     texts = docs.select(key.alias("key"), F.xxhash64(text_column).alias("copy"), F.coalesce(text_column, F.lit("")).alias("text"))
-    matches = _matches(texts, window).checkpoint()
-    near = _terms_near(matches, window).checkpoint()
-    reveals = _disclosing(near, texts, share, least_texts)
+    matches = _matches(texts).checkpoint()
+    entities = _entities(matches, least_texts).checkpoint()
+    places = _terms(texts, entities, matches).checkpoint()
+    reveals = entities.join(_disclosing(entities, places, texts, share, least_texts), "entity")
     kind = F.when(F.col("general").isNull(), "removed").otherwise("generalised").alias("kind")
-    terms = near.join(reveals, ["entity", "term"]).groupBy("key", "start", "end").agg(F.min(F.struct(kind, "general")).alias("found"))
+    terms = places.join(reveals.select("key", "term", "general").distinct(), ["key", "term"]).groupBy("key", "start", "end").agg(F.min(F.struct(kind, "general")).alias("found"))
     base = matches.select("key", "start", "end", "kind", F.concat(F.lit("<"), F.col("kind"), F.lit(">")).alias("new"))
     spans = base.unionByName(terms.select("key", "start", "end", "found.kind", F.coalesce("found.general", F.lit("")).alias("new")))
     rank = F.array_position(F.array(*map(F.lit, [*KINDS, "generalised", "removed"])), F.col("kind")).cast("int")

@@ -93,6 +93,16 @@ def test_terms_that_reveal_a_value(spark, letters):
     assert all(not rows[i]["spans"] and rows[i]["text"] == letters[i] for i in range(12, len(letters)))
 
 
+def test_terms_reveal_a_value_from_anywhere_in_its_text(spark, letters):
+    """The made-up nickname stands far from the address, and again beyond another one."""
+    far = [f"Quixby {'and so on ' * 30} quill@mail.example {'abcdef'[i] * 4}@mail.example Quixby {'ghijkl'[i] * 5}" for i in range(6)]
+    docs = spark.createDataFrame(list(enumerate(far + letters[12:])), "doc_id long, text string")
+    for row in find_personal_data(docs).where("doc_id < 6").collect():
+        text = far[row["doc_id"]]
+        assert [s["start"] for s in row["spans"] if text[s["start"] : s["end"]] == "Quixby"] == [0, text.rindex("Quixby")]
+        assert "Quixby" not in row["text"] and "mail" not in row["text"].replace("<email>", "")
+
+
 def test_one_text_proves_nothing(spark):
     docs = spark.createDataFrame([(i, "Ask Quixby at quill@mail.example") for i in range(9)] + [(9, "other words")], "doc_id long, text string")
     assert {s["kind"] for r in find_personal_data(docs).collect() for s in r["spans"]} == {"email"}
