@@ -11,8 +11,8 @@ Tables are merge-on-read logs: each batch appends its rows, and readers fold
 the log (latest version per basket, or the sum of count deltas per key).
 Writes cost O(batch), never O(table).
 
-Corrections: :func:`revision_deltas` keeps, per basket, the highest version
-seen so far in checkpointed state. When a higher version arrives it emits a
+Corrections: :func:`revision_deltas` keeps a log of the highest version of each
+basket seen so far. When a higher version arrives it emits a
 retraction (``sign = -1``) of the counted revision and an insertion
 (``sign = +1``) of the new one; lower versions and copies emit nothing.
 Running counts are then plain sums of signed contributions.
@@ -21,20 +21,17 @@ Running counts are then plain sums of signed contributions.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fimkit.functions.dates import utc_date
 from fimkit.functions.itemsets import clean_item_set
 from fimkit.operators import baskets as B
 from fimkit.sources import schemas, storage, tables
 
-DELTA_SCHEMA = "basket_id bigint, sign int, event_time timestamp, items array<string>"
-STATE_SCHEMA = "version int, event_time timestamp, items array<string>"
+_CONTENT = "struct<event_time: timestamp, items: array<string>>"
+REVISION_SCHEMA = f"basket_id bigint, version int, content {_CONTENT}, replaced {_CONTENT}, batch_id int"
 
 
 # ---------------------------------------------------------------- source
@@ -182,29 +179,25 @@ def streaming_basket_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
 # ---------------------------------------------------------------- revision deltas
 
 
-def _latest_revision_state(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per basket: keep the highest version; on an increase emit -old and +new."""
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    best = rows.loc[rows["version"].idxmax()]
-    basket_id = key[0]
-    old = state.get if state.exists else None
-    if old is not None and int(best["version"]) <= int(old[0]):
-        return
-    out = []
-    if old is not None:
-        out.append((basket_id, -1, old[1], list(old[2]) if old[2] is not None else None))
-    items = best["items"]
-    items = list(items) if items is not None else None
-    out.append((basket_id, 1, best["event_time"], items))
-    state.update((int(best["version"]), best["event_time"], items))
-    yield pd.DataFrame(out, columns=["basket_id", "sign", "event_time", "items"])
-
-
-def revision_deltas(stream: DataFrame) -> DataFrame:
-    """Signed basket contributions ``(basket_id, sign, event_time, items)`` from a revision stream."""
-    return stream.select("basket_id", "version", "event_time", "items").groupBy("basket_id").applyInPandasWithState(
-        _latest_revision_state, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def revision_deltas(batch: DataFrame, batch_id: int, revisions_dir: str) -> DataFrame:
+    """Signed basket contributions ``(sign, event_time, items)`` of a micro-batch of revisions.
+
+    ``revisions_dir`` is a log of the revisions that were counted, each with
+    the one that it replaced. The batch's highest version of each basket is
+    held against the log of earlier batches, and counts if it is higher.
+    """
+    spark = batch.sparkSession
+    content = F.struct("event_time", "items")
+    newest = lambda rows: rows.groupBy("basket_id").agg(F.max("version").alias("version"), F.max_by("content", "version").alias("content"))
+    latest = newest(batch.select("basket_id", "version", content.alias("content")))
+    earlier = _read_log(spark, revisions_dir, REVISION_SCHEMA).where(F.col("batch_id") < batch_id)
+    counted = newest(earlier.join(latest.select("basket_id"), "basket_id", "left_semi"))
+    counted = counted.select("basket_id", F.col("version").alias("old_version"), F.col("content").alias("replaced"))
+    changed = latest.join(counted, "basket_id", "left").where("old_version is null or version > old_version").drop("old_version")
+    _overwrite_partition(changed, revisions_dir, batch_id)
+    saved = _read_log(spark, revisions_dir, REVISION_SCHEMA).where(F.col("batch_id") == batch_id)
+    old = saved.where("replaced is not null").select(F.lit(-1).alias("sign"), "replaced.*")
+    return saved.select(F.lit(1).alias("sign"), "content.*").unionByName(old)
 
 
 def _signed_itemsets(deltas: DataFrame, by=()) -> DataFrame:
@@ -218,10 +211,10 @@ def running_itemset_counts(stream: DataFrame, log_dir: str, checkpoint: str) ->
     """Maintain item and pair counts over a revision stream as a log of per-batch count deltas."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        d = _signed_itemsets(batch).groupBy("a", "b").agg(F.sum("sign").alias("delta")).where(F.col("delta") != 0)
+        d = _signed_itemsets(revision_deltas(batch, batch_id, f"{log_dir}_revisions")).groupBy("a", "b").agg(F.sum("sign").alias("delta")).where(F.col("delta") != 0)
         _overwrite_partition(d, log_dir, batch_id)
 
-    _run(revision_deltas(stream).writeStream.foreachBatch(sink), checkpoint)
+    _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
 def fold_deltas(
@@ -294,13 +287,13 @@ def daily_item_counts(stream: DataFrame, log_dir: str, checkpoint: str) -> None:
     """Baskets per (purchase day, item) over a revision stream; late rows are kept, counts converge."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ex = batch.select(
+        ex = revision_deltas(batch, batch_id, f"{log_dir}_revisions").select(
             utc_date("event_time").alias("event_date"), "sign", F.explode(clean_item_set("items")).alias("item")
         )
         d = ex.groupBy("event_date", "item").agg(F.sum("sign").alias("delta")).where(F.col("delta") != 0)
         _overwrite_partition(d, log_dir, batch_id)
 
-    _run(revision_deltas(stream).writeStream.foreachBatch(sink), checkpoint)
+    _run(stream.writeStream.foreachBatch(sink), checkpoint)
 
 
 def streaming_daily_item_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

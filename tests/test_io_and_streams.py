@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import datetime
 import os
 
 import pytest
@@ -125,3 +126,16 @@ def test_incremental_merge_in_two_goes_is_idempotent(spark, data_root, scratch_d
     tx = B.basket_transactions(rows.drop("d"))
     want = sorted((tuple(r["items"]), r["k"], r["freq"]) for r in counting.itemset_counts(tx, clean=False).collect())
     assert got == want
+
+
+def test_corrections_replace_what_earlier_batches_counted(spark, scratch_dir):
+    """Made-up revisions: a correction, a late older version, a copy and a new basket."""
+    schema = "basket_id long, version int, event_time timestamp, items array<string>"
+    at = datetime.datetime(2026, 4, 1, 12)
+    batches = [[(1, 1, at, ["a"]), (2, 2, at, ["b"])], [(1, 2, at, ["a", "c"]), (1, 1, at, ["a"]), (2, 1, at, ["x"]), (2, 2, at, ["b"]), (3, 1, at, None)]]
+    want = [[(1, ["a"]), (1, ["b"])], [(-1, ["a"]), (1, ["a", "c"]), (1, None)]]
+    for _ in range(2):
+        for i, rows in enumerate(batches):
+            changes = basket_stream.revision_deltas(spark.createDataFrame(rows, schema), i, os.path.join(scratch_dir, "revisions"))
+            assert "Python" not in changes._jdf.queryExecution().executedPlan().toString()
+            assert sorted(((r["sign"], r["items"]) for r in changes.collect()), key=str) == sorted(want[i], key=str)
