@@ -19,6 +19,7 @@ from fimkit.sources import storage, tables
 from fimkit.sources.transactions import read_transactions, write_transactions
 
 SUPPORT = 0.005
+PAIR_ERROR = 0.001
 SUPPORTS = analysis.DEFAULT_SUPPORTS
 STANDARD_SUPPORTS = (0.001, 0.002, 0.003, 0.004, 0.005, 0.01, 0.02, 0.07)
 HIGH_SUPPORT = 0.01
@@ -396,12 +397,16 @@ def heavy_hitter_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs at support 0.005 with counts within 0.1% of m, from bounded per-task summaries."""
-    tx = transactions(spark, data_dir)
-    m, _, n_pairs = _sizes(tx)
-    base = _spread(tx.select("items"))
-    pairs = counting.candidate_pairs(base, "items", [], with_self=False)
-    est = sketches.approx_pair_counts(pairs, m, n_pairs, SUPPORT, 0.001)
+    """Pairs at support 0.005 with counts within 0.1% of m, from bounded per-task summaries.
+
+    A pair is reported from 0.4% of m up. Items below that are in no such pair
+    and are dropped before pairs are formed.
+    """
+    tx = _stored(spark, data_dir).select("items")
+    kept = counting.keep_frequent(tx, counting.support_threshold(tx, SUPPORT - PAIR_ERROR))
+    m, _, n_pairs = _sizes(kept)
+    pairs = counting.candidate_pairs(_spread(kept), "items", [], with_self=False)
+    est = sketches.approx_pair_counts(pairs, m, n_pairs, SUPPORT, PAIR_ERROR)
     return est.select(F.array("a", "b").alias("items"), "est_freq")
 
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fimkit.operators import analysis, bitmaps, condensed, counting, fpgrowth, pairmatrix, patterngrowth, rules, sketches
-from fimkit.plans import collisions
+from fimkit.plans import baskets, collisions
 from fimkit.plans.study import check_miners
 
 SCHEMA = "tid bigint, items array<string>"
@@ -231,3 +231,16 @@ def test_events_take_their_first_rule(spark):
     want = {i: next((at for at, rule in enumerate(rules_in_order) if set(rule) <= set(codes)), None) for i, codes in events}
     assert {r["event_id"]: r["_place"] for r in got.collect()} == want
     assert {r["_place"] for r in collisions.best_rules(spark.createDataFrame(events, "event_id long, codes array<int>"), []).collect()} == {None}
+
+
+def test_approximate_pairs_are_formed_of_items_that_can_be_in_one(spark, data_root, monkeypatch):
+    formed = []
+    counts = sketches.approx_pair_counts
+    monkeypatch.setattr(sketches, "approx_pair_counts", lambda pairs, m, n, *rest: formed.append((pairs.count(), m, n)) or counts(pairs, m, n, *rest))
+    data_dir = f"{data_root}/sf0.01"
+    found = {tuple(r["items"]): r["est_freq"] for r in baskets.approx_frequent_pairs(spark, data_dir).collect()}
+    exact = {tuple(r["items"]): r["freq"] for r in baskets.itemset_counts(spark, data_dir).where("k = 2").collect()}
+    ((pairs, m, n),) = formed
+    assert pairs == n < sum(exact.values())
+    assert {items for items, freq in exact.items() if freq >= 0.005 * m} <= found.keys()
+    assert all(exact[items] >= 0.004 * m and abs(exact[items] - freq) <= 0.001 * m for items, freq in found.items())
