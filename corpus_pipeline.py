@@ -19,16 +19,17 @@ from fimkit.sources.storage import shared_dir
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give every document the language of its text, and drop text in none of the languages that labels teach.
 
-    Up to 10,000 labelled documents, a third at most, are kept from training
-    and set the lowest score that still counts as a known language. Without any
-    label there is nothing to learn from, and all documents stay as they are.
+    A third of all labelled documents is kept from training and sets the lowest
+    score that still counts as a known language; every other one is learned
+    from. Without any label there is nothing to learn from, and all documents
+    stay as they are.
     """
     labelled = docs.where("lang is not null")
-    share = min(1 / 3, 10_000 / max(1, labelled.count()))
-    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) < share * 2.0**32
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) < 2.0**32 / 3
     tagger = language_id.train(labelled.where(~held_out))
     if not tagger.languages:
         return docs
+    tagger = language_id.refine(labelled.where(~held_out), tagger)
     lowest = language_id.lowest_score(labelled.where(held_out), tagger)
     rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest")
     known = language_id.identify(docs.select("text", rest), tagger).where((F.col("lang_pred") != "und") & (F.col("score") >= lowest))

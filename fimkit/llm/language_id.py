@@ -185,6 +185,40 @@ def train(
     return tagger
 
 
+def refine(docs: DataFrame, tagger: ByteTagger, text_column: str = "text", label_column: str = "lang", passes: int = 3, rate: float = 0.5) -> ByteTagger:
+    """Go on training with every labelled document: each pass follows the mean gradient over a stretch of each.
+
+    Tasks add up the gradients of their documents, so one small array comes
+    back from each. Documents without a letter, or with a label that the
+    tagger doesn't know, are not used.
+    """
+    usable = docs.where(F.col(label_column).isin(tagger.languages) & F.col(text_column).rlike(r"\p{L}")).select(text_column, label_column)
+    names = list(tagger.weights)
+    for turn in range(passes):
+
+        def add_up(batches: Iterator[pa.RecordBatch], tagger: ByteTagger = tagger, turn: int = turn) -> Iterator[pa.RecordBatch]:
+            total, count = 0, 0
+            for part in slices(batches):
+                data, owner = training_bytes(part[text_column].to_pylist(), 1, turn)
+                truth = np.array([tagger.languages.index(label) for label in part[label_column].to_pylist()], np.int64)[owner]
+                for at in range(0, len(owner), _BLOCK):
+                    rows = slice(at, at + _BLOCK)
+                    grads = tagger.gradients(data[:, rows], truth[rows])[1]
+                    total = total + np.concatenate([grads[k].ravel() for k in names]) * len(truth[rows])
+                    count += len(truth[rows])
+            if count:
+                yield pa.RecordBatch.from_pydict({"total": [total.astype(np.float64).tobytes()], "count": [count]})
+
+        sums = usable.mapInArrow(tidy_batches(add_up), "total binary, count long").collect()
+        if not sums:
+            break
+        mean = sum(np.frombuffer(r["total"]) for r in sums) / sum(r["count"] for r in sums)
+        parts = np.split(mean, np.cumsum([tagger.weights[k].size for k in names])[:-1])
+        weights = {k: (tagger.weights[k] - rate * g.reshape(tagger.weights[k].shape)).astype(np.float32) for k, g in zip(names, parts, strict=True)}
+        tagger = ByteTagger(tagger.languages, tagger.hidden, tagger.seed, weights)
+    return tagger
+
+
 def identify(docs: DataFrame, tagger: ByteTagger, text_column: str = "text") -> DataFrame:
     """The input rows with the language of each whole text: ``lang_pred`` and ``score``.
 

@@ -329,3 +329,23 @@ def test_all_pipeline_stages_on_odd_rows(spark, data_root):
     texts = {row["doc_id"] for row in spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet")).select("doc_id").collect()}
     assert len(kept) > len(texts) / 4 and {row["doc_id"] for row in kept} <= texts
     assert all(row["n_tokens"] == len(row["ids"]) and row["text"] is not None for row in kept)
+
+
+def test_every_labelled_document_is_learned_from_or_held_out(spark, monkeypatch):
+    """Made-up texts in two alphabets, more than any fixed number of them that could be held out."""
+    docs = spark.range(45_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'abc abd', 'xyz xyw') as text", "if(id % 2 = 0, 'a', 'x') as lang", "'s' as source")
+    used = []
+    for name in ("refine", "lowest_score"):
+        call = getattr(language_id, name)
+        monkeypatch.setattr(language_id, name, lambda docs, tagger, call=call: used.append(docs.count()) or call(docs, tagger))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sum(used) == 45_000 and min(used) > 14_000
+    assert kept.where("lang = if(doc_id % 2 = 0, 'a', 'x')").count() > 44_000
+
+
+def test_refining_lowers_the_loss_over_all_documents(spark):
+    docs = spark.createDataFrame([(i, "abcab" if i % 2 else "xyzxy", "ax"[1 - i % 2]) for i in range(100)] + [(100, None, "a"), (101, "b", None)], "doc_id long, text string, lang string")
+    tagger = language_id.ByteTagger(["a", "x"])
+    data, owner = language_id.training_bytes(["abcab", "xyzxy"], 1, 0)
+    before, after = (t.gradients(data, owner)[0] for t in (tagger, language_id.refine(docs, tagger)))
+    assert after < before
