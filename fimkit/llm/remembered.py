@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import accumulate, chain, islice
+from itertools import chain, islice
 
 import pyarrow as pa
 
@@ -21,15 +21,10 @@ class Remembered:
     def __call__(self, lists: list[list[str]]) -> list[bytes]:
         if len(self.known) > self.most:
             self.known = dict(islice(self.known.items(), len(self.known) // 2, None))
-        pieces = list(chain.from_iterable(lists))
-        found = list(map(self.known.get, pieces))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        new = list({pieces[i] for i in missing})
+        new = list(set(chain.from_iterable(lists)).difference(self.known))
         self.known.update(zip(new, self.encode(new), strict=True))
-        for i in missing:
-            found[i] = self.known[pieces[i]]
-        ends = accumulate(map(len, lists))
-        return [b"".join(found[end - len(one) : end]) for one, end in zip(lists, ends, strict=True)]
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, one)) for one in lists]
 
     def forget(self) -> None:
         """Drop everything that is remembered."""

@@ -7,6 +7,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from fimkit.llm.remembered import Remembered, slices
 from fimkit.llm.shared_files import located, open_file
-from fimkit.llm.worker_memory import tidy_batches
+from fimkit.llm.worker_memory import tidy_batches, without_cycle_search
 
 _PLAIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 INDEX = "part int, file string, id long, offset long, n_tokens long"
@@ -52,7 +53,8 @@ class WordEncoder:
         out = []
         for at in range(0, len(pieces), 500):
             ids = np.array(self.merging.encode(" ".join(pieces[at : at + 500]), add_special_tokens=False).ids, self.kind)
-            out += [x.tobytes() for x in np.split(ids, np.flatnonzero(self.last[ids])[:-1] + 1)]
+            data, ends = ids.tobytes(), ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
+            out += [data[begin:end] for begin, end in pairwise([0, *ends])]
         return out
 
     def _words(self, words: list[bytes]) -> list[bytes]:
@@ -63,6 +65,7 @@ class WordEncoder:
         encoded = iter(self.whole.encode_batch(others, add_special_tokens=False))
         return [next(merged) if simple else np.array(next(encoded).ids, self.kind).tobytes() for simple in plain]
 
+    @without_cycle_search()
     def __call__(self, texts: list[str]) -> list[bytes]:
         return self.words([t.encode().split() for t in texts])
 

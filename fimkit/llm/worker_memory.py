@@ -7,7 +7,9 @@ pool hold on to after one operator would otherwise add to what the next needs.
 from __future__ import annotations
 
 import ctypes
+import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 import pyarrow as pa
@@ -36,3 +38,15 @@ def released(result: pa.Table) -> pa.Table:
     """``result``, once the memory that its making took is handed back."""
     release()
     return result
+
+
+@contextmanager
+def without_cycle_search() -> Iterator[None]:
+    """Pause Python's search for reference cycles, for work that makes many small lists and no cycles."""
+    before = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if before:
+            gc.enable()

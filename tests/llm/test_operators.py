@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import os
 import random
@@ -221,6 +222,22 @@ def test_byte_bpe_equals_the_reference_library(spark, texts):
         assert bytes(found[i]["data"]) == (text or "").encode()
 
 
+def test_encoding_never_searches_for_cycles():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    text = " ".join("".join(x) for x in itertools.product("abcdefgh", repeat=5))
+    searches = []
+    note = lambda phase, info: searches.append(phase)
+    gc.callbacks.append(note)
+    try:
+        found = encoder([text, text[:5]])
+    finally:
+        gc.callbacks.remove(note)
+    assert not searches and gc.isenabled()
+    whole = [encoder.whole.encode(t, add_special_tokens=False).ids for t in (text, text[:5])]
+    assert [np.frombuffer(x, encoder.kind).tolist() for x in found] == whole
+
+
 def test_token_files(spark, texts, scratch_dir):
     from tokenizers import Tokenizer
 
