@@ -24,6 +24,7 @@ _RUN = 6
 _COUNTERS = 4096
 _SHORT, _MIDDLE = 8, 18
 _LONG, _WORDS, _LETTERS = range(3)
+_PARITIES = [f"parity_{i}" for i in range(2)]
 
 
 class Lines(NamedTuple):
@@ -148,13 +149,23 @@ def _packed(units: np.ndarray, kind: int) -> bytes:
 
 
 def _parities(units: list[np.ndarray]) -> np.ndarray:
-    """For each entry 128 bits, in two values: whether the units that hash to a bit are odd in number."""
+    """For each entry 128 bits, in two values: whether the units that hash to a bit are odd in number.
+
+    The first, second and further one of equal units hash to different bits, so
+    that lines which repeat a phrase differ by how often they hold each word.
+    """
     if not units:
-        return np.zeros((2, 0), np.uint64)
-    place = mix(np.concatenate(units) + np.uint64(1))
-    begin = np.cumsum([0, *(len(x) for x in units[:-1])])
-    bit, half = np.uint64(1) << (place & np.uint64(63)), (place >> np.uint64(6)) & np.uint64(1)
-    return np.stack([np.bitwise_xor.reduceat(np.where(half == i, bit, np.uint64(0)), begin) for i in (0, 1)])
+        return np.zeros((len(_PARITIES), 0), np.uint64)
+    sizes = np.array([len(x) for x in units])
+    owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    ordered = np.sort(owner << np.uint64(32) | mix(np.concatenate(units) + np.uint64(1)) >> np.uint64(32))
+    at = np.arange(len(ordered))
+    first = np.r_[True, ordered[1:] != ordered[:-1]]
+    earlier = (at - np.maximum.accumulate(np.where(first, at, 0))).astype(np.uint64)
+    place = mix(earlier << np.uint64(32) | ordered & np.uint64(0xFFFFFFFF))
+    bit, part = np.uint64(1) << (place & np.uint64(63)), place >> np.uint64(6) & np.uint64(len(_PARITIES) - 1)
+    begin = np.cumsum(sizes) - sizes
+    return np.stack([np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), begin) for i in range(len(_PARITIES))])
 
 
 def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.Table:
@@ -187,8 +198,7 @@ def _candidates(block: int, lines: Lines, kind: Keys, shared: np.ndarray) -> pa.
             "copy": lines.copy[line],
             "line": lines.number[line].astype(np.int32),
             "size": pa.array([len(kind.units[i]) for i in chosen], pa.int32()),
-            "parity_0": parity[0].view(np.int64),
-            "parity_1": parity[1].view(np.int64),
+            **{name: bits.view(np.int64) for name, bits in zip(_PARITIES, parity, strict=True)},
             "units": pa.array([_packed(kind.units[i], kind.kind) for i in chosen], pa.binary()),
             "meets": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n[chosen])]).astype(np.int32)), pa.array(keys.view(np.int64))),
         }
@@ -233,14 +243,14 @@ def _units(packed: pa.Array) -> list[np.ndarray]:
 
 
 def _is_near(a: np.ndarray, b: np.ndarray, kind: int) -> bool:
-    """Whether two entries are near; as an edit changes two counts of units at most, those rule most others out."""
+    """Whether two entries are near; counts of their units rule most others out (see :func:`_may_be_near`)."""
     most = int(_edits(np.int64(max(len(a), len(b)))))
     if kind != _LONG:
         most = min(most, 1)
     if abs(len(a) - len(b)) > most or kind == _LETTERS and _digits(a) != _digits(b):
         return False
     counts = [np.bincount((x & np.uint64(_COUNTERS - 1)).astype(np.int64), minlength=_COUNTERS) for x in (a, b)]
-    return int(np.abs(counts[0] - counts[1]).sum()) <= 2 * most and _distance(a, b) <= most
+    return int(np.abs(counts[0] - counts[1]).sum()) <= 2 * most - abs(len(a) - len(b)) and _distance(a, b) <= most
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,11 +264,13 @@ def _near_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _may_be_near(a: str, b: str) -> str:
     """Condition on the sizes and parities of two entries that every pair of near lines meets.
 
-    An edit changes the number of two different units at most, so two parity bits.
+    Replacing a unit changes the counts of two, so two parity bits; adding or
+    removing one changes a single count, and at least as many edits do that as
+    the sizes differ by.
     """
     most = f"greatest(1, (greatest({a}.size, {b}.size) + 1) div 10)"
-    bits = f"bit_count({a}.parity_0 ^ {b}.parity_0) + bit_count({a}.parity_1 ^ {b}.parity_1)"
-    return f"{a}.entry <> {b}.entry and abs({a}.size - {b}.size) <= {most} and {bits} <= 2 * {most}"
+    bits = " + ".join(f"bit_count({a}.{name} ^ {b}.{name})" for name in _PARITIES)
+    return f"{a}.entry <> {b}.entry and abs({a}.size - {b}.size) <= {most} and {bits} <= 2 * {most} - abs({a}.size - {b}.size)"
 
 
 def _near_lines(met: DataFrame) -> DataFrame:
@@ -270,7 +282,7 @@ def _near_lines(met: DataFrame) -> DataFrame:
     that share a key, each pair at the first of a row of keys that both have.
     """
     entries = met.select("entry", "block", "line_hash", "kind", "units", F.struct(*_PLACE).alias("place"))
-    marks = ["entry", "id", "size", "parity_0", "parity_1"]
+    marks = ["entry", "id", "size", *_PARITIES]
     with_last = F.transform("meets", lambda key, i: F.struct(key.alias("key"), F.get("meets", i - 1).alias("last")))
     keys = met.select(F.explode(with_last).alias("meets"), *marks).select("meets.*", *marks)
 
@@ -369,8 +381,8 @@ def remove_repeated_lines(
         blocks,
         replies(equal, answers),
         survivors,
-        "block int, line_hash long, entry long, kind int, id long, copy long, line int, size int, parity_0 long, parity_1 long, "
-        "units binary, meets array<long>",
+        "block int, line_hash long, entry long, kind int, id long, copy long, line int, size int, "
+        f"{' long, '.join(_PARITIES)} long, units binary, meets array<long>",
     )
     met = written(met)
     equal, met = met.where("entry is null").select("block", "line_hash"), met.where("entry is not null")

@@ -16,7 +16,7 @@ import corpus_pipeline
 from fimkit.llm import byte_bpe, language_id, token_files
 from fimkit.llm.components import connected_components
 from fimkit.llm.jobs import MIX_WEIGHTS, source_tree
-from fimkit.llm.line_duplicates import remove_repeated_lines
+from fimkit.llm.line_duplicates import _parities, remove_repeated_lines
 from fimkit.llm.mixing import mix_sources
 from fimkit.llm.near_duplicates import near_duplicates
 from fimkit.llm.near_vectors import near_duplicate_vectors, possible_pairs, quantised
@@ -144,6 +144,14 @@ def test_lines_near_a_later_copy_only(spark):
     assert found.split("\n") == kept and any(not _near_lines(rows[0], row) for row in rows[1:6])
 
 
+def test_parities_tell_repeated_phrases_apart():
+    one, other = np.arange(6, dtype=np.uint64), np.arange(6, 12, dtype=np.uint64)
+    lines = [np.tile(one, 40), np.tile(other, 40), np.r_[np.tile(one, 40), other[:1]], np.tile(one, 44)]
+    bits = _parities(lines)
+    differ = [int(np.bitwise_count(bits[:, 0] ^ bits[:, i]).sum()) for i in range(len(lines))]
+    assert differ[0] == 0 and differ[1] > 2 * 24 and differ[2] == 1 and 0 < differ[3] <= 24
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(spark, texts, size):
     found = {r["id"]: r for r in near_duplicates(spark.createDataFrame(texts, DOCS), shingle=size, tile=4).collect()}
