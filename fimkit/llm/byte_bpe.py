@@ -69,7 +69,7 @@ def _has_gaps(text: str) -> bool:
 
 
 class Codec:
-    """Encodes and decodes texts; remembers the ids of recent words.
+    """Encodes texts; remembers the ids of recent words.
 
     A single space between two visible characters always begins a piece of the
     pattern, so texts are cut there first, and the pattern only has to run on
@@ -77,7 +77,6 @@ class Codec:
     """
 
     def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
         self.ranks = {t: i for i, t in enumerate(tokens)}
         self.cut = re.compile(r"(?<=\S) (?=\S)").split
         self.simple = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#()]*)").fullmatch
@@ -106,9 +105,6 @@ class Codec:
         sizes = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def _codec(tokens: tuple[bytes, ...]) -> Codec:
@@ -140,9 +136,8 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     tokens = tuple(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokens)
         for batch in slices(batches):
-            data = pa.array([codec.decode(ids or ()) for ids in batch["ids"].to_pylist()], pa.binary())
+            data = pa.array([b"".join(map(tokens.__getitem__, ids or ())) for ids in batch["ids"].to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], data], ["id", "ids", "data"])
 
     return encoded.select("id", "ids").mapInArrow(tidy_batches(run), "id long, ids array<int>, data binary")

@@ -47,6 +47,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers_of(_BASE, size)[:n], _powers_of(pow(_BASE, -1, 2**64), size)[:n]
 
 
+def forget_powers() -> None:
+    """Drop the tables of powers, of 16 MB or more each; the next call of :func:`powers` makes them again."""
+    _powers_of.cache_clear()
+
+
 def prefix_sums(values: np.ndarray) -> np.ndarray:
     """Prefix sums of ``values`` weighted by the powers of the base."""
     out = np.zeros(len(values) + 1, dtype=np.uint64)

@@ -14,6 +14,8 @@ from functools import wraps
 
 import pyarrow as pa
 
+from fimkit.llm.words import forget_powers
+
 
 def release() -> None:
     """Return unused memory of Arrow and of the C library, where that can (glibc)."""
@@ -24,10 +26,15 @@ def release() -> None:
 
 
 def tidy_batches(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-    """``run``, a function for ``mapInArrow``, with memory handed back at the end of the task."""
+    """``run``, a function for ``mapInArrow``, with memory handed back at the end of the task.
+
+    Before it begins, tables that an earlier operator left in the worker go too.
+    """
 
     @wraps(run)
     def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_powers()
+        release()
         yield from run(batches)
         release()
 

@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from fimkit.llm.near_vectors import near_duplicate_vectors, possible_pairs, quan
 from fimkit.llm.passages import remove_repeated_passages
 from fimkit.llm.preferences import preference_examples
 from fimkit.llm.vector_search import top_k
+from fimkit.llm.words import _powers_of, powers
 
 DOCS = "doc_id long, text string, block string, level int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -246,6 +248,20 @@ def test_encoding_never_searches_for_cycles():
     assert [np.frombuffer(x, encoder.kind).tolist() for x in found] == whole
 
 
+def test_decoding_makes_no_encoder(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = byte_bpe.read_ranks(path)
+    functions = []
+    encoded = spark.createDataFrame([(1, [0, 5]), (2, None)], "id long, ids array<int>")
+    monkeypatch.setattr(type(encoded), "mapInArrow", lambda df, run, schema: functions.append(run))
+    monkeypatch.setattr(byte_bpe, "Codec", None)
+    byte_bpe.decode(encoded, path)
+    powers(1)
+    found = list(functions[0](iter(encoded.toArrow().to_batches())))
+    assert pa.Table.from_batches(found)["data"].to_pylist() == [tokens[0] + tokens[5], b""]
+    assert _powers_of.cache_info().currsize == 0
+
+
 def test_token_files(spark, texts, scratch_dir):
     from tokenizers import Tokenizer
 
