@@ -11,13 +11,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fimkit.llm.remembered import Remembered, slices
-from fimkit.llm.worker_memory import tidy_batches
+from fimkit.llm.worker_memory import tidy_batches, without_cycle_search
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _FIRST = 0x100
@@ -98,6 +99,7 @@ class Codec:
         whole = map(self.ranks.get, data)
         return [array("i", ids if rank is None else [rank]).tobytes() for ids, rank in zip(merged, whole, strict=True)]
 
+    @without_cycle_search()
     def encode(self, texts: list[str]) -> pa.ListArray:
         words = [self.cut(t) if _has_gaps(t) else t.split(" ") for t in texts]
         begun = self.pieces([self.split(w[0]) for w in words])
@@ -131,13 +133,20 @@ def encode(docs: DataFrame, ranks_path: str, id_column: str = "doc_id", text_col
     return texts.mapInArrow(tidy_batches(run), "id long, ids array<int>")
 
 
+def joined(ids: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    """The bytes of the tokens of each list, one after the other; null ids give no bytes."""
+    held = pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False)
+    lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *held]), pa.int32()), tokens.take(ids.flatten()))
+    return pc.binary_join(lists, b"")
+
+
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The bytes that ``ids`` stand for: ``id``, ``ids``, ``data``. Null ids give no bytes."""
     tokens = tuple(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(tokens, pa.binary())
         for batch in slices(batches):
-            data = pa.array([b"".join(map(tokens.__getitem__, ids or ())) for ids in batch["ids"].to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], data], ["id", "ids", "data"])
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["ids"], joined(batch["ids"], known)], ["id", "ids", "data"])
 
     return encoded.select("id", "ids").mapInArrow(tidy_batches(run), "id long, ids array<int>, data binary")

@@ -248,6 +248,21 @@ def test_encoding_never_searches_for_cycles():
     assert [np.frombuffer(x, encoder.kind).tolist() for x in found] == whole
 
 
+def test_byte_encoding_never_searches_for_cycles():
+    tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    codec = byte_bpe.Codec(tokens)
+    texts = ["".join(x) for x in itertools.product("abcdefgh", repeat=5)]
+    searches = []
+    note = lambda phase, info: searches.append(phase)
+    gc.callbacks.append(note)
+    try:
+        found = codec.encode(texts)
+    finally:
+        gc.callbacks.remove(note)
+    assert not searches and gc.isenabled()
+    assert byte_bpe.joined(found, pa.array(tokens, pa.binary())).to_pylist() == [t.encode() for t in texts]
+
+
 def test_decoding_makes_no_encoder(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     tokens = byte_bpe.read_ranks(path)
