@@ -135,10 +135,10 @@ def _keys(lines: Lines, alive: np.ndarray) -> tuple[Keys, Keys, Keys]:
     flat = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
     letters = np.split(flat, np.cumsum(size)[:-1]) if len(size) else []
     wide = np.flatnonzero(_most_edits(size) > 0)
-    letters = [letters[i] for i in wide]
+    letters, long_words, middle_words = [letters[i] for i in wide], words(long), words(middle)
     return (
-        Keys(long, _LONG, words(long), *_run_keys(words(long))),
-        Keys(middle, _WORDS, words(middle), *_variant_keys(words(middle))),
+        Keys(long, _LONG, long_words, *_run_keys(long_words)),
+        Keys(middle, _WORDS, middle_words, *_variant_keys(middle_words)),
         Keys(short[wide], _LETTERS, letters, *_variant_keys(letters)),
     )
 
